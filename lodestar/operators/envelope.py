@@ -1,8 +1,11 @@
 """API page bodies to observation records.
 
-A page body is the JSON array ``[meta, records]``.  Parsing it as an array of
-strings keeps each element's JSON text, so records are carried unchanged
-(compact, key order kept) without a schema for their contents.
+A page body is the JSON array ``[meta, records]``.  Bodies are parsed into
+Spark's VARIANT type, which keeps every number exactly as written (a decimal
+stays a decimal), so a record re-serialised with ``to_json`` has the same
+content as its source; only key order and spacing may change.  Parsing uses
+the ``try_`` forms, so a truncated or non-array body yields NULL instead of
+failing the job.
 """
 
 from __future__ import annotations
@@ -11,22 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def page_elements(body: Column) -> Column:
-    """The top-level elements of a JSON array body as JSON text; NULL if not an array."""
-    return F.when(F.ltrim(body).startswith("["), F.from_json(body, "array<string>"))
+def parsed_body(body: Column) -> Column:
+    """The body as VARIANT; NULL when it is not valid JSON."""
+    return F.try_parse_json(body)
 
 
 def page_records(body: Column) -> Column:
     """The records array of a ``[meta, records]`` body; NULL for any other body."""
-    elems = page_elements(body)
-    second = F.get(elems, 1)
-    return F.when(F.ltrim(second).startswith("["), F.from_json(second, "array<string>"))
+    return F.try_variant_get(parsed_body(body), "$[1]", "array<variant>")
 
 
 def page_meta_pages(body: Column) -> Column:
-    """``meta.pages`` of a page body as int, NULL when absent or not a number."""
-    first = F.get(page_elements(body), 0)
-    return F.get_json_object(first, "$.pages").try_cast("int")
+    """``meta.pages`` of a page body as int; NULL when absent or not a number."""
+    return F.try_variant_get(parsed_body(body), "$[0].pages", "int")
 
 
 def record_count(body: Column) -> Column:
@@ -40,8 +40,9 @@ def unnest_page_envelope(pages: DataFrame, keep: tuple[str, ...] = ("indicator_c
     Bodies that are not such an array (error objects, one-element arrays,
     null or empty records, truncated JSON) give no rows and no error.
     """
-    exploded = pages.select(*keep, F.posexplode(page_records(F.col("body"))).alias("_pos", "record"))
-    return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("position"), "record")
+    exploded = pages.select(*keep, F.posexplode(page_records(F.col("body"))).alias("_pos", "_rec"))
+    return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("position"),
+                           F.to_json(F.col("_rec")).alias("record"))
 
 
 def page_counts(pages: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits)
+        return float(f"{v:.{digits}g}")
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
@@ -44,15 +44,15 @@ def _norm(v, digits: int):
     return v
 
 
-def spark_rows(df, digits: int = 9) -> Counter:
+def spark_rows(df, digits: int = 12) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in df.collect())
 
 
-def duck_rows(con, sql: str, digits: int = 9) -> Counter:
+def duck_rows(con, sql: str, digits: int = 12) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in con.execute(sql).fetchall())
 
 
-def assert_same(df, con, sql: str, digits: int = 9) -> None:
+def assert_same(df, con, sql: str, digits: int = 12) -> None:
     got, want = spark_rows(df, digits), duck_rows(con, sql, digits)
     if got != want:
         extra = list((got - want).items())[:5]
