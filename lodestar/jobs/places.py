@@ -461,3 +461,17 @@ FROM (SELECT *, row_number() OVER (
                  categories DESC NULLS LAST, searchString DESC NULLS LAST) AS n
       FROM crawl_items) WHERE n = 1
 """
+
+
+PLACES_END_TO_END_SQL = f"""
+WITH t AS (
+  SELECT placeId AS place_id, title AS name,
+         CASE WHEN totalScore IS NULL OR isnan(totalScore) THEN 0.0 ELSE totalScore END AS rating,
+         coalesce(reviewsCount, 0) AS user_ratings_total,
+         trim(translate({_TYPES_TEXT_EXPR.replace('types', 'categories')}, '[]"', '')) AS category
+  FROM crawl_items)
+SELECT place_id, name, rating, user_ratings_total, category,
+       CAST(dense_rank() OVER (PARTITION BY category ORDER BY rating DESC NULLS LAST,
+                               user_ratings_total DESC NULLS LAST) AS BIGINT) AS rating_rank
+FROM t
+"""
