@@ -42,8 +42,16 @@ def country_trend(integrated: DataFrame, code: str) -> DataFrame:
 def hdi_fdi_correlation(integrated: DataFrame) -> DataFrame:
     """Row count and Pearson correlation of HDI and FDI; NULL below 2 rows or at zero variance."""
     pairs = integrated.where(F.col("HDI_Value").isNotNull() & F.col("FDI_Net_Inflows").isNotNull())
-    agg = pairs.agg(F.count(F.lit(1)).alias("n"), F.corr("HDI_Value", "FDI_Net_Inflows").alias("r"))
-    r = F.nanvl(F.col("r"), F.lit(None).cast("double"))
+    # Built from the numerically stable population moments; ``corr`` itself
+    # divides by zero under ANSI mode when a variance is 0.
+    agg = pairs.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_pop("HDI_Value", "FDI_Net_Inflows").alias("cov"),
+        F.var_pop("HDI_Value").alias("vx"),
+        F.var_pop("FDI_Net_Inflows").alias("vy"),
+    )
+    denom = F.sqrt(F.col("vx")) * F.sqrt(F.col("vy"))
+    r = F.try_divide(F.col("cov"), F.when(denom > 0, denom))
     return agg.select(F.col("n"), F.when(F.col("n") >= 2, r).alias("pearson_r"))
 
 
