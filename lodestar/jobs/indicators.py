@@ -274,7 +274,10 @@ def export_detail_csv(spark: SparkSession, folder: str) -> DataFrame:
     out = storage.new_run_dir(spark, "export_detail_csv") + "/detail"
     sinks.sink_csv(detail_table(spark, folder), out, bom=True)
     back = scan_csv_text(spark, out)
-    blank = lambda c: F.nullif(F.col(c), F.lit(""))
+
+    def blank(c: str):
+        return F.nullif(F.col(c), F.lit(""))
+
     return back.select(
         blank("Country_Name").alias("Country_Name"),
         blank("Year").cast("int").alias("Year"),
