@@ -18,6 +18,7 @@ from lodestar.plans import indicators as flow
 from lodestar.schemas import FDI_NET_INFLOWS, REGIONAL_PRESET
 from lodestar.sinks import files as sinks
 from lodestar.sinks.tables import sink_lake as write_lake
+from lodestar.sources.captured import replay_pages
 from lodestar.sources.files import scan_csv_text
 from lodestar.sources.paged_api import read_paged_api
 from lodestar.sources.tables import read_table, table_path
@@ -375,10 +376,9 @@ def scan_paged_api(spark: SparkSession, folder: str, max_concurrency: int = 4) -
                           max_concurrency=max_concurrency)
 
 
-def ingest_indicator(spark: SparkSession, folder: str, max_concurrency: int = 4) -> DataFrame:
-    """Fetch every indicator's pages and land their records as JSON Lines."""
-    pages = read_paged_api(spark, fetcher="replay", path=table_path(folder, "indicator_pages"),
-                           max_concurrency=max_concurrency, skip_empty_first="true")
+def ingest_indicator(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every indicator's captured pages and land their records as JSON Lines."""
+    pages = replay_pages(read_table(spark, folder, "indicator_pages"), need_records_first=True)
     out = storage.new_run_dir(spark, "ingest_indicator") + "/landed"
     records, _written = flow.land_indicator(pages, out)
     return records

@@ -71,3 +71,28 @@ def test_replay_rejects_conflicting_captures(spark, scratch_dir):
     same = os.path.join(scratch_dir, "captured_same")
     spark.createDataFrame(rows[:2] + rows[1:2], "indicator_code string, page int, body string").write.parquet(same)
     assert read_paged_api(spark, fetcher="replay", path=same).count() == 2
+
+
+def test_captured_replay_matches_the_source(spark):
+    from lodestar.sources.captured import replay_pages
+    from lodestar.sources.tables import read_table, table_path
+    for scale in ("sf0.01", "odd"):
+        folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+        via_source = read_paged_api(spark, fetcher="replay", path=table_path(folder, "indicator_pages"))
+        via_plan = replay_pages(read_table(spark, folder, "indicator_pages"))
+        assert sorted(via_source.collect()) == sorted(via_plan.collect())
+
+
+def test_captured_replay_failures(spark):
+    from lodestar.sources.captured import replay_pages
+    ddl = "indicator_code string, page int, body string"
+    # Made-up captures: page 2 of 3 missing; then page 2 captured twice with different bodies.
+    gap = spark.createDataFrame([("A", 1, _page({"pages": 3}, [1])), ("A", 3, _page({}, [3]))], ddl)
+    with pytest.raises(Exception):
+        replay_pages(gap).collect()
+    clash = spark.createDataFrame([("A", 1, _page({"pages": 2}, [1])), ("A", 2, _page({}, [2])),
+                                   ("A", 2, _page({}, [9]))], ddl)
+    with pytest.raises(Exception):
+        replay_pages(clash).collect()
+    empty_first = spark.createDataFrame([("A", 1, _page({"pages": 5}, []))], ddl)
+    assert replay_pages(empty_first, need_records_first=True).count() == 1
