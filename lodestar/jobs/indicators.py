@@ -15,7 +15,7 @@ from lodestar.functions.keys import country_code, year_from_text
 from lodestar.functions.values import hdi_level as level_of, safe_ratio
 from lodestar.operators import envelope, indicators as ind, reports
 from lodestar.plans import indicators as flow
-from lodestar.schemas import FDI_NET_INFLOWS, REGIONAL_PRESET
+from lodestar.schemas import REGIONAL_PRESET
 from lodestar.sinks import files as sinks
 from lodestar.sinks.tables import sink_lake as write_lake
 from lodestar.sources.captured import replay_pages
@@ -219,11 +219,14 @@ FROM ({_HDI_SQL}) h JOIN ({_PIVOT_SQL}) p ON h.Country_Code = p.Country_Code AND
 
 
 def fdi_to_hdi_ratio(spark: SparkSession, folder: str) -> DataFrame:
-    """Index rows joined to each country-year's FDI, with FDI divided by HDI."""
+    """Index rows joined to the country-year pivot, with FDI divided by HDI.
+
+    Like ``join_country_year``, a key with a row of either indicator joins, so
+    FDI (and the ratio) may be NULL.
+    """
     hdi = ind.normalize_hdi(read_table(spark, folder, "hdi_file"))
-    obs = read_table(spark, folder, "indicator_obs").where(F.col("indicator")["id"] == FDI_NET_INFLOWS)
-    fdi = ind.normalized_indicator_pivot(obs).select("Country_Code", "Year", "FDI_Net_Inflows")
-    joined = ind.join_country_year(hdi, fdi)
+    pivot = ind.normalized_indicator_pivot(read_table(spark, folder, "indicator_obs"))
+    joined = ind.join_country_year(hdi, pivot)
     return joined.select("Country_Code", "Year", "HDI_Value", "FDI_Net_Inflows",
                          safe_ratio(F.col("FDI_Net_Inflows"), F.col("HDI_Value")).alias("FDI_to_HDI_Ratio"))
 
@@ -231,10 +234,7 @@ def fdi_to_hdi_ratio(spark: SparkSession, folder: str) -> DataFrame:
 FDI_TO_HDI_RATIO_SQL = f"""
 SELECT h.Country_Code, h.Year, h.HDI_Value, p.FDI_Net_Inflows,
        p.FDI_Net_Inflows / nullif(h.HDI_Value, 0) AS FDI_to_HDI_Ratio
-FROM ({_HDI_SQL}) h JOIN (
-  SELECT {_code('countryiso3code')} AS Country_Code, {_year('date')} AS Year, max(value) AS FDI_Net_Inflows
-  FROM indicator_obs WHERE indicator.id = 'BX.KLT.DINV.CD.WD' GROUP BY 1, 2) p
-ON h.Country_Code = p.Country_Code AND h.Year = p.Year
+FROM ({_HDI_SQL}) h JOIN ({_PIVOT_SQL}) p ON h.Country_Code = p.Country_Code AND h.Year = p.Year
 """
 
 

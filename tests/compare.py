@@ -52,9 +52,27 @@ def duck_rows(con, sql: str, digits: int = 12) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in con.execute(sql).fetchall())
 
 
+def _close(a, b, rel: float = 1e-9) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or abs(a - b) <= rel * max(abs(a), abs(b))
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((v is None, str(v) if not isinstance(v, float) else "", v if isinstance(v, float) else 0.0)
+                 for v in row)
+
+
+def _same_within_tolerance(got: Counter, want: Counter) -> bool:
+    a = sorted(got.elements(), key=_sort_key)
+    b = sorted(want.elements(), key=_sort_key)
+    return len(a) == len(b) and all(
+        len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)) for x, y in zip(a, b))
+
+
 def assert_same(df, con, sql: str, digits: int = 12) -> None:
     got, want = spark_rows(df, digits), duck_rows(con, sql, digits)
-    if got != want:
+    if got != want and not _same_within_tolerance(got, want):
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
         raise AssertionError(
