@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar import storage
+from lodestar.plans.merge import PlaceStore
 from lodestar.streaming import crawl, indicators
 from lodestar.streaming.sources import stream_table
 
@@ -25,7 +26,8 @@ def stream_crawl_to_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_places(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of every place, upserted from the crawl stream."""
     run = storage.new_run_dir(spark, "stream_latest_places")
-    store = crawl.VersionStore(f"{run}/store")
+    database = storage.run_database(spark, "stream_latest_places")
+    store = PlaceStore(f"{database}.latest_places", crawl.LATEST_COLUMNS)
     items = stream_table(spark, folder, "crawl_items")
     crawl.start_latest_places(items, store, f"{run}/checkpoint").awaitTermination()
     return store.read(spark)

@@ -1,31 +1,58 @@
 """Upsert crawl runs into a place store holding each place's latest version.
 
-Parquet tables have no in-place MERGE, so an upsert computes the merged
-contents (store rows plus new rows, latest version per place), checkpoints
-them to the shared checkpoint folder to cut the dependency on the table's
-own files, and then replaces the table.  Because the merge takes a maximum,
-replaying a batch after a failure gives the same store.
+The store is a Parquet catalog table partitioned into hash buckets of the
+key.  An upsert reduces the incoming rows to their latest version per place,
+reads only the buckets those places fall in (the semi-join on the partition
+column prunes the rest), merges, checkpoints the merged rows into the shared
+checkpoint folder so the write never reads the files it replaces, and
+overwrites just those buckets.  The merge keeps the greatest
+(scrapedAt, runId, ...) per place, so batches may come in any order, late rows
+never replace newer versions, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodestar import storage
-from lodestar.operators.merge import merge_versions
+from lodestar.operators.merge import latest_versions
 
 PLACE_STORE_COLUMNS = ["placeId", "title", "totalScore", "reviewsCount", "address",
                        "categories", "searchString", "runId", "scrapedAt"]
 
 
-def _exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
+class PlaceStore:
+    """A catalog table of latest versions keyed by ``key``, split into ``buckets``."""
+
+    def __init__(self, table: str, columns: list[str] = PLACE_STORE_COLUMNS, key: str = "placeId",
+                 buckets: int = 64):
+        self.table, self.columns, self.key, self.buckets = table, list(columns), key, buckets
+
+    def _with_bucket(self, df: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+        return df.select(*self.columns, bucket.alias("bucket"))
+
+    def upsert(self, batch: DataFrame) -> None:
+        spark = batch.sparkSession
+        storage.shared_dir(spark)
+        incoming = self._with_bucket(latest_versions(batch.select(*self.columns), self.columns, self.key))
+        if not spark.catalog.tableExists(self.table):
+            incoming.write.format("parquet").partitionBy("bucket").saveAsTable(self.table)
+            return
+        touched = incoming.select("bucket").distinct()
+        current = spark.table(self.table).join(touched, on="bucket", how="left_semi")
+        rows = current.select(*self.columns, "bucket").unionByName(incoming)
+        merged = latest_versions(rows, [*self.columns, "bucket"], self.key).checkpoint(eager=True)
+        (merged.select(*self.columns, "bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").insertInto(self.table, overwrite=True))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.table(self.table).select(*self.columns)
 
 
 def upsert_place_store(spark: SparkSession, batch: DataFrame, table: str,
-                       columns: list[str] = PLACE_STORE_COLUMNS, key: str = "placeId") -> None:
+                       columns: list[str] = PLACE_STORE_COLUMNS, key: str = "placeId",
+                       buckets: int = 64) -> None:
     """Merge ``batch`` into catalog table ``table`` keyed by ``key``."""
-    storage.shared_dir(spark)
-    current = spark.table(table) if _exists(spark, table) else None
-    merged = merge_versions(current, batch, columns, key).checkpoint(eager=True)
-    merged.write.mode("overwrite").format("parquet").saveAsTable(table)
+    PlaceStore(table, columns, key, buckets).upsert(batch)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lodestar.operators.merge import latest_versions
+from lodestar.plans.merge import PlaceStore
 from lodestar.operators.normalize import fallback_geometry, newest_first, renamed_reviews
 
 # Timestamps keep their microseconds in JSON output.
@@ -61,49 +61,12 @@ def read_raw_zone(spark: SparkSession, raw_path: str) -> DataFrame:
             .json(raw_path))
 
 
-class VersionStore:
-    """A Parquet place store keyed by placeId, split into hash buckets.
+def start_latest_places(items: DataFrame, store: PlaceStore, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Upsert each micro-batch into ``store`` so every place keeps its latest version.
 
-    An upsert rewrites only the buckets its rows fall in (dynamic partition
-    overwrite).  The merged contents are checkpointed before the write, so the
-    write never reads the files it replaces.  The merge keeps the greatest
-    (scrapedAt, runId) per place, which makes a replayed batch a no-op.
+    A micro-batch replayed after a failure merges to the same store.
     """
-
-    def __init__(self, path: str, columns: list[str] = LATEST_COLUMNS, key: str = "placeId",
-                 buckets: int = 64):
-        self.path, self.columns, self.key, self.buckets = path, columns, key, buckets
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int").alias("bucket")
-
-    def upsert(self, batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        latest = latest_versions(batch.select(*self.columns), self.columns, self.key)
-        incoming = latest.select(*self.columns, self._bucket())
-        rows = incoming
-        if self.exists(spark):
-            touched = incoming.select("bucket").distinct()
-            current = spark.read.parquet(self.path).join(touched, on="bucket", how="left_semi")
-            rows = current.select(*self.columns, "bucket").unionByName(incoming)
-        merged = latest_versions(rows, [*self.columns, "bucket"], self.key).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path))
-
-    def exists(self, spark: SparkSession) -> bool:
-        try:
-            spark.read.parquet(self.path).schema
-            return True
-        except Exception:
-            return False
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select(*self.columns)
-
-
-def start_latest_places(items: DataFrame, store: VersionStore, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Upsert each micro-batch into ``store`` so every place keeps its latest version."""
     from lodestar import storage
     storage.shared_dir(items.sparkSession)
     writer = (items.writeStream.foreachBatch(lambda df, _epoch: store.upsert(df))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lodestar.jobs import places as jobs
 from lodestar.operators.normalize import newest_first, normalize_places
 from lodestar.sources.tables import read_table
+from lodestar.plans.merge import PlaceStore
 from lodestar.streaming import crawl, indicators
 from lodestar.streaming.sources import stream_table
 
@@ -39,7 +40,9 @@ def test_raw_zone_restart_exactly_once(spark, sf001, scratch_dir):
 def test_latest_places_and_run_counts_equal_batch(spark, sf001, scratch_dir):
     items = read_table(spark, sf001, "crawl_items")
     src = _split(spark, items, os.path.join(scratch_dir, "src"), 5)
-    store = crawl.VersionStore(os.path.join(scratch_dir, "store"), buckets=8)
+    db = "s_" + os.path.basename(scratch_dir).replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    store = PlaceStore(f"{db}.latest", crawl.LATEST_COLUMNS, buckets=8)
     table = crawl.RunCountTable(os.path.join(scratch_dir, "counts"))
     q = crawl.start_latest_places(stream_table(spark, src, "crawl_items", 2), store,
                                   os.path.join(scratch_dir, "ck1"), available_now=False)
