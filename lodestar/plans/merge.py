@@ -5,7 +5,9 @@ key.  An upsert reduces the incoming rows to their latest version per place,
 reads only the buckets those places fall in (the semi-join on the partition
 column prunes the rest), merges, checkpoints the merged rows into the shared
 checkpoint folder so the write never reads the files it replaces, and
-overwrites just those buckets.  The merge keeps the greatest
+overwrites just those buckets.  Rows are rebalanced by bucket before each
+write, so a bucket is written by few tasks (split further by adaptive
+execution when large) instead of one file per task per bucket.  The merge keeps the greatest
 (scrapedAt, runId, ...) per place, so batches may come in any order, late rows
 never replace newer versions, and a replayed batch changes nothing.
 """
@@ -38,13 +40,14 @@ class PlaceStore:
         storage.shared_dir(spark)
         incoming = self._with_bucket(latest_versions(batch.select(*self.columns), self.columns, self.key))
         if not spark.catalog.tableExists(self.table):
-            incoming.write.format("parquet").partitionBy("bucket").saveAsTable(self.table)
+            (incoming.hint("rebalance", "bucket").write.format("parquet")
+             .partitionBy("bucket").saveAsTable(self.table))
             return
         touched = incoming.select("bucket").distinct()
         current = spark.table(self.table).join(touched, on="bucket", how="left_semi")
         rows = current.select(*self.columns, "bucket").unionByName(incoming)
         merged = latest_versions(rows, [*self.columns, "bucket"], self.key).checkpoint(eager=True)
-        (merged.select(*self.columns, "bucket").write.mode("overwrite")
+        (merged.select(*self.columns, "bucket").hint("rebalance", "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").insertInto(self.table, overwrite=True))
 
     def read(self, spark: SparkSession) -> DataFrame:
