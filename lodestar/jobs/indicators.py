@@ -382,3 +382,24 @@ def ingest_indicator(spark: SparkSession, folder: str) -> DataFrame:
     out = storage.new_run_dir(spark, "ingest_indicator") + "/landed"
     records, _written = flow.land_indicator(pages, out)
     return records
+
+
+def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country: years with HDI, years with FDI and years in the integrated table."""
+    return ind.indicator_coverage(read_table(spark, folder, "hdi_file"), read_table(spark, folder, "indicator_obs"))
+
+
+INDICATOR_COVERAGE_SQL = f"""
+WITH h AS (SELECT * FROM ({_HDI_SQL}) WHERE Country_Code IS NOT NULL AND Year IS NOT NULL),
+p AS (SELECT * FROM ({_PIVOT_SQL}) WHERE Country_Code IS NOT NULL AND Year IS NOT NULL),
+hy AS (SELECT Country_Code, count(DISTINCT Year) AS n FROM h WHERE HDI_Value IS NOT NULL GROUP BY 1),
+fy AS (SELECT Country_Code, count(DISTINCT Year) AS n FROM p WHERE FDI_Net_Inflows IS NOT NULL GROUP BY 1),
+b AS (SELECT h.Country_Code, count(DISTINCT h.Year) AS n, min(h.Year) AS lo, max(h.Year) AS hi
+      FROM h JOIN p ON h.Country_Code = p.Country_Code AND h.Year = p.Year
+      WHERE h.HDI_Value IS NOT NULL AND p.FDI_Net_Inflows IS NOT NULL GROUP BY 1)
+SELECT coalesce(hy.Country_Code, fy.Country_Code) AS Country_Code,
+       coalesce(hy.n, 0) AS hdi_years, coalesce(fy.n, 0) AS fdi_years, coalesce(b.n, 0) AS integrated_years,
+       b.lo AS first_year, b.hi AS last_year
+FROM hy FULL JOIN fy ON hy.Country_Code = fy.Country_Code
+LEFT JOIN b ON b.Country_Code = coalesce(hy.Country_Code, fy.Country_Code)
+"""

@@ -475,3 +475,20 @@ SELECT place_id, name, rating, user_ratings_total, category,
                                user_ratings_total DESC NULLS LAST) AS BIGINT) AS rating_rank
 FROM t
 """
+
+
+def rating_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every crawled version of a place with its change in score and review count."""
+    return quality.rating_changes(read_table(spark, folder, "crawl_items"))
+
+
+RATING_CHANGES_SQL = """
+WITH v AS (SELECT DISTINCT placeId, runId, scrapedAt, totalScore, reviewsCount FROM crawl_items),
+o AS (SELECT *,
+        lag(totalScore) OVER w AS previous_score, lag(reviewsCount) OVER w AS previous_count
+      FROM v WINDOW w AS (PARTITION BY placeId ORDER BY scrapedAt, runId,
+                          totalScore ASC NULLS FIRST, reviewsCount ASC NULLS FIRST))
+SELECT placeId, runId, scrapedAt, totalScore, previous_score, totalScore - previous_score AS score_change,
+       reviewsCount, previous_count, reviewsCount - previous_count AS reviews_added
+FROM o
+"""

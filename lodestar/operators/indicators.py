@@ -192,3 +192,31 @@ def country_means_window(df: DataFrame, measures: list[str] = HDI_MEASURES,
         F.when(F.col(key).isNotNull(), F.coalesce(F.col(c), F.avg(c).over(w))).otherwise(F.col(c)).alias(c)
         if c in measures else F.col(c) for c in df.columns
     ])
+
+
+def indicator_coverage(hdi_text: DataFrame, obs: DataFrame) -> DataFrame:
+    """Per country: years with an HDI value, years with FDI, and years integrated.
+
+    Answers why a country is thin in the integrated table: which side lacks
+    the years.  Three per-country aggregations of small outputs, joined on the
+    country code.
+    """
+    hdi = normalize_hdi(hdi_text).where(F.col("Country_Code").isNotNull() & F.col("Year").isNotNull())
+    pivot = normalized_indicator_pivot(obs).where(F.col("Country_Code").isNotNull() & F.col("Year").isNotNull())
+    hdi_years = hdi.where(F.col("HDI_Value").isNotNull()).groupBy("Country_Code").agg(
+        F.count_distinct("Year").alias("hdi_years"))
+    fdi_years = pivot.where(F.col("FDI_Net_Inflows").isNotNull()).groupBy("Country_Code").agg(
+        F.count_distinct("Year").alias("fdi_years"))
+    both = join_country_year(hdi.where(F.col("HDI_Value").isNotNull()),
+                             pivot.where(F.col("FDI_Net_Inflows").isNotNull()))
+    both_years = both.groupBy("Country_Code").agg(
+        F.count_distinct("Year").alias("integrated_years"),
+        F.min("Year").alias("first_year"), F.max("Year").alias("last_year"))
+    out = hdi_years.join(fdi_years, "Country_Code", "full").join(both_years, "Country_Code", "left")
+    return out.select(
+        "Country_Code",
+        F.coalesce("hdi_years", F.lit(0)).cast("bigint").alias("hdi_years"),
+        F.coalesce("fdi_years", F.lit(0)).cast("bigint").alias("fdi_years"),
+        F.coalesce("integrated_years", F.lit(0)).cast("bigint").alias("integrated_years"),
+        "first_year", "last_year",
+    )

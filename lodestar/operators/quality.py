@@ -64,3 +64,27 @@ def category_size_approx(clean_text: DataFrame, relative_sd: float = 0.01) -> Da
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("place_id", relative_sd).cast("double").alias("approx_places"),
     )
+
+
+def rating_changes(items: DataFrame, key: str = "placeId") -> DataFrame:
+    """Each scraped version of a place next to the version before it.
+
+    Exact repeats of (place, run, time, score, count) are one version; versions
+    are ordered by scrapedAt, runId, then score and count (NULL first), so the
+    order is total.  The score and count changes are NULL for a place's first
+    version.  Dropping repeats is a partial aggregation, so copies of a row
+    never reach the window together.
+    """
+    from pyspark.sql import Window
+    versions = items.select(key, "runId", "scrapedAt", "totalScore", "reviewsCount").dropDuplicates()
+    w = Window.partitionBy(key).orderBy(
+        F.col("scrapedAt").asc(), F.col("runId").asc(),
+        F.col("totalScore").asc_nulls_first(), F.col("reviewsCount").asc_nulls_first())
+    prev_score = F.lag("totalScore").over(w)
+    prev_count = F.lag("reviewsCount").over(w)
+    return versions.select(
+        key, "runId", "scrapedAt", "totalScore", prev_score.alias("previous_score"),
+        (F.col("totalScore") - prev_score).alias("score_change"),
+        "reviewsCount", prev_count.alias("previous_count"),
+        (F.col("reviewsCount") - prev_count).alias("reviews_added"),
+    )
