@@ -117,7 +117,9 @@ def load_and_rank(spark: SparkSession, clean_text: DataFrame, database: str,
     sorted report read from ``place_ranking``.
     """
     places_table, ranking_table = f"{database}.places", f"{database}.place_ranking"
-    load_places(typed_clean_places(clean_text), places_table)
+    loaded = _observation("loaded")
+    load_places(typed_clean_places(clean_text).observe(loaded, F.count(F.lit(1)).alias("rows")), places_table)
+    log.info("places table %s: %s", places_table, loaded.get)
     table_ctas(spark, ranking_query(spark.table(places_table), method), ranking_table)
     report = sort_ranked(scan_table(spark, ranking_table, REPORT_COLUMNS))
     if report_path is not None:
@@ -157,6 +159,8 @@ def ranking_report_script(spark: SparkSession, clean_text: DataFrame, database:
     wide = rank_places(places, key="main_type", method="dense").select(*WIDE_COLUMNS)
     table_ctas(spark, wide, ranking_table)
     preview = preview_ranked(spark.table(ranking_table), preview_rows)
+    for row in preview.collect():
+        log.info("preview: %s", row.asDict())
     report = sort_ranked(rank_places(derive_category(places), key="category", method="gapped")
                          .select(*REPORT_COLUMNS))
     if report_path is not None:

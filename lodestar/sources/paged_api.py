@@ -81,16 +81,28 @@ class ReplayFetcher:
         table = ds.dataset(self.path, format="parquet").to_table(columns=["indicator_code"])
         return sorted({v for v in table.column(0).to_pylist() if v is not None})
 
-    def __call__(self, indicator: str, page: int) -> str:
+    def pages(self, indicator: str, first: int, last: int) -> dict[int, str]:
+        """Bodies of pages first..last in one filtered scan; raises on a gap or a conflict."""
         import pyarrow.dataset as ds
         data = ds.dataset(self.path, format="parquet")
-        flt = (ds.field("indicator_code") == indicator) & (ds.field("page") == page)
-        bodies = {b for b in data.to_table(columns=["body"], filter=flt).column(0).to_pylist()}
-        if not bodies:
-            raise PageError(f"no response for {indicator} page {page}")
-        if len(bodies) > 1:
-            raise PageError(f"{len(bodies)} different responses for {indicator} page {page}")
-        return bodies.pop()
+        flt = ((ds.field("indicator_code") == indicator) & (ds.field("page") >= first)
+               & (ds.field("page") <= last))
+        table = data.to_table(columns=["page", "body"], filter=flt)
+        found: dict[int, set] = {}
+        for page, body in zip(table.column(0).to_pylist(), table.column(1).to_pylist()):
+            found.setdefault(page, set()).add(body)
+        out = {}
+        for page in range(first, last + 1):
+            bodies = found.get(page)
+            if not bodies:
+                raise PageError(f"no response for {indicator} page {page}")
+            if len(bodies) > 1:
+                raise PageError(f"{len(bodies)} different responses for {indicator} page {page}")
+            out[page] = next(iter(bodies))
+        return out
+
+    def __call__(self, indicator: str, page: int) -> str:
+        return self.pages(indicator, page, page)[page]
 
 
 def _fetcher(options: dict):
@@ -135,7 +147,11 @@ class PagedApiReader(DataSourceReader):
         else:
             raise ValueError("option 'indicators' is required")
         cap = int(self.options.get("max_concurrency", 4))
-        firsts = {ind: fetch(ind, 1) for ind in indicators}
+        # Page 1 of every indicator decides its page count; fetch them with at
+        # most ``cap`` requests in flight.
+        from concurrent.futures import ThreadPoolExecutor
+        with ThreadPoolExecutor(max_workers=max(1, cap)) as pool:
+            firsts = dict(zip(indicators, pool.map(lambda ind: fetch(ind, 1), indicators)))
         need = self.options.get("skip_empty_first", "false").lower() == "true"
         counts = {ind: meta_pages(body, need) for ind, body in firsts.items()}
         total = sum(counts.values()) or 1
@@ -147,10 +163,19 @@ class PagedApiReader(DataSourceReader):
 
     def read(self, partition: PageRange):
         fetch = _fetcher(self.options)
-        for page in range(partition.first, partition.last + 1):
-            body = partition.first_body if page == 1 and partition.first_body is not None \
-                else fetch(partition.indicator, page)
-            yield (partition.indicator, page, body)
+        start = partition.first
+        if start == 1 and partition.first_body is not None:
+            yield (partition.indicator, 1, partition.first_body)
+            start = 2
+        if start > partition.last:
+            return
+        if isinstance(fetch, ReplayFetcher):
+            bodies = fetch.pages(partition.indicator, start, partition.last)
+            for page in range(start, partition.last + 1):
+                yield (partition.indicator, page, bodies[page])
+            return
+        for page in range(start, partition.last + 1):
+            yield (partition.indicator, page, fetch(partition.indicator, page))
 
 
 class PagedApiDataSource(DataSource):
