@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar import storage
-from lodestar.plans.merge import PlaceStore
+from lodestar.plans.merge import PlaceStore, buckets_for
+from lodestar.sources.tables import read_table
 from lodestar.streaming import crawl, indicators
 from lodestar.streaming.sources import stream_table
 
@@ -27,7 +28,8 @@ def stream_latest_places(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of every place, upserted from the crawl stream."""
     run = storage.new_run_dir(spark, "stream_latest_places")
     database = storage.run_database(spark, "stream_latest_places")
-    store = PlaceStore(f"{database}.latest_places", crawl.LATEST_COLUMNS)
+    source = read_table(spark, folder, "crawl_items")
+    store = PlaceStore(f"{database}.latest_places", crawl.LATEST_COLUMNS, buckets=buckets_for(source))
     items = stream_table(spark, folder, "crawl_items")
     crawl.start_latest_places(items, store, f"{run}/checkpoint").awaitTermination()
     return store.read(spark)

@@ -24,25 +24,64 @@ PLACE_STORE_COLUMNS = ["placeId", "title", "totalScore", "reviewsCount", "addres
                        "categories", "searchString", "runId", "scrapedAt"]
 
 
+# Bytes of input per bucket when the bucket count is chosen from a size estimate.
+TARGET_BUCKET_BYTES = 256 * 1024 * 1024
+MAX_BUCKETS = 4096
+DEFAULT_BUCKETS = 64
+BUCKETS_PROPERTY = "lodestar.buckets"
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df``, or None when it has none."""
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+    return size if size < 2 ** 62 else None
+
+
+def buckets_for(df: DataFrame) -> int:
+    """A bucket count giving about TARGET_BUCKET_BYTES of ``df`` per bucket."""
+    size = estimated_bytes(df)
+    if size is None:
+        return DEFAULT_BUCKETS
+    return int(min(MAX_BUCKETS, max(1, -(-size // TARGET_BUCKET_BYTES))))
+
+
 class PlaceStore:
-    """A catalog table of latest versions keyed by ``key``, split into ``buckets``."""
+    """A catalog table of latest versions keyed by ``key``, split into hash buckets.
+
+    The bucket count is fixed when the table is created -- ``buckets``, or one
+    bucket per TARGET_BUCKET_BYTES of the first batch -- and kept as a table
+    property, so every later upsert hashes places into the same buckets.
+    """
 
     def __init__(self, table: str, columns: list[str] = PLACE_STORE_COLUMNS, key: str = "placeId",
-                 buckets: int = 64):
+                 buckets: int | None = None):
         self.table, self.columns, self.key, self.buckets = table, list(columns), key, buckets
 
-    def _with_bucket(self, df: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    def _with_bucket(self, df: DataFrame, buckets: int) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(buckets)).cast("int")
         return df.select(*self.columns, bucket.alias("bucket"))
 
+    def _stored_buckets(self, spark: SparkSession) -> int:
+        props = spark.sql(f"SHOW TBLPROPERTIES {self.table}").collect()
+        for row in props:
+            if row[0] == BUCKETS_PROPERTY:
+                return int(row[1])
+        raise ValueError(f"{self.table} has no {BUCKETS_PROPERTY} property")
+
     def upsert(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
         storage.shared_dir(spark)
-        incoming = self._with_bucket(latest_versions(batch.select(*self.columns), self.columns, self.key))
+        latest = latest_versions(batch.select(*self.columns), self.columns, self.key)
         if not spark.catalog.tableExists(self.table):
-            (incoming.hint("rebalance", "bucket").write.format("parquet")
+            buckets = self.buckets or buckets_for(batch)
+            (self._with_bucket(latest, buckets).hint("rebalance", "bucket").write.format("parquet")
              .partitionBy("bucket").saveAsTable(self.table))
+            spark.sql(f"ALTER TABLE {self.table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
             return
+        incoming = self._with_bucket(latest, self._stored_buckets(spark))
         touched = incoming.select("bucket").distinct()
         current = spark.table(self.table).join(touched, on="bucket", how="left_semi")
         rows = current.select(*self.columns, "bucket").unionByName(incoming)
@@ -56,6 +95,6 @@ class PlaceStore:
 
 def upsert_place_store(spark: SparkSession, batch: DataFrame, table: str,
                        columns: list[str] = PLACE_STORE_COLUMNS, key: str = "placeId",
-                       buckets: int = 64) -> None:
+                       buckets: int | None = None) -> None:
     """Merge ``batch`` into catalog table ``table`` keyed by ``key``."""
     PlaceStore(table, columns, key, buckets).upsert(batch)

@@ -50,3 +50,15 @@ def test_lake_has_one_folder_per_year(spark, scratch_dir):
     sink_lake(df, path)
     assert sorted(n for n in os.listdir(path) if not n.startswith((".", "_"))) == ["Year=2000", "Year=2001"]
     assert spark.read.parquet(path).count() == 3
+
+
+def test_store_keeps_its_bucket_count(spark, sf0001):
+    from lodestar.plans.merge import PlaceStore, buckets_for
+    items = read_table(spark, sf0001, "crawl_items")
+    assert buckets_for(items) == 1
+    table = f"{_db(spark)}.store"
+    PlaceStore(table, buckets=4).upsert(items.where(F.col("runId") < "m"))
+    PlaceStore(table, buckets=16).upsert(items)
+    buckets = {r["bucket"] for r in spark.table(table).select("bucket").distinct().collect()}
+    assert buckets <= {0, 1, 2, 3}
+    assert spark.table(table).count() == items.select("placeId").distinct().count()
