@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.lists import python_list_literal, strip_list_text
 from lodestar.functions.values import decimal_or_null, nan_to_null, whole_number
-from lodestar.schemas import CLEAN_COLUMNS
+from lodestar.schemas import CLEAN_COLUMNS, COORDS
 
 log = logging.getLogger(__name__)
 
@@ -53,10 +53,13 @@ def extract_coordinates(df: DataFrame, geometry: str = "geometry") -> DataFrame:
     """Add latitude and longitude from the geometry struct.
 
     A NULL geometry gives both NULL; a missing field gives NULL for that
-    coordinate only.
+    coordinate only.  A geometry column of JSON text is parsed first.
     """
-    return df.withColumn("latitude", F.col(geometry)["lat"]).withColumn(
-        "longitude", F.col(geometry)["lng"])
+    geom = F.col(geometry)
+    if dict(df.dtypes).get(geometry) == "string":
+        # Geometry kept as JSON text: an object parses, anything else is NULL.
+        geom = F.from_json(geom, COORDS)
+    return df.withColumn("latitude", geom["lat"]).withColumn("longitude", geom["lng"])
 
 
 def repair_longitude(df: DataFrame) -> DataFrame:

@@ -97,14 +97,22 @@ def drop_missing(df: DataFrame, columns: list[str] = ("HDI_Value",)) -> DataFram
 
 
 def impute_missing(df: DataFrame, measures: list[str] = HDI_MEASURES,
-                   key: str = "Country_Code") -> DataFrame:
-    """Fill a missing measure with its country's mean over the country's rows.
-
-    Means come from a grouped aggregation joined back on the country code
-    (partial aggregation, so a country with many rows never sits in one task
-    before the shuffle).  Rows without a country code are not imputed, keys are
-    never imputed and a country with no values stays NULL.
+                   key: str = "Country_Code", method: str = "country_mean",
+                   value: float | None = None) -> DataFrame:
+    """Fill missing measures: with the country's mean, or with a constant.
+
+    ``method="country_mean"``: each NULL measure becomes the mean of that
+    column over the rows with the same country code.  Means come from a
+    grouped aggregation joined back on the code (partial aggregation, so a
+    country with many rows never sits in one task before the shuffle).  Rows
+    without a country code are not imputed and a country with no values stays
+    NULL.  ``method="constant"``: each NULL measure becomes ``value``.  Keys
+    are never imputed.
     """
+    if method == "constant":
+        return df.fillna({c: float(value) for c in measures})
+    if method != "country_mean":
+        raise ValueError(f"unknown method {method!r}")
     means = df.where(F.col(key).isNotNull()).groupBy(key).agg(
         *[F.avg(c).alias(f"_mean_{c}") for c in measures])
     joined = df.join(means, on=key, how="left")

@@ -94,3 +94,10 @@ def test_backfill_keeps_existing_main_type(spark):
                                "place_id string, types string, main_type string")
     got = {r["place_id"]: r["main_type"] for r in backfill_main_type(df).collect()}
     assert got == {"a": "Kept", "b": "'Y'", "c": "'Z'"}
+
+
+def test_extract_coordinates_from_text(spark):
+    df = spark.createDataFrame([("a", None), ("b", '"x"'), ("c", '{"lat": 1}'), ("d", "{}")],
+                               "place_id string, geometry string")
+    got = {r["place_id"]: (r["latitude"], r["longitude"]) for r in extract_coordinates(df).collect()}
+    assert got == {"a": (None, None), "b": (None, None), "c": (1.0, None), "d": (None, None)}

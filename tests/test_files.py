@@ -101,3 +101,23 @@ def test_json_array_reader(spark, scratch_dir):
         scan_json_array(spark, obj).collect()
     with pytest.raises(Exception):
         scan_json_array(spark, os.path.join(scratch_dir, "missing.json")).collect()
+
+
+def test_json_array_discovers_keys_for_cleaning(spark, scratch_dir):
+    from lodestar.operators.cleaning import clean_places
+    # Made-up raw-zone array: one element carries the misspelt longtitude key.
+    path = os.path.join(scratch_dir, "raw.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('[{"place_id": "a", "rating": 5, "user_ratings_total": 3, "geometry": {"lat": 1, "lng": 2},'
+                 ' "types": ["Cafe"]},\n {"place_id": "b", "rating": null, "geometry": "x",'
+                 ' "longtitude": 9.5, "types": []}]')
+    raw = scan_json_array(spark, path, schema=None)
+    assert "longtitude" in raw.columns and "reviews" not in raw.columns
+    clean = {r["place_id"]: r for r in clean_places(raw).collect()}
+    assert clean["a"]["longitude"] is None and clean["b"]["longitude"] == 9.5
+    assert clean["b"]["rating"] == 0.0 and clean["b"]["types"] == "[]"
+    flat = os.path.join(scratch_dir, "flat.json")
+    with open(flat, "w") as fh:
+        fh.write('[{"title": "Shop", "totalScore": 4.5, "street": "1 Road"}]')
+    with pytest.raises(ValueError, match="rating, user_ratings_total, geometry"):
+        clean_places(scan_json_array(spark, flat, schema=None))

@@ -85,3 +85,9 @@ def test_correlation_edge_cases(spark):
     assert hdi_fdi_correlation(flat).first()["pearson_r"] is None
     line = spark.createDataFrame([(0.1, 1.0), (0.2, 2.0), (0.3, 3.0)], "HDI_Value double, FDI_Net_Inflows double")
     assert abs(hdi_fdi_correlation(line).first()["pearson_r"] - 1.0) < 1e-9
+
+
+def test_impute_with_a_constant(spark):
+    hdi = spark.createDataFrame([("VNM", "Viet Nam", "2000", "..", "70", "8")], HDI_DDL)
+    row = ind.impute_missing(ind.normalize_hdi(hdi), method="constant", value=0.5).first()
+    assert row["HDI_Value"] == 0.5 and row["Life_Expectancy"] == 70.0
