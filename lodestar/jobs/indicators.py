@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar import storage
-from lodestar.functions.keys import country_code, year_from_text
 from lodestar.functions.values import hdi_level as level_of, safe_ratio
 from lodestar.operators import envelope, indicators as ind, reports
 from lodestar.plans import indicators as flow

@@ -3,7 +3,6 @@
 import warnings
 
 import pytest
-from pyspark.sql import functions as F
 
 from lodestar.operators.cleaning import (
     backfill_main_type,

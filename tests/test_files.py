@@ -4,7 +4,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from lodestar.schemas import CLEAN_COLUMNS, HDI_COLUMNS, RAW_PLACE
 from lodestar.sinks.files import sink_csv, sink_csv_report, sink_raw_json

@@ -2,7 +2,6 @@
 
 import uuid
 
-from pyspark.sql import functions as F
 
 from lodestar.jobs import indicators as ind_jobs
 from lodestar.jobs import places as place_jobs

@@ -4,7 +4,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from lodestar.plans.indicators import land_indicator
 from lodestar.sources.paged_api import read_paged_api, split_ranges

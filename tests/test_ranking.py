@@ -1,6 +1,5 @@
 """Ranking within categories: dense, gapped and text order, ties, NULL groups, skew plan."""
 
-import os
 
 from pyspark.sql import functions as F
 
