@@ -51,19 +51,22 @@ def quality_by_run(items: DataFrame, run: str = "runId") -> DataFrame:
     )
 
 
-def category_size_approx(clean_text: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def category_size_approx(clean_text: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Rows and estimated distinct places per category, to plan for skew.
 
-    The estimate is HyperLogLog++ with the given relative standard deviation;
-    0.01 keeps every category well within 10% and small categories, where the
-    sketch counts almost exactly, within 2%.  Each map task ships one sketch per
-    category, never the place ids.
+    The estimate is a DataSketches HLL sketch per category.  Small sets are
+    held as hash coupons, so categories with few places are counted all but
+    exactly; from a few thousand places on the sketch switches to HLL with a
+    relative error near 1.04 / sqrt(2 ** lg_config_k) (0.8% at the default).
+    Each map task ships one compact sketch per category, never the place ids.
     """
     category = F.coalesce(strip_list_text(F.col("types")), F.lit(""))
-    return clean_text.groupBy(category.alias("category")).agg(
+    sized = clean_text.groupBy(category.alias("category")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("place_id", relative_sd).cast("double").alias("approx_places"),
+        F.hll_sketch_agg("place_id", lg_config_k).alias("_sketch"),
     )
+    return sized.select("category", "rows",
+                        F.hll_sketch_estimate("_sketch").cast("double").alias("approx_places"))
 
 
 def rating_changes(items: DataFrame, key: str = "placeId") -> DataFrame:
