@@ -50,6 +50,10 @@ def test_latest_places_and_run_counts_equal_batch(spark, sf001, scratch_dir):
     q.stop()
     crawl.start_latest_places(stream_table(spark, src, "crawl_items", 2), store,
                               os.path.join(scratch_dir, "ck1")).awaitTermination()
+    q = crawl.start_run_quality(stream_table(spark, src, "crawl_items", 1), table,
+                                os.path.join(scratch_dir, "ck2"), available_now=False)
+    q.processAllAvailable()
+    q.stop()
     crawl.start_run_quality(stream_table(spark, src, "crawl_items", 1), table,
                             os.path.join(scratch_dir, "ck2")).awaitTermination()
     batch = jobs.merge_crawl_runs(spark, sf001).select(*crawl.LATEST_COLUMNS)
