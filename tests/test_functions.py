@@ -61,3 +61,12 @@ def test_hdi_level_thresholds(spark):
 def test_safe_ratio(spark):
     rows = [(10.0, 0.0), (10.0, None), (None, 0.5), (-5.0, 0.5)]
     assert _one(spark, rows, "f double, h double", safe_ratio(F.col("f"), F.col("h"))) == [None, None, None, -10.0]
+
+
+def test_scale_settings_grow_with_input():
+    from lodestar.settings import scale_settings
+    small = scale_settings(10 * 2**30, executors=10)
+    large = scale_settings(100 * 2**40, executors=1000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 80
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
