@@ -4,7 +4,8 @@
 
 JOB is the name of a function in ``lodestar.jobs.places``,
 ``lodestar.jobs.indicators`` or ``lodestar.jobs.streams``; FOLDER holds the
-stored tables.  The result is written to --output (replacing it) or shown.
+stored tables.  The result is written to --output (an existing output is replaced only with
+--replace) or shown.
 """
 
 from __future__ import annotations
@@ -34,12 +35,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--replace", action="store_true", help="replace an existing output")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"lodestar-{args.job}").getOrCreate()
     result = find_job(args.job)(spark, args.folder)
     if args.output:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("overwrite" if args.replace else "errorifexists")
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.format(args.format).save(args.output)

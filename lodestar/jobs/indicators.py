@@ -132,7 +132,8 @@ GROUP BY Country_Code, Year
 def clean_indicator(spark: SparkSession, folder: str) -> DataFrame:
     """Landed observations flattened, kept for 1990-2024, written as a flat CSV."""
     out = storage.new_run_dir(spark, "clean_indicator") + "/flat"
-    return flow.clean_indicator(read_table(spark, folder, "indicator_obs"), out, 1990, 2024, [])
+    return flow.clean_indicator(read_table(spark, folder, "indicator_obs"), out, 1990, 2024, [],
+                                mode="overwrite")
 
 
 CLEAN_INDICATOR_SQL = FILTER_YEAR_RANGE_SQL
@@ -241,7 +242,8 @@ def integrate_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """The integrated 1990-2024 dataset, stored in the lake partitioned by Year."""
     out = storage.new_run_dir(spark, "integrate_indicators") + "/integrated"
     return flow.integrate_indicators(read_table(spark, folder, "hdi_file"),
-                                     read_table(spark, folder, "indicator_obs"), out, 1990, 2024)
+                                     read_table(spark, folder, "indicator_obs"), out, 1990, 2024,
+                                     mode="overwrite")
 
 
 INTEGRATE_INDICATORS_SQL = f"SELECT * FROM ({_INTEGRATED_SQL}) WHERE Year BETWEEN 1990 AND 2024"
@@ -250,7 +252,7 @@ INTEGRATE_INDICATORS_SQL = f"SELECT * FROM ({_INTEGRATED_SQL}) WHERE Year BETWEE
 def sink_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Store the integrated dataset one folder per Year and read the folder back."""
     out = storage.new_run_dir(spark, "sink_lake") + "/integrated"
-    write_lake(_integrated(spark, folder), out)
+    write_lake(_integrated(spark, folder), out, mode="overwrite")
     return spark.read.parquet(out).select(*ind.INTEGRATED_COLUMNS)
 
 
@@ -272,7 +274,7 @@ FROM ({_INTEGRATED_SQL}) WHERE Year BETWEEN 2000 AND 2020
 def export_detail_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the 2000-2020 detail table as a CSV with byte-order mark; read it back typed."""
     out = storage.new_run_dir(spark, "export_detail_csv") + "/detail"
-    sinks.sink_csv(detail_table(spark, folder), out, bom=True)
+    sinks.sink_csv(detail_table(spark, folder), out, bom=True, mode="overwrite")
     back = scan_csv_text(spark, out)
 
     def blank(c: str):
@@ -361,7 +363,7 @@ def sink_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     out = storage.new_run_dir(spark, "sink_jsonl") + "/records"
     obs = Observation(f"records_{uuid.uuid4().hex[:8]}")
     records = envelope.unnest_page_envelope(read_table(spark, folder, "indicator_pages"))
-    sinks.sink_jsonl_text(records.observe(obs, F.count(F.lit(1)).alias("n")), out)
+    sinks.sink_jsonl_text(records.observe(obs, F.count(F.lit(1)).alias("n")), out, mode="overwrite")
     written = obs.get["n"]
     return spark.range(1).select(F.lit(written).cast("bigint").alias("records_written"))
 
@@ -379,7 +381,7 @@ def ingest_indicator(spark: SparkSession, folder: str) -> DataFrame:
     """Replay every indicator's captured pages and land their records as JSON Lines."""
     pages = replay_pages(read_table(spark, folder, "indicator_pages"), need_records_first=True)
     out = storage.new_run_dir(spark, "ingest_indicator") + "/landed"
-    records, _written = flow.land_indicator(pages, out)
+    records, _written = flow.land_indicator(pages, out, mode="overwrite")
     return records
 
 

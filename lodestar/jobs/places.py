@@ -165,7 +165,7 @@ def clean_raw_places(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw zone into the eight clean-file columns and write the clean CSV."""
     raw = read_table(spark, folder, "raw_places")
     out = storage.new_run_dir(spark, "clean_raw_places")
-    clean, _ = flow.clean_stage(raw, f"{out}/clean")
+    clean, _ = flow.clean_stage(raw, f"{out}/clean", mode="overwrite")
     return clean
 
 
@@ -304,7 +304,7 @@ def ranking_report_script(spark: SparkSession, folder: str) -> DataFrame:
     database = storage.run_database(spark, "ranking_report_script")
     out = storage.new_run_dir(spark, "ranking_report_script")
     report, _preview = flow.ranking_report_script(
-        spark, read_table(spark, folder, "clean_places"), database, f"{out}/report")
+        spark, read_table(spark, folder, "clean_places"), database, f"{out}/report", mode="overwrite")
     return report
 
 
@@ -396,7 +396,7 @@ def load_and_rank(spark: SparkSession, folder: str) -> DataFrame:
     database = storage.run_database(spark, "load_and_rank")
     out = storage.new_run_dir(spark, "load_and_rank")
     clean_text = read_table(spark, folder, "clean_places")
-    return flow.load_and_rank(spark, clean_text, database, f"{out}/report")
+    return flow.load_and_rank(spark, clean_text, database, f"{out}/report", mode="overwrite")
 
 
 LOAD_AND_RANK_SQL = DENSE_RANK_BY_CATEGORY_SQL
@@ -407,13 +407,13 @@ def places_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     database = storage.run_database(spark, "places_end_to_end")
     out = storage.new_run_dir(spark, "places_end_to_end")
     items = read_table(spark, folder, "crawl_items")
-    return flow.places_end_to_end(spark, items, out, database)
+    return flow.places_end_to_end(spark, items, out, database, mode="overwrite")
 
 
 def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean places as a CSV with byte-order mark and read it back as text."""
     out = storage.new_run_dir(spark, "sink_csv") + "/clean"
-    sinks.sink_csv(read_table(spark, folder, "clean_places"), out, bom=True)
+    sinks.sink_csv(read_table(spark, folder, "clean_places"), out, bom=True, mode="overwrite")
     return scan_csv_text(spark, out)
 
 
@@ -423,7 +423,7 @@ SINK_CSV_SQL = "SELECT * FROM clean_places"
 def sink_csv_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the gapped text-order report as a CRLF CSV and read it back."""
     out = storage.new_run_dir(spark, "sink_csv_report") + "/report"
-    sinks.sink_csv_report(ranking.sort_ranked(_text_report(spark, folder)), out)
+    sinks.sink_csv_report(ranking.sort_ranked(_text_report(spark, folder)), out, mode="overwrite")
     back = scan_csv_text(spark, out)
     return back.withColumn("rating_rank", F.col("rating_rank").cast("bigint"))
 
@@ -434,7 +434,7 @@ SINK_CSV_REPORT_SQL = _TEXT_REPORT_SQL
 def sink_raw_json(spark: SparkSession, folder: str) -> DataFrame:
     """Write raw places as JSON Lines keeping nulls, and read the folder back."""
     out = storage.new_run_dir(spark, "sink_raw_json") + "/raw"
-    sinks.sink_raw_json(read_table(spark, folder, "raw_places"), out)
+    sinks.sink_raw_json(read_table(spark, folder, "raw_places"), out, mode="overwrite")
     return scan_jsonl(spark, out, RAW_PLACE)
 
 

@@ -38,7 +38,8 @@ def stream_latest_places(spark: SparkSession, folder: str) -> DataFrame:
 def stream_run_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-run quality counts of the crawl stream."""
     run = storage.new_run_dir(spark, "stream_run_quality")
-    table = crawl.RunCountTable(f"{run}/counts")
+    database = storage.run_database(spark, "stream_run_quality")
+    table = crawl.RunCountTable(f"{database}.run_counts")
     items = stream_table(spark, folder, "crawl_items")
     crawl.start_run_quality(items, table, f"{run}/checkpoint").awaitTermination()
     return table.read(spark)

@@ -45,7 +45,8 @@ def checked_pages(pages: DataFrame) -> DataFrame:
     return kept.withColumn("body", F.when(bad_later, F.raise_error(message)).otherwise(F.col("body")))
 
 
-def land_indicator(pages: DataFrame, path: str | None = None) -> tuple[DataFrame, int | None]:
+def land_indicator(pages: DataFrame, path: str | None = None,
+                   mode: str = "errorifexists") -> tuple[DataFrame, int | None]:
     """Records of every fetched page, in page then array order, landed as JSON Lines.
 
     Returns the records (indicator_code, page, position, record) and, when
@@ -55,25 +56,27 @@ def land_indicator(pages: DataFrame, path: str | None = None) -> tuple[DataFrame
     if path is None:
         return records, None
     obs = Observation(f"landed_{uuid.uuid4().hex[:8]}")
-    sink_jsonl_text(records.observe(obs, F.count(F.lit(1)).alias("records")), path)
+    sink_jsonl_text(records.observe(obs, F.count(F.lit(1)).alias("records")), path, mode=mode)
     written = obs.get["records"]
     log.info("landed %d records at %s", written, path)
     return records, written
 
 
 def clean_indicator(observations: DataFrame, csv_path: str | None = None, start: int | None = 1990,
-                    end: int | None = 2024, countries: list[str] | None = None) -> DataFrame:
+                    end: int | None = 2024, countries: list[str] | None = None,
+                    mode: str = "errorifexists") -> DataFrame:
     """Flatten landed observations, keep the year range and countries, write a flat CSV."""
     flat = filter_countries(filter_year_range(flatten_observations(observations), start, end), countries)
     if csv_path is not None:
-        sink_csv(flat, csv_path, bom=False)
+        sink_csv(flat, csv_path, bom=False, mode=mode)
     return flat
 
 
 def integrate_indicators(hdi_text: DataFrame, observations: DataFrame, lake_path: str | None = None,
-                         start: int | None = 1990, end: int | None = 2024) -> DataFrame:
+                         start: int | None = 1990, end: int | None = 2024,
+                         mode: str = "errorifexists") -> DataFrame:
     """The integrated country-year dataset, stored in the lake partitioned by Year."""
     integrated = integrate(hdi_text, observations, start, end)
     if lake_path is not None:
-        sink_lake(integrated, lake_path)
+        sink_lake(integrated, lake_path, mode=mode)
     return integrated

@@ -58,18 +58,19 @@ def raw_zone(items: DataFrame, max_reviews: int | None = 5, cap: int | None = No
 
 
 def write_raw_zone(items: DataFrame, path: str, max_reviews: int | None = 5,
-                   cap: int | None = None) -> dict:
+                   cap: int | None = None, mode: str = "errorifexists") -> dict:
     """Normalise items into the raw zone (JSON Lines), returning the row count."""
     obs = _observation("raw")
     raw = raw_zone(items, max_reviews, cap).observe(obs, F.count(F.lit(1)).alias("rows"))
-    sink_raw_json(raw, path)
+    sink_raw_json(raw, path, mode)
     counts = obs.get
     log.info("raw zone: %s", counts)
     return counts
 
 
 def clean_stage(raw: DataFrame, csv_path: str | None = None, rating: float | None = None,
-                reviews: int | None = None, columns: list[str] | None = None) -> tuple[DataFrame, dict]:
+                reviews: int | None = None, columns: list[str] | None = None,
+                mode: str = "errorifexists") -> tuple[DataFrame, dict]:
     """Clean raw places and write the clean CSV (with byte-order mark).
 
     Missing ratings and counts are counted before the fill and rows with a
@@ -91,7 +92,7 @@ def clean_stage(raw: DataFrame, csv_path: str | None = None, rating: float | Non
     projected = clean.select(*[c for c in (columns or clean.columns) if c in clean.columns])
     if csv_path is None:
         return projected, {}
-    sink_csv(projected, csv_path, bom=True)
+    sink_csv(projected, csv_path, bom=True, mode=mode)
     counts = {**before.get, **after.get}
     log.info("clean stage: %s", counts)
     return projected, counts
@@ -109,11 +110,13 @@ def ranking_query(places: DataFrame, method: str = "dense") -> DataFrame:
 
 
 def load_and_rank(spark: SparkSession, clean_text: DataFrame, database: str,
-                  report_path: str | None = None, method: str = "dense") -> DataFrame:
+                  report_path: str | None = None, method: str = "dense",
+                  mode: str = "errorifexists") -> DataFrame:
     """Load the clean file into ``places``, rank into ``place_ranking``, export the report.
 
     ``clean_text`` is the clean file read as text (``scan_csv_text``).  Reruns
-    replace both tables and the report; nothing is appended.  Returns the
+    replace both tables, and with ``mode="overwrite"`` the report; nothing is
+    appended.  Returns the
     sorted report read from ``place_ranking``.
     """
     places_table, ranking_table = f"{database}.places", f"{database}.place_ranking"
@@ -123,29 +126,30 @@ def load_and_rank(spark: SparkSession, clean_text: DataFrame, database: str,
     table_ctas(spark, ranking_query(spark.table(places_table), method), ranking_table)
     report = sort_ranked(scan_table(spark, ranking_table, REPORT_COLUMNS))
     if report_path is not None:
-        sink_csv(report, report_path, bom=True)
+        sink_csv(report, report_path, bom=True, mode=mode)
     return report
 
 
 def places_end_to_end(spark: SparkSession, items: DataFrame, work_dir: str, database: str,
                       max_reviews: int | None = 5, cap: int | None = None,
-                      skip: tuple[str, ...] = ()) -> DataFrame:
+                      skip: tuple[str, ...] = (), mode: str = "errorifexists") -> DataFrame:
     """Crawl items to the ranked report, storing every stage under ``work_dir``.
 
     ``skip`` may name 'raw' and 'clean' to resume from the stored raw zone or
-    clean file of an earlier run in the same folder.
+    clean file of an earlier run in the same folder; ``mode="overwrite"``
+    lets a rerun replace the stages it writes.
     """
     raw_path, clean_path, report_path = (f"{work_dir}/raw", f"{work_dir}/clean", f"{work_dir}/report")
     if "raw" not in skip:
-        write_raw_zone(items, raw_path, max_reviews, cap)
+        write_raw_zone(items, raw_path, max_reviews, cap, mode)
     if "clean" not in skip:
-        clean_stage(scan_jsonl(spark, raw_path, RAW_PLACE), clean_path)
-    return load_and_rank(spark, scan_csv_text(spark, clean_path), database, report_path)
+        clean_stage(scan_jsonl(spark, raw_path, RAW_PLACE), clean_path, mode=mode)
+    return load_and_rank(spark, scan_csv_text(spark, clean_path), database, report_path, mode=mode)
 
 
 def ranking_report_script(spark: SparkSession, clean_text: DataFrame, database: str,
-                          report_path: str | None = None,
-                          preview_rows: int = 20) -> tuple[DataFrame, DataFrame]:
+                          report_path: str | None = None, preview_rows: int = 20,
+                          mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
     """Rank as the all-text SQL script does and export its gapped report.
 
     Every column stays text, so ratings and counts compare bytewise ('916'
@@ -164,5 +168,5 @@ def ranking_report_script(spark: SparkSession, clean_text: DataFrame, database:
     report = sort_ranked(rank_places(derive_category(places), key="category", method="gapped")
                          .select(*REPORT_COLUMNS))
     if report_path is not None:
-        sink_csv_report(report, report_path)
+        sink_csv_report(report, report_path, mode)
     return report, preview

@@ -1,7 +1,9 @@
 """Write place and indicator outputs as files.
 
 Every writer produces a folder of part files written in parallel, one per
-partition, and replaces the folder's earlier contents.  Each CSV part is a
+partition.  ``mode`` is Spark's save mode: the default refuses to touch an
+existing folder, and a caller that owns the folder passes ``"overwrite"`` to
+replace its earlier contents.  Each CSV part is a
 complete file: header first (after the byte-order mark when one is asked
 for), then rows.  A sorted DataFrame keeps its order across parts, so the
 parts in name order are the sorted file.
@@ -30,8 +32,9 @@ def csv_write_options(line_sep: str = "\n") -> dict[str, str]:
     }
 
 
-def sink_csv(df: DataFrame, path: str, bom: bool = True, line_sep: str = "\n") -> None:
-    """Write a headed UTF-8 CSV folder, replacing earlier output.
+def sink_csv(df: DataFrame, path: str, bom: bool = True, line_sep: str = "\n",
+             mode: str = "errorifexists") -> None:
+    """Write a headed UTF-8 CSV folder.
 
     Arrays are rendered before this call (see ``types_as_text``).  With ``bom``
     each part starts with U+FEFF, which readers drop from the first column name.
@@ -40,23 +43,24 @@ def sink_csv(df: DataFrame, path: str, bom: bool = True, line_sep: str = "\n") -
     if bom:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
-    out.write.mode("overwrite").options(**csv_write_options(line_sep)).csv(path)
+    out.write.mode(mode).options(**csv_write_options(line_sep)).csv(path)
 
 
-def sink_csv_report(df: DataFrame, path: str) -> None:
+def sink_csv_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a report CSV with CRLF line ends and no byte-order mark."""
-    sink_csv(df, path, bom=False, line_sep="\r\n")
+    sink_csv(df, path, bom=False, line_sep="\r\n", mode=mode)
 
 
-def sink_raw_json(df: DataFrame, path: str) -> None:
-    """Write nested records as JSON Lines, replacing the folder's contents.
+def sink_raw_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write nested records as JSON Lines.
 
     Every line holds every key, NULLs written as null; text is not escaped to
     ASCII.
     """
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
-def sink_jsonl_text(records: DataFrame, path: str, column: str = "record") -> None:
+def sink_jsonl_text(records: DataFrame, path: str, column: str = "record",
+                    mode: str = "errorifexists") -> None:
     """Write a column of JSON object text unchanged, one object per line."""
-    records.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+    records.select(F.col(column).alias("value")).write.mode(mode).text(path)

@@ -92,25 +92,26 @@ def run_counts(items: DataFrame, run: str = "runId") -> DataFrame:
 
 
 class RunCountTable:
-    """A small Parquet table of per-run counts, replaced row by row on update."""
+    """A catalog table of per-run counts; updated runs replace their rows.
 
-    def __init__(self, path: str, key: str = "runId"):
-        self.path, self.key = path, key
+    The table holds one row per run, so it stays small; an update keeps the
+    other runs' rows, adds the updated ones, checkpoints the result to cut the
+    dependency on the table's files and replaces the table.
+    """
+
+    def __init__(self, table: str, key: str = "runId"):
+        self.table, self.key = table, key
 
     def upsert(self, updated: DataFrame) -> None:
         spark = updated.sparkSession
         rows = updated.select(*RUN_COUNT_COLUMNS)
-        try:
-            current = spark.read.parquet(self.path)
-            current.schema
-        except Exception:
-            current = None
-        if current is not None:
-            rows = current.join(rows.select(self.key), on=self.key, how="left_anti").unionByName(rows)
-        rows.checkpoint(eager=True).write.mode("overwrite").parquet(self.path)
+        if spark.catalog.tableExists(self.table):
+            kept = spark.table(self.table).join(rows.select(self.key), on=self.key, how="left_anti")
+            rows = kept.select(*RUN_COUNT_COLUMNS).unionByName(rows).checkpoint(eager=True)
+        rows.write.mode("overwrite").format("parquet").saveAsTable(self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select(*RUN_COUNT_COLUMNS)
+        return spark.table(self.table).select(*RUN_COUNT_COLUMNS)
 
 
 def start_run_quality(items: DataFrame, table: RunCountTable, checkpoint: str,

@@ -37,7 +37,9 @@ def test_csv_round_trip_with_bom(spark, scratch_dir):
     typed = {r["place_id"]: r for r in scan_csv_typed(spark, path).collect()}
     assert typed["p1"]["user_ratings_total"] == 120 and typed["p3"]["name"] == "NA"
     assert typed["p2"]["rating"] is None and typed["p2"]["name"] == "Line\nbreak ☕"
-    sink_csv(_clean(spark).limit(1), path, bom=True)
+    with pytest.raises(Exception):
+        sink_csv(_clean(spark), path, bom=True)
+    sink_csv(_clean(spark).limit(1), path, bom=True, mode="overwrite")
     assert scan_csv_text(spark, path).count() == 1
 
 
@@ -61,7 +63,7 @@ def test_hdi_csv_requires_columns(spark, scratch_dir):
     sink_csv(df, path, bom=False)
     back = scan_hdi_csv(spark, path).first()
     assert back["Country_Code"] == " vnm " and back["HDI_Value"] == ".." and back["Life_Expectancy"] is None
-    sink_csv(df.drop("Year"), path, bom=False)
+    sink_csv(df.drop("Year"), path, bom=False, mode="overwrite")
     with pytest.raises(ValueError, match="Year"):
         scan_hdi_csv(spark, path)
 

@@ -43,7 +43,7 @@ def test_latest_places_and_run_counts_equal_batch(spark, sf001, scratch_dir):
     db = "s_" + os.path.basename(scratch_dir).replace("-", "_")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     store = PlaceStore(f"{db}.latest", crawl.LATEST_COLUMNS, buckets=8)
-    table = crawl.RunCountTable(os.path.join(scratch_dir, "counts"))
+    table = crawl.RunCountTable(f"{db}.run_counts")
     q = crawl.start_latest_places(stream_table(spark, src, "crawl_items", 2), store,
                                   os.path.join(scratch_dir, "ck1"), available_now=False)
     q.processAllAvailable()

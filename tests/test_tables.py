@@ -47,7 +47,7 @@ def test_lake_has_one_folder_per_year(spark, scratch_dir):
     df = spark.createDataFrame([(2000, "a"), (2001, "b"), (2001, "c")], "Year int, v string")
     path = os.path.join(scratch_dir, "lake")
     sink_lake(df, path)
-    sink_lake(df, path)
+    sink_lake(df, path, mode="overwrite")
     assert sorted(n for n in os.listdir(path) if not n.startswith((".", "_"))) == ["Year=2000", "Year=2001"]
     assert spark.read.parquet(path).count() == 3
 
