@@ -492,3 +492,31 @@ SELECT placeId, runId, scrapedAt, totalScore, previous_score, totalScore - previ
        reviewsCount, previous_count, reviewsCount - previous_count AS reviews_added
 FROM o
 """
+
+
+def category_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category of the typed clean file: places, rated places and rating spread."""
+    return quality.category_rating_summary(_with_category(spark, folder))
+
+
+CATEGORY_RATING_SUMMARY_SQL = f"""
+WITH t AS ({_TYPED_SQL})
+SELECT category, count(*) AS places, count(*) FILTER (WHERE rating > 0) AS rated_places,
+       avg(rating) FILTER (WHERE rating > 0) AS avg_rating,
+       min(rating) FILTER (WHERE rating > 0) AS min_rating, max(rating) AS max_rating,
+       CAST(sum(user_ratings_total) AS BIGINT) AS reviews
+FROM t GROUP BY category
+"""
+
+
+def places_first_seen_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawl run: places seen, and places seen for the first time."""
+    return quality.places_first_seen_by_run(read_table(spark, folder, "crawl_items"))
+
+
+PLACES_FIRST_SEEN_BY_RUN_SQL = """
+WITH f AS (SELECT placeId, arg_min(runId, (scrapedAt, runId)) AS runId FROM crawl_items GROUP BY placeId),
+n AS (SELECT runId, count(*) AS new_places FROM f GROUP BY runId),
+s AS (SELECT runId, count(DISTINCT placeId) AS places FROM crawl_items GROUP BY runId)
+SELECT s.runId, s.places, coalesce(n.new_places, 0) AS new_places FROM s LEFT JOIN n ON s.runId = n.runId
+"""

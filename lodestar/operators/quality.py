@@ -91,3 +91,36 @@ def rating_changes(items: DataFrame, key: str = "placeId") -> DataFrame:
         "reviewsCount", prev_count.alias("previous_count"),
         (F.col("reviewsCount") - prev_count).alias("reviews_added"),
     )
+
+
+def category_rating_summary(places: DataFrame, key: str = "category") -> DataFrame:
+    """Per category: places, rated places, and the mean, lowest and highest rating.
+
+    Rated means a rating above 0, since missing ratings are filled with 0 and
+    still ranked.  One partial aggregation; a large category is reduced inside
+    every map task before the shuffle.
+    """
+    rated = F.col("rating") > 0
+    return places.groupBy(key).agg(
+        F.count(F.lit(1)).alias("places"),
+        F.count_if(rated).alias("rated_places"),
+        F.avg(F.when(rated, F.col("rating"))).alias("avg_rating"),
+        F.min(F.when(rated, F.col("rating"))).alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+        F.sum("user_ratings_total").alias("reviews"),
+    )
+
+
+def places_first_seen_by_run(items: DataFrame, key: str = "placeId", run: str = "runId") -> DataFrame:
+    """Per crawl run: distinct places it saw, and how many were seen for the first time.
+
+    A place is first seen in the run holding its earliest (scrapedAt, runId).
+    Both counts are aggregations with partial combining; no place's history is
+    gathered in one task.
+    """
+    first = items.groupBy(key).agg(F.min(F.struct("scrapedAt", run)).alias("_first")).select(
+        key, F.col("_first")[run].alias(run))
+    new_places = first.groupBy(run).agg(F.count(F.lit(1)).alias("new_places"))
+    seen = items.select(run, key).distinct().groupBy(run).agg(F.count(F.lit(1)).alias("places"))
+    return seen.join(new_places, on=run, how="left").select(
+        run, "places", F.coalesce("new_places", F.lit(0)).cast("bigint").alias("new_places"))
