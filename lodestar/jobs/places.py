@@ -39,9 +39,6 @@ def normalize_places(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.normalize_places(read_table(spark, folder, "crawl_items"))
 
 
-NORMALIZE_PLACES_SQL = None  # nested output; tested against a brute-force Python version
-
-
 def geometry_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's coordinates: placeLocation unless missing or empty, else location."""
     items = read_table(spark, folder, "crawl_items")

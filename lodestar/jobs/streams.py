@@ -2,7 +2,9 @@
 
 Each job reads a stored table as a stream, runs it to the end of the
 available data (``availableNow``) with its progress checkpointed under a fresh
-run folder, and returns the sink's contents.
+run folder, and returns the sink's contents.  A backlog is taken at most
+FILES_PER_BATCH files per micro-batch, so a large backlog never becomes one
+giant batch.
 """
 
 from __future__ import annotations
@@ -15,11 +17,13 @@ from lodestar.sources.tables import read_table
 from lodestar.streaming import crawl, indicators
 from lodestar.streaming.sources import stream_table
 
+FILES_PER_BATCH = 1000
+
 
 def stream_crawl_to_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Crawl items streamed into the raw zone with their newest five reviews."""
     run = storage.new_run_dir(spark, "stream_crawl_to_raw_zone")
-    items = stream_table(spark, folder, "crawl_items")
+    items = stream_table(spark, folder, "crawl_items", FILES_PER_BATCH)
     crawl.start_raw_zone(items, f"{run}/raw", f"{run}/checkpoint").awaitTermination()
     return crawl.read_raw_zone(spark, f"{run}/raw")
 
@@ -30,7 +34,7 @@ def stream_latest_places(spark: SparkSession, folder: str) -> DataFrame:
     database = storage.run_database(spark, "stream_latest_places")
     source = read_table(spark, folder, "crawl_items")
     store = PlaceStore(f"{database}.latest_places", crawl.LATEST_COLUMNS, buckets=buckets_for(source))
-    items = stream_table(spark, folder, "crawl_items")
+    items = stream_table(spark, folder, "crawl_items", FILES_PER_BATCH)
     crawl.start_latest_places(items, store, f"{run}/checkpoint").awaitTermination()
     return store.read(spark)
 
@@ -40,7 +44,7 @@ def stream_run_quality(spark: SparkSession, folder: str) -> DataFrame:
     run = storage.new_run_dir(spark, "stream_run_quality")
     database = storage.run_database(spark, "stream_run_quality")
     table = crawl.RunCountTable(f"{database}.run_counts")
-    items = stream_table(spark, folder, "crawl_items")
+    items = stream_table(spark, folder, "crawl_items", FILES_PER_BATCH)
     crawl.start_run_quality(items, table, f"{run}/checkpoint").awaitTermination()
     return table.read(spark)
 
@@ -48,6 +52,6 @@ def stream_run_quality(spark: SparkSession, folder: str) -> DataFrame:
 def stream_indicator_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Records of every captured page, landed as JSON Lines as pages arrive."""
     run = storage.new_run_dir(spark, "stream_indicator_landing")
-    pages = stream_table(spark, folder, "indicator_pages")
+    pages = stream_table(spark, folder, "indicator_pages", FILES_PER_BATCH)
     indicators.start_page_landing(pages, f"{run}/landed", f"{run}/checkpoint").awaitTermination()
     return indicators.read_landed(spark, f"{run}/landed")
