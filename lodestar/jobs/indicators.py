@@ -239,11 +239,11 @@ FROM ({_HDI_SQL}) h JOIN ({_PIVOT_SQL}) p ON h.Country_Code = p.Country_Code AND
 
 
 def integrate_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    """The integrated 1990-2024 dataset, stored in the lake partitioned by Year."""
+    """The integrated 1990-2024 dataset, stored in the lake partitioned by Year and read back."""
     out = storage.new_run_dir(spark, "integrate_indicators") + "/integrated"
-    return flow.integrate_indicators(read_table(spark, folder, "hdi_file"),
-                                     read_table(spark, folder, "indicator_obs"), out, 1990, 2024,
-                                     mode="overwrite")
+    flow.integrate_indicators(read_table(spark, folder, "hdi_file"),
+                              read_table(spark, folder, "indicator_obs"), out, 1990, 2024, mode="overwrite")
+    return spark.read.parquet(out).select(*ind.INTEGRATED_COLUMNS)
 
 
 INTEGRATE_INDICATORS_SQL = f"SELECT * FROM ({_INTEGRATED_SQL}) WHERE Year BETWEEN 1990 AND 2024"
