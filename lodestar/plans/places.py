@@ -78,6 +78,8 @@ def clean_stage(raw: DataFrame, csv_path: str | None = None, rating: float | Non
     Returns the clean DataFrame and the counts (empty when nothing is written).
     """
     require_columns(raw, REQUIRED_RAW)
+    if columns and "types" not in columns:
+        raise ValueError("the clean file must keep 'types'; ranking derives each category from it")
     before = _observation("missing")
     raw = raw.observe(
         before,

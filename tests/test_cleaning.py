@@ -100,3 +100,12 @@ def test_extract_coordinates_from_text(spark):
                                "place_id string, geometry string")
     got = {r["place_id"]: (r["latitude"], r["longitude"]) for r in extract_coordinates(df).collect()}
     assert got == {"a": (None, None), "b": (None, None), "c": (1.0, None), "d": (None, None)}
+
+
+def test_clean_stage_keeps_types(spark):
+    from lodestar.plans.places import clean_stage
+    df = spark.createDataFrame(RAW, RAW_PLACE)
+    with pytest.raises(ValueError, match="types"):
+        clean_stage(df, None, columns=["place_id", "name"])
+    out, counts = clean_stage(df, None, columns=["place_id", "types"])
+    assert out.columns == ["place_id", "types"] and counts == {}
