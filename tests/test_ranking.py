@@ -89,3 +89,24 @@ def test_ranking_plan_has_no_python(spark, sf001):
     plan = rank_places(jobs._with_category(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "HashAggregate" in plan
+
+
+def test_ranking_without_broadcast_falls_back_to_a_shuffled_join(spark, sf001):
+    df = jobs._with_category(spark, sf001)
+    expect = sorted(rank_places(df).select("place_id", "rating_rank").collect())
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        ranked = rank_places(df)
+        got = sorted(ranked.select("place_id", "rating_rank").collect())
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == expect
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
