@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions on the real tables."""
+"""Jobs without expected-result SQL, checked against plain-Python versions on the real tables."""
 
 import json
 import math

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it returns what the SQL returns."""
+"""Every job that has expected-result SQL beside it returns what the SQL returns."""
 
 import os
 
