@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar import storage
-from lodestar.functions.lists import python_list_literal
 from lodestar.functions import lists
 from lodestar.operators import cleaning, normalize, quality, ranking
 from lodestar.plans import places as flow
@@ -142,7 +141,7 @@ SELECT place_id, types, trim(translate(types, '[]"', '')) AS stripped FROM clean
 def types_to_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw place's category list as a Python list literal."""
     raw = read_table(spark, folder, "raw_places")
-    return raw.select("place_id", python_list_literal(F.col("types")).alias("types_text"))
+    return raw.select("place_id", lists.python_list_literal(F.col("types")).alias("types_text"))
 
 
 # The Python list literal of a types array, in DuckDB SQL.

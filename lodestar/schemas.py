@@ -1,7 +1,22 @@
-"""Schemas of the records the jobs read and write, as Spark DDL strings."""
+"""Schemas of the records the jobs read and write, as Spark DDL strings.
+
+Record types used both as top-level rows and inside arrays are defined once
+as (name, type) fields; ``columns_ddl`` and ``struct_ddl`` render them.
+"""
 
 from __future__ import annotations
 
+
+def columns_ddl(fields: list[tuple[str, str]]) -> str:
+    """'a string, b double' for a DataFrame schema."""
+    return ", ".join(f"{name} {kind}" for name, kind in fields)
+
+
+def struct_ddl(fields: list[tuple[str, str]]) -> str:
+    """'struct<a:string,b:double>' for a nested field."""
+    return "struct<" + ",".join(f"{name}:{kind}" for name, kind in fields) + ">"
+
+
 COORDS = "struct<lat:double,lng:double>"
 
 CRAWLER_REVIEW = "struct<name:string,stars:bigint,text:string,publishedAtDate:string>"
@@ -17,11 +32,12 @@ CRAWL_ITEM = (
 )
 
 # A normalised place record of the raw zone.
-RAW_PLACE = (
-    "place_id string, name string, rating double, user_ratings_total bigint, "
-    f"geometry {COORDS}, address string, types array<string>, "
-    f"reviews array<{PLACE_REVIEW}>"
-)
+RAW_PLACE_FIELDS = [
+    ("place_id", "string"), ("name", "string"), ("rating", "double"),
+    ("user_ratings_total", "bigint"), ("geometry", COORDS), ("address", "string"),
+    ("types", "array<string>"), ("reviews", f"array<{PLACE_REVIEW}>"),
+]
+RAW_PLACE = columns_ddl(RAW_PLACE_FIELDS)
 
 # The eight columns of the clean place file, in file order.
 CLEAN_COLUMNS = [

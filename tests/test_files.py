@@ -112,7 +112,7 @@ def test_json_array_discovers_keys_for_cleaning(spark, scratch_dir):
         fh.write('[{"place_id": "a", "rating": 5, "user_ratings_total": 3, "geometry": {"lat": 1, "lng": 2},'
                  ' "types": ["Cafe"]},\n {"place_id": "b", "rating": null, "geometry": "x",'
                  ' "longtitude": 9.5, "types": []}]')
-    raw = scan_json_array(spark, path, schema=None)
+    raw = scan_json_array(spark, path, fields=None)
     assert "longtitude" in raw.columns and "reviews" not in raw.columns
     clean = {r["place_id"]: r for r in clean_places(raw).collect()}
     assert clean["a"]["longitude"] is None and clean["b"]["longitude"] == 9.5
@@ -121,4 +121,4 @@ def test_json_array_discovers_keys_for_cleaning(spark, scratch_dir):
     with open(flat, "w") as fh:
         fh.write('[{"title": "Shop", "totalScore": 4.5, "street": "1 Road"}]')
     with pytest.raises(ValueError, match="rating, user_ratings_total, geometry"):
-        clean_places(scan_json_array(spark, flat, schema=None))
+        clean_places(scan_json_array(spark, flat, fields=None))
