@@ -145,7 +145,7 @@ def types_to_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # The Python list literal of a types array, in DuckDB SQL.
-_TYPES_TEXT_EXPR = r"""
+TYPES_TEXT_SQL_EXPR = r"""
   CASE WHEN types IS NULL THEN NULL ELSE
     '[' || array_to_string(list_transform(types, lambda e:
       CASE WHEN e IS NULL THEN 'None'
@@ -154,7 +154,7 @@ _TYPES_TEXT_EXPR = r"""
            ELSE '''' || replace(replace(e, '\', '\\'), '''', '\''') || '''' END), ', ') || ']'
   END"""
 
-TYPES_TO_TEXT_SQL = f"SELECT place_id, {_TYPES_TEXT_EXPR} AS types_text FROM raw_places"
+TYPES_TO_TEXT_SQL = f"SELECT place_id, {TYPES_TEXT_SQL_EXPR} AS types_text FROM raw_places"
 
 
 def clean_raw_places(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +170,7 @@ SELECT place_id, name,
        CASE WHEN rating IS NULL OR isnan(rating) THEN 0.0 ELSE rating END AS rating,
        coalesce(user_ratings_total, 0) AS user_ratings_total,
        geometry.lat AS latitude, geometry.lng AS longitude, address,
-       {_TYPES_TEXT_EXPR} AS types
+       {TYPES_TEXT_SQL_EXPR} AS types
 FROM raw_places
 """
 
@@ -464,7 +464,7 @@ WITH t AS (
   SELECT placeId AS place_id, title AS name,
          CASE WHEN totalScore IS NULL OR isnan(totalScore) THEN 0.0 ELSE totalScore END AS rating,
          coalesce(reviewsCount, 0) AS user_ratings_total,
-         trim(translate({_TYPES_TEXT_EXPR.replace('types', 'categories')}, '[]"', '')) AS category
+         trim(translate({TYPES_TEXT_SQL_EXPR.replace('types', 'categories')}, '[]"', '')) AS category
   FROM crawl_items)
 SELECT place_id, name, rating, user_ratings_total, category,
        CAST(dense_rank() OVER (PARTITION BY category ORDER BY rating DESC NULLS LAST,

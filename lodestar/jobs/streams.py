@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lodestar import storage
 from lodestar.plans.merge import PlaceStore, buckets_for
 from lodestar.sources.tables import read_table
-from lodestar.streaming import crawl, indicators
+from lodestar.streaming import crawl, indicators, rankings
 from lodestar.streaming.sources import stream_table
+from lodestar.jobs.places import TYPES_TEXT_SQL_EXPR
 
 FILES_PER_BATCH = 1000
 
@@ -55,3 +56,35 @@ def stream_indicator_landing(spark: SparkSession, folder: str) -> DataFrame:
     pages = stream_table(spark, folder, "indicator_pages", FILES_PER_BATCH)
     indicators.start_page_landing(pages, f"{run}/landed", f"{run}/checkpoint").awaitTermination()
     return indicators.read_landed(spark, f"{run}/landed")
+
+
+def stream_place_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Category ranks of every place's latest version, kept current from the crawl stream."""
+    run = storage.new_run_dir(spark, "stream_place_rankings")
+    database = storage.run_database(spark, "stream_place_rankings")
+    source = read_table(spark, folder, "crawl_items")
+    store = PlaceStore(f"{database}.latest_places", rankings.RANKING_STORE_COLUMNS, buckets=buckets_for(source))
+    table = rankings.RankingTable(store, f"{database}.place_rankings")
+    items = stream_table(spark, folder, "crawl_items", FILES_PER_BATCH)
+    rankings.start_place_rankings(items, table, f"{run}/checkpoint").awaitTermination()
+    return table.read(spark)
+
+
+STREAM_PLACE_RANKINGS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY placeId
+      ORDER BY scrapedAt DESC, runId DESC, title DESC NULLS LAST, totalScore DESC NULLS LAST,
+               reviewsCount DESC NULLS LAST, categories DESC NULLS LAST) AS n
+    FROM crawl_items) WHERE n = 1),
+t AS (
+  SELECT placeId, title,
+         CASE WHEN totalScore IS NULL OR isnan(totalScore) THEN 0.0 ELSE totalScore END AS rating,
+         coalesce(reviewsCount, 0) AS user_ratings_total,
+         trim(translate({TYPES_TEXT_SQL_EXPR.replace('types', 'categories')}, '[]"', '')) AS category
+  FROM latest)
+SELECT placeId, title, rating, user_ratings_total, category,
+       CAST(dense_rank() OVER (PARTITION BY category ORDER BY rating DESC NULLS LAST,
+                               user_ratings_total DESC NULLS LAST) AS BIGINT) AS rating_rank
+FROM t
+"""

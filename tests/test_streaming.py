@@ -73,3 +73,21 @@ def test_page_landing_skips_bad_bodies(spark, scratch_dir):
                                   os.path.join(scratch_dir, "ck")).awaitTermination()
     got = indicators.read_landed(spark, out).orderBy("position").collect()
     assert [(r["page"], r["position"]) for r in got] == [(1, 1), (1, 2)]
+
+
+def test_place_rankings_follow_the_stream(spark, sf001, scratch_dir):
+    from lodestar.plans.merge import PlaceStore
+    from lodestar.streaming.rankings import RANKING_STORE_COLUMNS, RankingTable, start_place_rankings
+    from lodestar.jobs.streams import STREAM_PLACE_RANKINGS_SQL
+    from tests.compare import assert_same, duck
+    items = read_table(spark, sf001, "crawl_items")
+    src = _split(spark, items, os.path.join(scratch_dir, "src"), 4)
+    db = "r_" + os.path.basename(scratch_dir).replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    table = RankingTable(PlaceStore(f"{db}.latest", RANKING_STORE_COLUMNS, buckets=4), f"{db}.ranks", buckets=4)
+    ck = os.path.join(scratch_dir, "ck")
+    q = start_place_rankings(stream_table(spark, src, "crawl_items", 1), table, ck, available_now=False)
+    q.processAllAvailable()
+    q.stop()
+    start_place_rankings(stream_table(spark, src, "crawl_items", 1), table, ck).awaitTermination()
+    assert_same(table.read(spark), duck(sf001), STREAM_PLACE_RANKINGS_SQL)
