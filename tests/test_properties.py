@@ -42,3 +42,27 @@ def test_skew_safe_ranking_equals_the_window(spark):
         a = rank_places(df, method=method).select("place_id", "rating_rank").collect()
         b = rank_places_window(df, method=method).select("place_id", "rating_rank").collect()
         assert sorted(a) == sorted(b)
+
+
+def test_csv_round_trip_on_random_text(spark, scratch_dir):
+    import os
+    from lodestar.schemas import CLEAN_COLUMNS
+    from lodestar.sinks.files import sink_csv
+    from lodestar.sources.files import scan_csv_text
+    rng = random.Random(5)
+    # Made-up field text with the characters that need quoting.
+    pieces = ["a", "B", " ", ",", '"', "'", "\n", "\r\n", "é", "☕", "NA", "120.0", "[", "]", "\\", "\t"]
+    rows = []
+    for i in range(300):
+        values = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 5))) for _ in CLEAN_COLUMNS[1:]]
+        rows.append((f"p{i}", *values))
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in CLEAN_COLUMNS)).repartition(4)
+    path = os.path.join(scratch_dir, "csv")
+    sink_csv(df, path, bom=True)
+    back = scan_csv_text(spark, path)
+    assert back.columns == CLEAN_COLUMNS
+    assert sorted(back.collect()) == sorted(df.collect())
+    from lodestar.sinks.files import sink_csv_report
+    report = os.path.join(scratch_dir, "report")
+    sink_csv_report(df, report)
+    assert sorted(scan_csv_text(spark, report).collect()) == sorted(df.collect())
