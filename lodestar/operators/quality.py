@@ -75,21 +75,21 @@ def rating_changes(items: DataFrame, key: str = "placeId") -> DataFrame:
     Exact repeats of (place, run, time, score, count) are one version; versions
     are ordered by scrapedAt, runId, then score and count (NULL first), so the
     order is total.  The score and count changes are NULL for a place's first
-    version.  Dropping repeats is a partial aggregation, so copies of a row
-    never reach the window together.
+    version.  Dropping repeats is a partial aggregation, and the previous
+    version comes from ``previous_in_key``, so a place with very many
+    versions is spread over several tasks.
     """
-    from pyspark.sql import Window
+    from lodestar.operators.sequence import previous_in_key
     versions = items.select(key, "runId", "scrapedAt", "totalScore", "reviewsCount").dropDuplicates()
-    w = Window.partitionBy(key).orderBy(
-        F.col("scrapedAt").asc(), F.col("runId").asc(),
-        F.col("totalScore").asc_nulls_first(), F.col("reviewsCount").asc_nulls_first())
-    prev_score = F.lag("totalScore").over(w)
-    prev_count = F.lag("reviewsCount").over(w)
-    return versions.select(
-        key, "runId", "scrapedAt", "totalScore", prev_score.alias("previous_score"),
-        (F.col("totalScore") - prev_score).alias("score_change"),
-        "reviewsCount", prev_count.alias("previous_count"),
-        (F.col("reviewsCount") - prev_count).alias("reviews_added"),
+    order_names = ["scrapedAt", "runId", "totalScore", "reviewsCount"]
+    order = [F.col("scrapedAt").asc(), F.col("runId").asc(),
+             F.col("totalScore").asc_nulls_first(), F.col("reviewsCount").asc_nulls_first()]
+    with_prev = previous_in_key(versions, key, order, order_names, ["totalScore", "reviewsCount"])
+    return with_prev.select(
+        key, "runId", "scrapedAt", "totalScore", F.col("previous_totalScore").alias("previous_score"),
+        (F.col("totalScore") - F.col("previous_totalScore")).alias("score_change"),
+        "reviewsCount", F.col("previous_reviewsCount").alias("previous_count"),
+        (F.col("reviewsCount") - F.col("previous_reviewsCount")).alias("reviews_added"),
     )
 
 
