@@ -7,8 +7,10 @@ make that one task the job.  A place's rank depends only on its
 
 1. aggregate rows to distinct triples with their row counts -- a partial
    aggregation, so every map task ships at most one row per triple;
-2. rank the triples within their category; the triple table is bounded by the
-   number of distinct (rating, count) values, not by rows;
+2. rank the triples within their category (``ranks_in_key``): the triples are
+   range-partitioned on (category, rating, count), so even a category with
+   very many distinct pairs is split over several tasks, ranked within each
+   part and shifted by the counts of the category's earlier parts;
 3. join every row back to its triple's rank with a null-safe equi-join.
    Adaptive execution broadcasts the triple table when its measured size is
    under the broadcast threshold and otherwise splits skewed join partitions.
@@ -23,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.operators.sequence import ranks_in_key
+
 RANK_METHODS = ("dense", "gapped")
 
 
@@ -33,7 +37,8 @@ def _order(rating: str, count: str) -> list[Column]:
 
 def rank_places(df: DataFrame, key: str = "category", method: str = "dense",
                 rating: str = "rating", count: str = "user_ratings_total",
-                out: str = "rating_rank", max_rank: int | None = None) -> DataFrame:
+                out: str = "rating_rank", max_rank: int | None = None,
+                partitions: int | None = None) -> DataFrame:
     """Add ``out``: the rank of each row within ``key`` by rating, then count.
 
     ``method`` is 'dense' (ties share a rank, no gaps) or 'gapped' (ties share
@@ -45,13 +50,9 @@ def rank_places(df: DataFrame, key: str = "category", method: str = "dense",
     if method not in RANK_METHODS:
         raise ValueError(f"method must be one of {RANK_METHODS}, not {method!r}")
     triples = df.groupBy(key, rating, count).agg(F.count(F.lit(1)).alias("_rows"))
-    w = Window.partitionBy(key).orderBy(*_order(rating, count))
-    if method == "dense":
-        ranked = triples.withColumn(out, F.row_number().over(w).cast("bigint"))
-    else:
-        running = F.sum("_rows").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        ranked = triples.withColumn(out, (running - F.col("_rows") + 1).cast("bigint"))
-    ranked = ranked.drop("_rows")
+    ranks = ranks_in_key(triples, key, _order(rating, count), "_rows", partitions)
+    ranked = ranks.select(key, rating, count,
+                          F.col("_dense" if method == "dense" else "_gapped").alias(out))
     if max_rank is not None:
         ranked = ranked.where(F.col(out) <= max_rank)
     r = ranked.select(F.col(key).alias("_k"), F.col(rating).alias("_r"),

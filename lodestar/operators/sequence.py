@@ -40,3 +40,35 @@ def previous_in_key(df: DataFrame, key: str, order: list[Column], order_names: l
         *[F.when(F.col("_rn") > 1, F.col(f"_lag_{v}")).when(carried, F.col("_edge")[v]).alias(prefix + v)
           for v in values])
     return out
+
+
+def ranks_in_key(df: DataFrame, key: str, order: list[Column], weight: str,
+                 partitions: int | None = None) -> DataFrame:
+    """Add ``_dense`` and ``_gapped``: ranks of each row within its key by ``order``.
+
+    Rows must be unique in (key, order); ``weight`` is how many original rows a
+    row stands for.  ``_dense`` is one plus the number of earlier rows of the
+    key, ``_gapped`` one plus the total weight of earlier rows.  Rows are
+    range-partitioned on (key, order), ranked within each (partition, key),
+    and shifted by the counts and weights of the key in earlier partitions,
+    taken from a table with at most one row per partition and key.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(key).asc_nulls_first(), *order).withColumn(
+        "_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", key).orderBy(*order)
+    upto = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.select("*", F.row_number().over(w).alias("_local_dense"),
+                          (upto - F.col(weight)).alias("_local_before"))
+    stats = ranged.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"), F.sum(weight).alias("_w"))
+    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(
+        F.col("_pid").alias("_opid"), F.col(key).alias("_okey"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_off"),
+        F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_w_off"))
+    cond = (local["_pid"] == offsets["_opid"]) & local[key].eqNullSafe(offsets["_okey"])
+    joined = local.join(offsets, cond, "inner")
+    return joined.select(
+        *df.columns,
+        (F.col("_n_off") + F.col("_local_dense")).cast("bigint").alias("_dense"),
+        (F.col("_w_off") + F.col("_local_before") + 1).cast("bigint").alias("_gapped"))

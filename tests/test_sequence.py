@@ -26,3 +26,16 @@ def test_hot_key_spanning_partitions(spark):
     spread = (df.repartitionByRange(16, F.col("k").asc(), *order).where(F.col("k") == "hot")
               .select(F.spark_partition_id().alias("p")).distinct().count())
     assert spread > 1
+
+
+def test_ranks_of_a_hot_category_spanning_partitions(spark):
+    from lodestar.operators.ranking import rank_places, rank_places_window
+    rng = random.Random(9)
+    # Made-up places: one category with many distinct (rating, count) pairs, and small ones.
+    rows = [(f"h{i}", "hot", rng.choice([None, 1.0, 2.5, 4.0, 4.5]), rng.randint(0, 400)) for i in range(4000)]
+    rows += [(f"s{i}", rng.choice(["a", "b", None]), rng.choice([3.0, 4.0]), rng.randint(0, 3)) for i in range(300)]
+    df = spark.createDataFrame(rows, "place_id string, category string, rating double, user_ratings_total bigint")
+    for method in ("dense", "gapped"):
+        got = rank_places(df, method=method, partitions=12).select("place_id", "rating_rank").collect()
+        want = rank_places_window(df, method=method).select("place_id", "rating_rank").collect()
+        assert sorted(got) == sorted(want)
