@@ -10,7 +10,10 @@ make that one task the job.  A place's rank depends only on its
 2. rank the triples within their category (``ranks_in_key``): the triples are
    range-partitioned on (category, rating, count), so even a category with
    very many distinct pairs is split over several tasks, ranked within each
-   part and shifted by the counts of the category's earlier parts;
+   part and shifted by the counts of the category's earlier parts.  When the
+   caller gives no partition count and the optimizer's size estimate of the
+   whole input is at most SMALL_INPUT_BYTES, one window over the triples is
+   enough, since no category of such an input can be large;
 3. join every row back to its triple's rank with a null-safe equi-join.
    Adaptive execution broadcasts the triple table when its measured size is
    under the broadcast threshold and otherwise splits skewed join partitions.
@@ -26,9 +29,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.sequence import ranks_in_key
+from lodestar.settings import estimated_bytes
 
 RANK_METHODS = ("dense", "gapped")
 
+# Inputs estimated at most this large are ranked with one window over the
+# triples: no category of such an input can overload a task.
+SMALL_INPUT_BYTES = 256 * 1024 * 1024
+
 
 def _order(rating: str, count: str) -> list[Column]:
     # Descending with NULL after every value, the order both SQL paths use.
@@ -50,7 +58,14 @@ def rank_places(df: DataFrame, key: str = "category", method: str = "dense",
     if method not in RANK_METHODS:
         raise ValueError(f"method must be one of {RANK_METHODS}, not {method!r}")
     triples = df.groupBy(key, rating, count).agg(F.count(F.lit(1)).alias("_rows"))
-    ranks = ranks_in_key(triples, key, _order(rating, count), "_rows", partitions)
+    size = estimated_bytes(df)
+    if partitions is None and size is not None and size <= SMALL_INPUT_BYTES:
+        w = Window.partitionBy(key).orderBy(*_order(rating, count))
+        upto = F.sum("_rows").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        ranks = triples.select("*", F.row_number().over(w).cast("bigint").alias("_dense"),
+                               (upto - F.col("_rows") + 1).cast("bigint").alias("_gapped"))
+    else:
+        ranks = ranks_in_key(triples, key, _order(rating, count), "_rows", partitions)
     ranked = ranks.select(key, rating, count,
                           F.col("_dense" if method == "dense" else "_gapped").alias(out))
     if max_rank is not None:

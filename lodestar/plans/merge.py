@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar import storage
+from lodestar.settings import estimated_bytes
 from lodestar.operators.merge import latest_versions
 
 PLACE_STORE_COLUMNS = ["placeId", "title", "totalScore", "reviewsCount", "address",
@@ -31,15 +32,6 @@ DEFAULT_BUCKETS = 64
 BUCKETS_PROPERTY = "lodestar.buckets"
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df``, or None when it has none."""
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-    return size if size < 2 ** 62 else None
-
-
 def buckets_for(df: DataFrame) -> int:
     """A bucket count giving about TARGET_BUCKET_BYTES of ``df`` per bucket."""
     size = estimated_bytes(df)

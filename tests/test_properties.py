@@ -39,7 +39,7 @@ def test_skew_safe_ranking_equals_the_window(spark):
         rows.append((f"p{i}", cat, rating, count))
     df = spark.createDataFrame(rows, "place_id string, category string, rating double, user_ratings_total bigint")
     for method in ("dense", "gapped"):
-        a = rank_places(df, method=method).select("place_id", "rating_rank").collect()
+        a = rank_places(df, method=method, partitions=8).select("place_id", "rating_rank").collect()
         b = rank_places_window(df, method=method).select("place_id", "rating_rank").collect()
         assert sorted(a) == sorted(b)
 

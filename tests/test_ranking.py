@@ -46,9 +46,11 @@ def test_nulls_rank_after_values(spark):
 def test_matches_direct_window_on_real_tables(spark, sf001):
     df = jobs._with_category(spark, sf001)
     for method in ("dense", "gapped"):
-        a = rank_places(df, method=method).select("place_id", "name", "category", "rating_rank")
         b = rank_places_window(df, method=method).select("place_id", "name", "category", "rating_rank")
-        assert sorted(a.collect()) == sorted(b.collect())
+        for partitions in (None, 8):
+            a = rank_places(df, method=method, partitions=partitions).select(
+                "place_id", "name", "category", "rating_rank")
+            assert sorted(a.collect()) == sorted(b.collect())
 
 
 def test_properties(spark, sf001):
