@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 def csv_write_options(line_sep: str = "\n") -> dict[str, str]:

@@ -30,7 +30,7 @@ def _first_bytes(path, n):
 def test_csv_round_trip_with_bom(spark, scratch_dir):
     path = os.path.join(scratch_dir, "clean")
     sink_csv(_clean(spark), path, bom=True)
-    assert _first_bytes(path, 3) == "﻿".encode("utf-8")
+    assert _first_bytes(path, 3) == "\ufeff".encode("utf-8")
     back = scan_csv_text(spark, path)
     assert back.columns == CLEAN_COLUMNS
     assert sorted(back.collect()) == sorted(_clean(spark).collect())
@@ -47,7 +47,7 @@ def test_report_csv_has_crlf_and_no_bom(spark, scratch_dir):
     path = os.path.join(scratch_dir, "report")
     sink_csv_report(_clean(spark).select("place_id", "rating"), path)
     head = _first_bytes(path, 40)
-    assert not head.startswith("﻿".encode("utf-8"))
+    assert not head.startswith("\ufeff".encode("utf-8"))
     assert head.startswith(b"place_id,rating\r\n")
 
 
