@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,12 +38,6 @@ WIDE_COLUMNS = ["place_id", "name", "main_type", "rating", "user_ratings_total",
                 "latitude", "longitude", "address", "rating_rank"]
 
 
-@dataclass
-class StageCounts:
-    """Counts a stage logs, filled in once its write has run."""
-    counts: dict = field(default_factory=dict)
-
-
 def _observation(stage: str) -> Observation:
     return Observation(f"{stage}_{uuid.uuid4().hex[:8]}")
 
