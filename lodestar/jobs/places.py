@@ -516,3 +516,39 @@ n AS (SELECT runId, count(*) AS new_places FROM f GROUP BY runId),
 s AS (SELECT runId, count(DISTINCT placeId) AS places FROM crawl_items GROUP BY runId)
 SELECT s.runId, s.places, coalesce(n.new_places, 0) AS new_places FROM s LEFT JOIN n ON s.runId = n.runId
 """
+
+
+# Coordinates chosen as the geometry fallback does, in DuckDB SQL.
+GEOMETRY_SQL_EXPR = """CASE WHEN placeLocation IS NULL
+                   OR (placeLocation.lat IS NULL AND placeLocation.lng IS NULL)
+              THEN location ELSE placeLocation END"""
+
+# Crawled reviews renamed to the place schema, in DuckDB SQL; NULL gives [].
+REVIEWS_SQL_EXPR = """coalesce(list_transform(reviews, lambda r: {'author_name': r.name, 'rating': r.stars,
+                                                'text': r.text, 'time': r.publishedAtDate}),
+             [])"""
+
+
+def newest_reviews_sql_expr(reviews: str, n: int = 5) -> str:
+    """The newest ``n`` reviews of a review list, in DuckDB SQL."""
+    return f"""coalesce(list_transform(list_slice(list_sort(list_transform({reviews}, lambda r: {{
+        'k0': try_cast(r.time AS TIMESTAMPTZ) IS NULL,
+        'k1': -epoch_us(try_cast(r.time AS TIMESTAMPTZ)),
+        'k2': r.author_name IS NULL, 'k3': r.author_name,
+        'k4': r.text IS NULL, 'k5': r.text,
+        'k6': r.rating IS NULL, 'k7': r.rating, 'review': r}})), 1, {n}), lambda k: k.review), [])"""
+
+
+NORMALIZE_PLACES_SQL = f"""
+SELECT placeId AS place_id, title AS name, totalScore AS rating, reviewsCount AS user_ratings_total,
+       {GEOMETRY_SQL_EXPR} AS geometry, address, categories AS types, {REVIEWS_SQL_EXPR} AS reviews
+FROM crawl_items
+"""
+
+GEOMETRY_FALLBACK_SQL = f"SELECT placeId, {GEOMETRY_SQL_EXPR} AS geometry FROM crawl_items"
+
+NORMALIZE_REVIEWS_SQL = f"SELECT placeId, {REVIEWS_SQL_EXPR} AS reviews FROM crawl_items"
+
+NEWEST_REVIEWS_SQL = f"SELECT place_id, {newest_reviews_sql_expr('reviews')} AS reviews FROM raw_places"
+
+SINK_RAW_JSON_SQL = "SELECT * FROM raw_places"

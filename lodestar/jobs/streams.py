@@ -12,11 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar import storage
+from lodestar.jobs.places import (
+    GEOMETRY_SQL_EXPR,
+    REVIEWS_SQL_EXPR,
+    TYPES_TEXT_SQL_EXPR,
+    newest_reviews_sql_expr,
+)
 from lodestar.plans.merge import PlaceStore, buckets_for
 from lodestar.sources.tables import read_table
 from lodestar.streaming import crawl, indicators, rankings
 from lodestar.streaming.sources import stream_table
-from lodestar.jobs.places import TYPES_TEXT_SQL_EXPR
 
 FILES_PER_BATCH = 1000
 
@@ -88,3 +93,21 @@ SELECT placeId, title, rating, user_ratings_total, category,
                                user_ratings_total DESC NULLS LAST) AS BIGINT) AS rating_rank
 FROM t
 """
+
+
+STREAM_LATEST_PLACES_SQL = """
+SELECT placeId, title, totalScore, reviewsCount, categories, runId, scrapedAt
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY placeId
+        ORDER BY scrapedAt DESC, runId DESC, title DESC NULLS LAST, totalScore DESC NULLS LAST,
+                 reviewsCount DESC NULLS LAST, categories DESC NULLS LAST) AS n
+      FROM crawl_items) WHERE n = 1
+"""
+
+STREAM_CRAWL_TO_RAW_ZONE_SQL = f"""
+WITH g AS (SELECT *, {GEOMETRY_SQL_EXPR} AS geometry, {REVIEWS_SQL_EXPR} AS renamed FROM crawl_items)
+SELECT placeId AS place_id, title AS name, totalScore AS rating, reviewsCount AS user_ratings_total,
+       geometry.lat AS latitude, geometry.lng AS longitude, address, categories AS types,
+       {newest_reviews_sql_expr('renamed')} AS reviews, scrapedAt AS scraped_at
+FROM g
+"""
