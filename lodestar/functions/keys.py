@@ -17,6 +17,4 @@ def country_code(text: Column) -> Column:
 
 def year_from_text(text: Column, trim: bool = True) -> Column:
     """Year as int when the (trimmed) text is a whole number, else NULL."""
-    if trim:
-        text = F.trim(text, F.lit(_WHITESPACE))
-    return whole_number_text(text)
+    return whole_number_text(text, trim=trim)

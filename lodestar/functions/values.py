@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional fraction, or a
-# bare fraction, and an optional exponent.  NaN, Infinity and '..' do not match.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-# An optionally signed run of digits.
-_WHOLE = r"^[+-]?[0-9]+$"
+# Characters a plain decimal number is written with.  Text made only of these
+# that also casts to double is a decimal number; NaN, Infinity, hexadecimal and
+# suffixed forms such as '1d' contain other characters and are rejected.
+_NUMBER_CHARS = "0123456789.eE+-"
+_DIGITS_AND_SIGN = "0123456789+-"
+# Outer white space the cast itself trims.
+_SPACE = " \t\r\n"
 
 # Cut-offs of the HDI levels: Low below 0.550, Medium below 0.700, else High.
 HDI_LOW_BELOW = 0.550
@@ -22,20 +23,26 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def _only(text: Column, chars: str) -> Column:
+    return F.translate(text, chars, "") == F.lit("")
+
+
 def decimal_or_null(text: Column, trim: bool = True) -> Column:
     """Parse decimal text to double; anything that is not a number is NULL.
 
     ``'0'`` is 0.0; ``'..'``, ``''``, ``NaN`` and other text give NULL, so a
-    dirty download never fails the job.
+    dirty download never fails the job.  With ``trim`` outer white space is
+    ignored.  The check is a character filter plus a cast, both vectorised,
+    rather than a regular expression per value.
     """
-    t = F.trim(text, F.lit(" \t\r\n")) if trim else text
-    return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+    allowed = _NUMBER_CHARS + (_SPACE if trim else "")
+    return F.when(_only(text, allowed), text.try_cast("double"))
 
 
 def whole_number_text(text: Column, trim: bool = False) -> Column:
     """Parse text that is exactly a whole number to int, else NULL."""
-    t = F.trim(text, F.lit(" \t\r\n")) if trim else text
-    return F.when(t.rlike(_WHOLE), t.try_cast("int"))
+    allowed = _DIGITS_AND_SIGN + (_SPACE if trim else "")
+    return F.when(_only(text, allowed), text.try_cast("int"))
 
 
 def whole_number(text: Column) -> Column:
