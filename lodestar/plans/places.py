@@ -125,15 +125,32 @@ def load_and_rank(spark: SparkSession, clean_text: DataFrame, database: str,
     return report
 
 
-def places_end_to_end(spark: SparkSession, items: DataFrame, work_dir: str, database: str,
+def ranked_report(items: DataFrame, max_reviews: int | None = 5, cap: int | None = None,
+                  method: str = "dense") -> DataFrame:
+    """Crawl items to the sorted ranked report in one lazy plan, storing nothing.
+
+    The same operators as ``places_end_to_end``, chained without the stored
+    stages; text fields are not round-tripped through the clean CSV.
+    """
+    clean = (raw_zone(items, max_reviews, cap)
+             .transform(lambda raw: clean_places(raw))
+             .transform(backfill_main_type)
+             .transform(derive_category))
+    return sort_ranked(rank_places(clean, key="category", method=method).select(*REPORT_COLUMNS))
+
+
+def places_end_to_end(spark: SparkSession, items: DataFrame, work_dir: str | None, database: str | None,
                       max_reviews: int | None = 5, cap: int | None = None,
                       skip: tuple[str, ...] = (), mode: str = "errorifexists") -> DataFrame:
     """Crawl items to the ranked report, storing every stage under ``work_dir``.
 
     ``skip`` may name 'raw' and 'clean' to resume from the stored raw zone or
     clean file of an earlier run in the same folder; ``mode="overwrite"``
-    lets a rerun replace the stages it writes.
+    lets a rerun replace the stages it writes.  Without a ``work_dir`` nothing
+    is stored and the report comes from ``ranked_report``.
     """
+    if work_dir is None:
+        return ranked_report(items, max_reviews, cap)
     raw_path, clean_path, report_path = (f"{work_dir}/raw", f"{work_dir}/clean", f"{work_dir}/report")
     if "raw" not in skip:
         write_raw_zone(items, raw_path, max_reviews, cap, mode)

@@ -44,3 +44,12 @@ def test_indicator_filter_reaches_the_scan(spark, sf0001):
 def test_trend_is_sorted_by_year(spark, sf001):
     years = [r["Year"] for r in ind_jobs.country_trend(spark, sf001).collect()]
     assert years == sorted(years) and years
+
+
+def test_report_without_stored_stages_equals_the_stored_flow(spark, sf001, scratch_dir):
+    items = read_table(spark, sf001, "crawl_items")
+    db = f"e2e_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db}")
+    stored = flow.places_end_to_end(spark, items, scratch_dir, db).collect()
+    lazy = flow.places_end_to_end(spark, items, None, None).collect()
+    assert sorted(stored, key=str) == sorted(lazy, key=str)
