@@ -176,14 +176,22 @@ INTEGRATED_COLUMNS = [
 
 
 def integrate(hdi_text: DataFrame, obs: DataFrame, start: int | None = None,
-              end: int | None = None) -> DataFrame:
+              end: int | None = None, missing: str = "drop") -> DataFrame:
     """Index rows joined to the FDI and GDP pivot, with ratio and level.
 
-    Rows lacking HDI_Value or FDI_Net_Inflows are dropped before the join, and
-    the optional year range is applied to both sides so the filter reaches
-    both scans.
+    With ``missing="drop"`` rows lacking HDI_Value are dropped; with
+    ``missing="impute"`` the index measures are first filled with each
+    country's mean (``impute_missing``) and only rows still lacking HDI_Value
+    are dropped.  Rows lacking FDI_Net_Inflows are always dropped before the
+    join, and the optional year range is applied to both sides so the filter
+    reaches both scans.
     """
-    hdi = drop_missing(normalize_hdi(hdi_text), ["HDI_Value"])
+    if missing not in ("drop", "impute"):
+        raise ValueError(f"missing must be 'drop' or 'impute', not {missing!r}")
+    hdi = normalize_hdi(hdi_text)
+    if missing == "impute":
+        hdi = impute_missing(hdi)
+    hdi = drop_missing(hdi, ["HDI_Value"])
     pivot = drop_missing(normalized_indicator_pivot(obs), ["FDI_Net_Inflows"])
     if start is not None or end is not None:
         hdi = filter_year_range(hdi, start, end)

@@ -91,3 +91,12 @@ def test_impute_with_a_constant(spark):
     hdi = spark.createDataFrame([("VNM", "Viet Nam", "2000", "..", "70", "8")], HDI_DDL)
     row = ind.impute_missing(ind.normalize_hdi(hdi), method="constant", value=0.5).first()
     assert row["HDI_Value"] == 0.5 and row["Life_Expectancy"] == 70.0
+
+
+def test_integrate_can_impute_before_the_join(spark):
+    obs = _obs(spark, [(FDI, "VN", "VNM", "2000", 5.0), (FDI, "VN", "VNM", "2001", 6.0)])
+    hdi = spark.createDataFrame([("VNM", "Viet Nam", "2000", "..", "1", "1"),
+                                 ("VNM", "Viet Nam", "2001", "0.5", "1", "1")], HDI_DDL)
+    assert ind.integrate(hdi, obs).count() == 1
+    filled = {r["Year"]: r["HDI_Value"] for r in ind.integrate(hdi, obs, missing="impute").collect()}
+    assert filled == {2000: 0.5, 2001: 0.5}
