@@ -95,3 +95,14 @@ def test_captured_replay_failures(spark):
         replay_pages(clash).collect()
     empty_first = spark.createDataFrame([("A", 1, _page({"pages": 5}, []))], ddl)
     assert replay_pages(empty_first, need_records_first=True).count() == 1
+
+
+def test_page_count_written_as_text(spark, scratch_dir):
+    from lodestar.sources.captured import replay_pages
+    from lodestar.sources.paged_api import meta_pages
+    # Made-up captures whose meta gives the page count as a string.
+    first = '[{"page": 1, "pages": "2"}, [{"v": 1}]]'
+    rows = [("A", 1, first), ("A", 2, '[{"page": 2, "pages": "2"}, [{"v": 2}]]')]
+    df = spark.createDataFrame(rows, "indicator_code string, page int, body string")
+    assert sorted(r["page"] for r in replay_pages(df).collect()) == [1, 2]
+    assert meta_pages(first) == 2
