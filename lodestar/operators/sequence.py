@@ -15,6 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _range_partitioned(df: DataFrame, n: int, sort: list[Column]) -> DataFrame:
+    """Rows range-partitioned on ``sort``, tagged with their partition number.
+
+    Both branches that read the result must see the same partitioning.  Spark
+    gives them one shared exchange when exchange reuse is on (the default);
+    otherwise the rows are checkpointed once, because range bounds come from
+    a sample that a second exchange could draw differently.
+    """
+    ranged = df.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id())
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        from lodestar import storage
+        storage.shared_dir(df.sparkSession)
+        ranged = ranged.checkpoint(eager=True)
+    return ranged
+
+
 def previous_in_key(df: DataFrame, key: str, order: list[Column], order_names: list[str],
                     values: list[str], partitions: int | None = None,
                     prefix: str = "previous_") -> DataFrame:
@@ -25,7 +41,7 @@ def previous_in_key(df: DataFrame, key: str, order: list[Column], order_names: l
     first row of each key gets NULLs.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(key).asc(), *order).withColumn("_pid", F.spark_partition_id())
+    ranged = _range_partitioned(df, n, [F.col(key).asc(), *order])
     w = Window.partitionBy("_pid", key).orderBy(*order)
     local = ranged.select(
         "*", F.row_number().over(w).alias("_rn"),
@@ -54,8 +70,7 @@ def ranks_in_key(df: DataFrame, key: str, order: list[Column], weight: str,
     taken from a table with at most one row per partition and key.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(key).asc_nulls_first(), *order).withColumn(
-        "_pid", F.spark_partition_id())
+    ranged = _range_partitioned(df, n, [F.col(key).asc_nulls_first(), *order])
     w = Window.partitionBy("_pid", key).orderBy(*order)
     upto = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select("*", F.row_number().over(w).alias("_local_dense"),

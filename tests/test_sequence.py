@@ -39,3 +39,16 @@ def test_ranks_of_a_hot_category_spanning_partitions(spark):
         got = rank_places(df, method=method, partitions=12).select("place_id", "rating_rank").collect()
         want = rank_places_window(df, method=method).select("place_id", "rating_rank").collect()
         assert sorted(got) == sorted(want)
+
+
+def test_without_exchange_reuse(spark):
+    rng = random.Random(4)
+    rows = [("hot", i, rng.random()) for i in range(2000)] + [("a", i, float(i)) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, t int, v double")
+    order = [F.col("t").asc(), F.col("v").asc_nulls_first()]
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = previous_in_key(df, "k", order, ["t", "v"], ["v"], partitions=8).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert sorted(got, key=str) == sorted(_expected(df).collect(), key=str)
