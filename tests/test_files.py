@@ -90,6 +90,7 @@ def test_json_array_reader(spark, scratch_dir):
     rows = {r["place_id"]: r for r in scan_json_array(spark, good).collect()}
     assert rows["a"]["geometry"]["lat"] is None and rows["b"]["name"] == "Café"
     assert rows["a"]["reviews"] is None
+    # Made-up broken files: a truncated array and an object at the top level.
     truncated = os.path.join(scratch_dir, "bad.json")
     with open(truncated, "w") as fh:
         fh.write('[{"place_id": "a"}, {"place_id": ')

@@ -52,6 +52,7 @@ def test_missing_later_page_fails(spark, scratch_dir):
 
 
 def test_bad_first_page_gives_no_rows_and_bad_later_page_fails(spark, scratch_dir):
+    # Made-up responses: an error object as page 1, and a truncated later page.
     _write_pages(scratch_dir, "E", {1: json.dumps([{"message": [{"value": "Invalid"}]}])})
     _write_pages(scratch_dir, "M", {1: _page({"pages": 2}, [{"v": 1}]), 2: '[{"pages": 2}, [{"v": '})
     landed, _ = land_indicator(_read(spark, scratch_dir, "E"))
