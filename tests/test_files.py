@@ -123,3 +123,18 @@ def test_json_array_discovers_keys_for_cleaning(spark, scratch_dir):
         fh.write('[{"title": "Shop", "totalScore": 4.5, "street": "1 Road"}]')
     with pytest.raises(ValueError, match="rating, user_ratings_total, geometry"):
         clean_places(scan_json_array(spark, flat, fields=None))
+
+
+def test_item_timestamps_with_any_fraction_and_offset(spark, scratch_dir):
+    from datetime import datetime
+    from lodestar.sources.files import scan_crawler_items
+    path = os.path.join(scratch_dir, "items.jsonl")
+    with open(path, "w") as fh:
+        fh.write("\n".join([
+            '{"placeId": "a", "scrapedAt": "2024-03-05T12:34:56.000Z"}',
+            '{"placeId": "b", "scrapedAt": "2024-03-05T12:34:56Z"}',
+            '{"placeId": "c", "scrapedAt": "2024-03-05T12:34:56.123456+07:00"}',
+            '{"placeId": "d", "scrapedAt": "2024-03-05T12:34:56.5Z"}']))
+    got = {r["placeId"]: r["scrapedAt"] for r in scan_crawler_items(spark, path).collect()}
+    assert got == {"a": datetime(2024, 3, 5, 12, 34, 56), "b": datetime(2024, 3, 5, 12, 34, 56),
+                   "c": datetime(2024, 3, 5, 5, 34, 56, 123456), "d": datetime(2024, 3, 5, 12, 34, 56, 500000)}
