@@ -131,7 +131,15 @@ def full_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def adaptive_prefixes(sets: DataFrame) -> DataFrame:
-    """Rare-first prefixes of a length each set chooses: ``id``, ``n``, ``shingle`` and required ``matches``."""
+    """Rare-first prefixes of a length each set chooses: ``id``, ``n``, ``shingle`` and required ``matches``.
+
+    ``at`` is the shingle's place among those of the set that other sets hold too,
+    and ``after`` is how many of these follow it.
+
+    The larger set of a pair has at least ``PERCENT`` of its shingles in common with
+    the other, the smaller one more.  ``short`` marks the shingles that are enough
+    for a set as the smaller of two.
+    """
     postings = sets.select("id", "n", F.explode("shingles").alias("shingle"))
     shared = postings.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).filter("holders > 1")
     lists = shared.groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
@@ -146,7 +154,12 @@ def adaptive_prefixes(sets: DataFrame) -> DataFrame:
     most = F.least(F.lit(MAX_MATCHES), F.size("shared") - F.col("spare"))
     options = F.filter(F.array(*map(F.lit, (1, 2, 4, 8, MAX_MATCHES))), lambda m: m <= F.greatest(most, F.lit(1)))
     chosen = able.withColumn("matches", F.array_min(F.transform(options, cost))["matches"])
-    return chosen.select("id", "n", "matches", F.explode(F.slice("shared", 1, F.col("spare") + F.col("matches"))["shingle"]).alias("shingle"))
+    as_smaller = F.size("shared") - F.ceil(F.lit(2 * PERCENT) * F.col("n") / (100 + PERCENT)) + F.col("matches")
+    prefix = F.slice("shared", 1, F.col("spare") + F.col("matches"))["shingle"]
+    listed = chosen.select("id", "n", "matches", as_smaller.alias("as_smaller"), F.size("shared").alias("held"),
+                           F.posexplode(prefix).alias("at", "shingle"))
+    return listed.select("id", "n", "matches", "shingle", "at", (F.col("held") - F.col("at") - 1).alias("after"),
+                         (F.col("at") < F.col("as_smaller")).alias("short"))
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -194,20 +207,24 @@ def apart_pairs(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs in different groups that share enough prefix shingles.
 
     In each shingle's list the largest group is set against the others; members of
-    that group are never paired with each other.
+    that group are never paired with each other.  The smaller set of a pair must
+    hold the shingle in its short prefix.
     """
     placed = stored(prefixes.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "link-prefixes")
     sizes = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = sizes.groupBy("shingle").agg(F.max(F.struct("size", "component"))["component"].alias("largest"),
                                            F.count(F.lit(1)).alias("groups")).filter("groups > 1").drop("groups")
-    open_lists = placed.join(largest, "shingle")
-    one = open_lists.filter("component != largest").select(
-        "shingle", F.col("id").alias("x"), F.col("n").alias("xn"), F.col("matches").alias("xm"), F.col("component").alias("xc"))
-    pair = one.join(open_lists, "shingle").filter(
-        (F.col("component") != F.col("xc")) & ((F.col("component") == F.col("largest")) | (F.col("id") < F.col("x")))
-        & _similar_size(F.col("n"), F.col("xn")))
-    counted = pair.groupBy(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b")).agg(
-        F.count(F.lit(1)).alias("common"), F.min(F.least("matches", "xm")).alias("matches"))
+    lists = placed.join(largest, "shingle").withColumn("outside", F.col("component") != F.col("largest"))
+    smaller = lists.filter("short").select("shingle", "outside", *[F.col(c).alias(f"small_{c}") for c in ("id", "n", "matches", "component", "at", "after")])
+    # What stands before and after a common shingle bounds what the two sets can share.
+    reach = F.least("at", "small_at") + 1 + F.least("after", "small_after")
+    fits = ((F.struct("small_n", "small_id") < F.struct("n", "id")) & _similar_size(F.col("n"), F.col("small_n"))
+            & (F.col("component") != F.col("small_component"))
+            & ((100 + PERCENT) * reach >= PERCENT * (F.col("n") + F.col("small_n"))))
+    pair = smaller.filter("outside").drop("outside").join(lists, "shingle").filter(fits).drop("outside").unionByName(
+        smaller.filter("not outside").drop("outside").join(lists.filter("outside"), "shingle").filter(fits).drop("outside"))
+    counted = pair.groupBy(F.col("id").alias("a"), F.col("small_id").alias("b")).agg(
+        F.count(F.lit(1)).alias("common"), F.min(F.least("matches", "small_matches")).alias("matches"))
     return counted.filter("common >= matches").select("a", "b")
 
 
