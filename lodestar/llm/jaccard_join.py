@@ -15,8 +15,8 @@ out pairs that agree by a passage only.
 3. For the rest, the frequency of each shingle is known, and rare ones come
    first.  Each class picks its own ``m`` by the estimated cost of its candidates.
    A pair is compared only if it shares the smaller ``m`` of the two.
-4. Each class is first compared with the one class that heads most of its
-   shingles' lists.  In a large group of near copies this joins nearly all.  Then
+4. Each class is first compared with the most typical class among those that
+   share its shingles.  In a large group of near copies this joins nearly all.  Then
    only pairs that are still apart are compared, so a group costs about its size
    and not its square.
 
@@ -145,20 +145,22 @@ def adaptive_prefixes(sets: DataFrame) -> DataFrame:
     lists = shared.groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
     # Shingles that no other set holds come first of all, so they only use up prefix length.
     spare = F.size("shared") - F.ceil(F.lit(PERCENT) * F.col("n") / 100).cast("int")
-    able = lists.withColumn("spare", spare).filter("spare >= 0")
+    spare_short = F.size("shared") - F.ceil(F.lit(2 * PERCENT) * F.col("n") / (100 + PERCENT)).cast("int")
+    able = lists.withColumn("spare", spare).withColumn("spare_short", spare_short).filter("spare >= 0")
 
     def cost(matches: Column) -> Column:
-        read = F.aggregate(F.slice("shared", 1, F.col("spare") + matches), F.lit(0.0), lambda a, x: a + x["holders"])
+        short = F.slice("shared", 1, F.greatest(F.lit(0), F.col("spare_short") + matches))
+        read = F.aggregate(short, F.lit(0.0), lambda a, x: a + x["holders"])
         return F.struct((read + COMPARE_COST * read / matches).alias("cost"), matches.alias("matches"))
 
     most = F.least(F.lit(MAX_MATCHES), F.size("shared") - F.col("spare"))
     options = F.filter(F.array(*map(F.lit, (1, 2, 4, 8, MAX_MATCHES))), lambda m: m <= F.greatest(most, F.lit(1)))
     chosen = able.withColumn("matches", F.array_min(F.transform(options, cost))["matches"])
-    as_smaller = F.size("shared") - F.ceil(F.lit(2 * PERCENT) * F.col("n") / (100 + PERCENT)) + F.col("matches")
+    as_smaller = F.col("spare_short") + F.col("matches")
     prefix = F.slice("shared", 1, F.col("spare") + F.col("matches"))["shingle"]
     listed = chosen.select("id", "n", "matches", as_smaller.alias("as_smaller"), F.size("shared").alias("held"),
                            F.posexplode(prefix).alias("at", "shingle"))
-    return listed.select("id", "n", "matches", "shingle", "at", (F.col("held") - F.col("at") - 1).alias("after"),
+    return listed.select("id", "n", "matches", "shingle", (F.col("n") - F.col("held")).alias("own"), "at", (F.col("held") - F.col("at") - 1).alias("after"),
                          (F.col("at") < F.col("as_smaller")).alias("short"))
 
 
@@ -196,9 +198,13 @@ def _similar_size(a: Column, b: Column) -> Column:
 
 
 def head_pairs(prefixes: DataFrame) -> DataFrame:
-    """Each set with the one that comes first in most of its shingles' lists."""
-    heads = prefixes.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("head"))
-    votes = prefixes.join(heads, "shingle").filter((F.col("id") > F.col("head.id")) & _similar_size(F.col("n"), F.col("head.n")))
+    """Each set with the one that heads most of its shingles' lists.
+
+    The set with the fewest shingles of its own comes first: in a group of near
+    copies that is the text the others were made from, or close to it.
+    """
+    heads = prefixes.groupBy("shingle").agg(F.min(F.struct("own", "id", "n")).alias("head"))
+    votes = prefixes.join(heads, "shingle").filter((F.col("id") != F.col("head.id")) & _similar_size(F.col("n"), F.col("head.n")))
     counted = votes.groupBy("id", F.col("head.id").alias("head")).agg(F.count(F.lit(1)).alias("votes"))
     return counted.groupBy(F.col("id").alias("a")).agg(F.max_by("head", "votes").alias("b"))
 
