@@ -18,8 +18,7 @@ from lodestar.jobs.places import (
     TYPES_TEXT_SQL_EXPR,
     newest_reviews_sql_expr,
 )
-from lodestar.plans.merge import PlaceStore, buckets_for
-from lodestar.sources.tables import read_table
+from lodestar.plans.merge import PlaceStore
 from lodestar.streaming import crawl, indicators, rankings
 from lodestar.streaming.sources import stream_table
 
@@ -38,8 +37,7 @@ def stream_latest_places(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of every place, upserted from the crawl stream."""
     run = storage.new_run_dir(spark, "stream_latest_places")
     database = storage.run_database(spark, "stream_latest_places")
-    source = read_table(spark, folder, "crawl_items")
-    store = PlaceStore(f"{database}.latest_places", crawl.LATEST_COLUMNS, buckets=buckets_for(source))
+    store = PlaceStore(f"{database}.latest_places", crawl.LATEST_COLUMNS)
     items = stream_table(spark, folder, "crawl_items", FILES_PER_BATCH)
     crawl.start_latest_places(items, store, f"{run}/checkpoint").awaitTermination()
     return store.read(spark)
@@ -67,8 +65,7 @@ def stream_place_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """Category ranks of every place's latest version, kept current from the crawl stream."""
     run = storage.new_run_dir(spark, "stream_place_rankings")
     database = storage.run_database(spark, "stream_place_rankings")
-    source = read_table(spark, folder, "crawl_items")
-    store = PlaceStore(f"{database}.latest_places", rankings.RANKING_STORE_COLUMNS, buckets=buckets_for(source))
+    store = PlaceStore(f"{database}.latest_places", rankings.RANKING_STORE_COLUMNS)
     table = rankings.RankingTable(store, f"{database}.place_rankings")
     items = stream_table(spark, folder, "crawl_items", FILES_PER_BATCH)
     rankings.start_place_rankings(items, table, f"{run}/checkpoint").awaitTermination()

@@ -1,92 +1,51 @@
 """Upsert crawl runs into a place store holding each place's latest version.
 
-The store is a Parquet catalog table partitioned into hash buckets of the
-key.  An upsert reduces the incoming rows to their latest version per place,
-reads only the buckets those places fall in (the semi-join on the partition
-column prunes the rest), merges, checkpoints the merged rows into the shared
-checkpoint folder so the write never reads the files it replaces, and
-overwrites just those buckets.  Rows are rebalanced by bucket before each
-write, so a bucket is written by few tasks (split further by adaptive
-execution when large) instead of one file per task per bucket.  The merge keeps the greatest
-(scrapedAt, runId, ...) per place, so batches may come in any order, late rows
-never replace newer versions, and a replayed batch changes nothing.
+An upsert reduces the incoming rows to their latest version per place, reads
+only the buckets those places fall in, and replaces just these.  The merge keeps
+the greatest (scrapedAt, runId, ...) per place, so batches may come in any order,
+late rows never replace newer versions, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lodestar import storage
-from lodestar.settings import estimated_bytes
 from lodestar.operators.merge import latest_versions
+from lodestar.sinks.buckets import BucketTable, buckets_of
 
 PLACE_STORE_COLUMNS = ["placeId", "title", "totalScore", "reviewsCount", "address",
                        "categories", "searchString", "runId", "scrapedAt"]
 
-
-# Bytes of input per bucket when the bucket count is chosen from a size estimate.
-TARGET_BUCKET_BYTES = 256 * 1024 * 1024
-MAX_BUCKETS = 4096
+# Choose more for a store of many terabytes: a bucket is rewritten as a whole.
 DEFAULT_BUCKETS = 64
-BUCKETS_PROPERTY = "lodestar.buckets"
-
-
-def buckets_for(df: DataFrame) -> int:
-    """A bucket count giving about TARGET_BUCKET_BYTES of ``df`` per bucket."""
-    size = estimated_bytes(df)
-    if size is None:
-        return DEFAULT_BUCKETS
-    return int(min(MAX_BUCKETS, max(1, -(-size // TARGET_BUCKET_BYTES))))
 
 
 class PlaceStore:
     """A catalog table of latest versions keyed by ``key``, split into hash buckets.
 
-    The bucket count is fixed when the table is created -- ``buckets``, or one
-    bucket per TARGET_BUCKET_BYTES of the first batch -- and kept as a table
-    property, so every later upsert hashes places into the same buckets.
+    ``buckets`` counts when the table is made; later upserts use the stored number.
     """
 
     def __init__(self, table: str, columns: list[str] = PLACE_STORE_COLUMNS, key: str = "placeId",
-                 buckets: int | None = None):
-        self.table, self.columns, self.key, self.buckets = table, list(columns), key, buckets
-
-    def _with_bucket(self, df: DataFrame, buckets: int) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(buckets)).cast("int")
-        return df.select(*self.columns, bucket.alias("bucket"))
-
-    def _stored_buckets(self, spark: SparkSession) -> int:
-        props = spark.sql(f"SHOW TBLPROPERTIES {self.table}").collect()
-        for row in props:
-            if row[0] == BUCKETS_PROPERTY:
-                return int(row[1])
-        raise ValueError(f"{self.table} has no {BUCKETS_PROPERTY} property")
+                 buckets: int = DEFAULT_BUCKETS):
+        self.columns, self.key = list(columns), key
+        self.table = BucketTable(table, columns, key, buckets)
 
     def upsert(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
-        storage.shared_dir(spark)
         latest = latest_versions(batch.select(*self.columns), self.columns, self.key)
-        if not spark.catalog.tableExists(self.table):
-            buckets = self.buckets or buckets_for(batch)
-            (self._with_bucket(latest, buckets).hint("rebalance", "bucket").write.format("parquet")
-             .partitionBy("bucket").saveAsTable(self.table))
-            spark.sql(f"ALTER TABLE {self.table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
-            return
-        incoming = self._with_bucket(latest, self._stored_buckets(spark))
-        touched = incoming.select("bucket").distinct()
-        current = spark.table(self.table).join(touched, on="bucket", how="left_semi")
-        rows = current.select(*self.columns, "bucket").unionByName(incoming)
-        merged = latest_versions(rows, [*self.columns, "bucket"], self.key).checkpoint(eager=True)
-        (merged.select(*self.columns, "bucket").hint("rebalance", "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").insertInto(self.table, overwrite=True))
+        touched = buckets_of(self.table.with_bucket(batch.select(*self.columns)))
+        if self.table.exists(spark):
+            rows = self.table.read(spark, touched).unionByName(latest)
+            latest = latest_versions(rows, self.columns, self.key)
+        self.table.replace(latest, touched)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.table(self.table).select(*self.columns)
+        return self.table.read(spark)
 
 
 def upsert_place_store(spark: SparkSession, batch: DataFrame, table: str,
                        columns: list[str] = PLACE_STORE_COLUMNS, key: str = "placeId",
-                       buckets: int | None = None) -> None:
+                       buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge ``batch`` into catalog table ``table`` keyed by ``key``."""
     PlaceStore(table, columns, key, buckets).upsert(batch)

@@ -92,23 +92,17 @@ def run_counts(items: DataFrame, run: str = "runId") -> DataFrame:
 
 
 class RunCountTable:
-    """A catalog table of per-run counts; updated runs replace their rows.
+    """A catalog table of per-run counts, one row per run.
 
-    The table holds one row per run, so it stays small; an update keeps the
-    other runs' rows, adds the updated ones, checkpoints the result to cut the
-    dependency on the table's files and replaces the table.
+    Every update brings the counts of all runs, so a stop while the table is being
+    replaced is mended by the next update.
     """
 
-    def __init__(self, table: str, key: str = "runId"):
-        self.table, self.key = table, key
+    def __init__(self, table: str):
+        self.table = table
 
-    def upsert(self, updated: DataFrame) -> None:
-        spark = updated.sparkSession
-        rows = updated.select(*RUN_COUNT_COLUMNS)
-        if spark.catalog.tableExists(self.table):
-            kept = spark.table(self.table).join(rows.select(self.key), on=self.key, how="left_anti")
-            rows = kept.select(*RUN_COUNT_COLUMNS).unionByName(rows).checkpoint(eager=True)
-        rows.write.mode("overwrite").format("parquet").saveAsTable(self.table)
+    def replace(self, counts: DataFrame) -> None:
+        counts.select(*RUN_COUNT_COLUMNS).write.mode("overwrite").format("parquet").saveAsTable(self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.table).select(*RUN_COUNT_COLUMNS)
@@ -119,8 +113,8 @@ def start_run_quality(items: DataFrame, table: RunCountTable, checkpoint: str,
     """Keep ``table`` holding each run's running counts as the stream advances."""
     from lodestar import storage
     storage.shared_dir(items.sparkSession)
-    writer = (run_counts(items).writeStream.outputMode("update")
-              .foreachBatch(lambda df, _epoch: table.upsert(df))
+    writer = (run_counts(items).writeStream.outputMode("complete")
+              .foreachBatch(lambda df, _epoch: table.replace(df))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -2,10 +2,9 @@
 
 Each micro-batch upserts the place store, then re-ranks only the categories
 the batch touched: the new categories of the places it changed and the
-categories those places left.  The ranking table is split into hash buckets
-of the category, and only the buckets holding touched categories are
-rewritten (dynamic partition overwrite, after a checkpoint so the write never
-reads the files it replaces).  Ranks are recomputed with the skew-safe
+categories those places left, which may now be empty.  The ranking table is
+split into hash buckets of the category, and only the buckets of these
+categories are read and replaced.  Ranks are recomputed with the skew-safe
 ``rank_places``, so a hot category costs an aggregation of its rows, not a
 sort of them in one task.  Replaying a batch gives the same tables.
 """
@@ -20,7 +19,8 @@ from lodestar import storage
 from lodestar.functions.lists import python_list_literal, strip_list_text
 from lodestar.functions.values import nan_to_null
 from lodestar.operators.ranking import rank_places
-from lodestar.plans.merge import PlaceStore
+from lodestar.plans.merge import DEFAULT_BUCKETS, PlaceStore
+from lodestar.sinks.buckets import BucketTable, buckets_of
 
 RANKING_STORE_COLUMNS = ["placeId", "title", "totalScore", "reviewsCount", "categories", "runId", "scrapedAt"]
 
@@ -40,45 +40,30 @@ def ranking_rows(latest: DataFrame) -> DataFrame:
 class RankingTable:
     """A catalog table of category ranks over the latest version of every place."""
 
-    def __init__(self, store: PlaceStore, table: str, buckets: int = 16):
-        self.store, self.table, self.buckets = store, table, buckets
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col("category")), F.lit(self.buckets)).cast("int").alias("bucket")
+    def __init__(self, store: PlaceStore, table: str, buckets: int = DEFAULT_BUCKETS):
+        self.store = store
+        self.table = BucketTable(table, RANKING_COLUMNS, "category", buckets)
 
     def update(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
-        storage.shared_dir(spark)
-        touched = batch.select("placeId").distinct()
-        exists = spark.catalog.tableExists(self.table)
-        old_categories = (spark.table(self.table).join(touched, "placeId", "left_semi").select("category")
-                          if exists else None)
-        if old_categories is not None:
-            old_categories = old_categories.distinct().checkpoint(eager=True)
+        # Ranks and store are separate tables, so after a stop between their updates the
+        # ranks still show where the batch's places were, and a replay finds them there.
+        moved = batch.select("placeId").distinct()
         self.store.upsert(batch)
-        fresh = ranking_rows(self.store.read(spark).join(touched, "placeId", "left_semi"))
-        if not exists:
-            ranked = rank_places(ranking_rows(self.store.read(spark)))
-            (ranked.select(*RANKING_COLUMNS, self._bucket()).hint("rebalance", "bucket")
-             .write.format("parquet").partitionBy("bucket").saveAsTable(self.table))
-            return
-        categories = old_categories.unionByName(fresh.select("category")).distinct()
-        current = spark.table(self.table)
-        in_touched = current["category"].eqNullSafe(categories["category"])
-        kept = (current.join(categories, in_touched, "left_semi")
-                .join(touched, "placeId", "left_anti")
-                .select("placeId", "title", "rating", "user_ratings_total", "category"))
-        reranked = rank_places(kept.unionByName(fresh)).select(*RANKING_COLUMNS, self._bucket())
-        buckets = reranked.select("bucket").distinct()
-        others = (current.join(buckets, "bucket", "left_semi")
-                  .join(categories, current["category"].eqNullSafe(categories["category"]), "left_anti")
-                  .select(*RANKING_COLUMNS, "bucket"))
-        merged = others.unionByName(reranked).checkpoint(eager=True)
-        (merged.hint("rebalance", "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").insertInto(self.table, overwrite=True))
+        fresh = ranking_rows(self.store.read(spark).join(moved, "placeId", "left_semi"))
+        categories = fresh.select("category")
+        if self.table.exists(spark):
+            left = self.table.read(spark).join(moved, "placeId", "left_semi").select("category")
+            categories = categories.unionByName(left)
+        places = categories.select(*[F.lit(None).alias(c) for c in RANKING_COLUMNS if c != "category"], "category")
+        touched = buckets_of(self.table.with_bucket(places))
+        if self.table.exists(spark):
+            kept = self.table.read(spark, touched).join(moved, "placeId", "left_anti").drop("rating_rank")
+            fresh = kept.unionByName(fresh)
+        self.table.replace(rank_places(fresh), touched)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.table(self.table).select(*RANKING_COLUMNS)
+        return self.table.read(spark)
 
 
 def start_place_rankings(items: DataFrame, rankings: RankingTable, checkpoint: str,

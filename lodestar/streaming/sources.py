@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Ask the file system that holds ``path``, which may be a remote one."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(place).isDirectory()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet files of table ``name`` in ``folder`` as a stream.
 
@@ -14,9 +20,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger:
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    import os
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isdir(local):
+    if _is_folder(spark, path):
         reader = spark.readStream.schema(schema)
         source = path
     else:

@@ -91,3 +91,28 @@ def test_place_rankings_follow_the_stream(spark, sf001, scratch_dir):
     q.stop()
     start_place_rankings(stream_table(spark, src, "crawl_items", 1), table, ck).awaitTermination()
     assert_same(table.read(spark), duck(sf001), STREAM_PLACE_RANKINGS_SQL)
+
+
+def test_a_place_leaves_the_category_it_was_alone_in(spark, scratch_dir):
+    from lodestar.streaming.rankings import RANKING_STORE_COLUMNS, RankingTable
+    db = "m_" + os.path.basename(scratch_dir).replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    table = RankingTable(PlaceStore(f"{db}.latest", RANKING_STORE_COLUMNS, buckets=4), f"{db}.ranks", buckets=8)
+    schema = ("placeId string, title string, totalScore double, reviewsCount long, categories array<string>,"
+              " runId string, scrapedAt timestamp_ntz")
+    rows = lambda *found: spark.createDataFrame([(p, p, 4.0, 1, [c], r, None) for p, c, r in found], schema).withColumn(
+        "scrapedAt", F.to_timestamp(F.concat(F.lit("2024-01-0"), "runId")))
+    table.update(rows(("a", "Zoo", "1"), ("b", "Cafe", "1"), ("c", "Bar", "1")))
+    table.update(rows(("a", "Cafe", "2")))
+    got = {(r["placeId"], r["category"]) for r in table.read(spark).collect()}
+    assert len(got) == 3 and len({c for _, c in got}) == 2
+
+
+def test_stream_reads_a_folder_that_python_cannot_see(spark, sf0001, scratch_dir, monkeypatch):
+    items = read_table(spark, sf0001, "crawl_items")
+    src = _split(spark, items, os.path.join(scratch_dir, "src"), 3)
+    monkeypatch.setattr(os.path, "isdir", lambda path: False)
+    monkeypatch.setattr(os.path, "exists", lambda path: False)
+    raw = os.path.join(scratch_dir, "raw")
+    crawl.start_raw_zone(stream_table(spark, src, "crawl_items"), raw, os.path.join(scratch_dir, "ck")).awaitTermination()
+    assert crawl.read_raw_zone(spark, raw).count() == items.count()

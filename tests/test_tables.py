@@ -3,9 +3,10 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from lodestar.plans.merge import PLACE_STORE_COLUMNS, upsert_place_store
+from lodestar.plans.merge import PLACE_STORE_COLUMNS, PlaceStore, upsert_place_store
 from lodestar.sinks.tables import sink_lake, table_ctas, table_replace
 from lodestar.sources.tables import read_table
 
@@ -53,12 +54,49 @@ def test_lake_has_one_folder_per_year(spark, scratch_dir):
 
 
 def test_store_keeps_its_bucket_count(spark, sf0001):
-    from lodestar.plans.merge import PlaceStore, buckets_for
     items = read_table(spark, sf0001, "crawl_items")
-    assert buckets_for(items) == 1
     table = f"{_db(spark)}.store"
     PlaceStore(table, buckets=4).upsert(items.where(F.col("runId") < "m"))
     PlaceStore(table, buckets=16).upsert(items)
-    buckets = {r["bucket"] for r in spark.table(table).select("bucket").distinct().collect()}
-    assert buckets <= {0, 1, 2, 3}
+    assert {r["bucket"] for r in spark.table(table).select("bucket").distinct().collect()} <= {0, 1, 2, 3}
     assert spark.table(table).count() == items.select("placeId").distinct().count()
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_one_place_leaves_all_others(spark, sf0001, mode):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    items = read_table(spark, sf0001, "crawl_items")
+    store = PlaceStore(f"{_db(spark)}.store", buckets=8)
+    store.upsert(items)
+    before = store.read(spark).collect()
+    place = before[0]["placeId"]
+    changed = items.where(F.col("placeId") == place).withColumn("scrapedAt", F.lit("2999-01-01").cast("timestamp"))
+    store.upsert(changed)
+    after = store.read(spark).collect()
+    assert {r["placeId"] for r in after} == {r["placeId"] for r in before}
+    assert [r for r in after if r["placeId"] != place] == [r for r in after if r in before]
+    plan = store.table.read(spark, [3])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "bucket" in plan.split("PartitionFilters: [")[1]
+    spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_stop_before_the_switch_keeps_the_old_rows(spark, sf0001, monkeypatch):
+    items = read_table(spark, sf0001, "crawl_items")
+    store = PlaceStore(f"{_db(spark)}.store", buckets=4)
+    early = items.where(F.col("runId") < "m")
+    store.upsert(early)
+    before = sorted(store.read(spark).collect(), key=str)
+    sql = type(spark).sql
+
+    def stop(self, text, *args, **kwargs):
+        if text.startswith("CREATE OR REPLACE VIEW"):
+            raise RuntimeError("stopped")
+        return sql(self, text, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "sql", stop)
+        with pytest.raises(RuntimeError):
+            store.upsert(items)
+    assert sorted(store.read(spark).collect(), key=str) == before
+    store.upsert(items)
+    assert store.read(spark).count() == items.select("placeId").distinct().count()
