@@ -19,6 +19,7 @@ the end token alone.  An empty table gives an empty plan.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -38,8 +39,8 @@ PRICING_ROUNDS = 100
 LEARNING_RATE = 4.0
 # Pieces of one length are numbered in this many groups, so that a common length spans tasks.
 SALTS = 64
-# Words whose token ids a task keeps.
-CACHED_WORDS = 400_000
+# Words whose token ids a worker keeps.
+CACHED_WORDS = 700_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -57,20 +58,39 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
 
+    def _parts(self, word: str) -> tuple[str, str]:
+        """The word without a first capital and without the stop or comma after it, and these.
+
+        The tokenizer reads lower case and cuts between letters and marks, so the ids are the same.
+        """
+        core = word.rstrip(".,")
+        core = core if core[-1:].isalnum() else word
+        return (core[0].lower() if core[:1].isascii() else core[:1]) + core[1:], word[len(core):]
+
+    def _learn(self, words: set[str]) -> None:
+        parts = {w: self._parts(w) for w in words}
+        new = list({p for pair in parts.values() for p in pair if p not in self.known})
+        for i in range(0, len(new), 20_000):
+            some = new[i:i + 20_000]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = np.array(found.ids, "<u4").tobytes()
+        self.known.update({w: self.known[core] + self.known[tail] for w, (core, tail) in parts.items()})
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
-            new = list({w for words in split for w in words if w})
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn({w for words in split for w in words if w and w not in self.known})
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@functools.cache
+def encoder_of(path: str) -> WordEncoder:
+    """One encoder for each worker process, so that tasks share its known words."""
+    return WordEncoder(path)
+
+
 def _slices(batch: pa.RecordBatch, size: int = 2_000_000) -> Iterator[tuple[list, list]]:
     """Keys and texts of a batch, a few million characters at a time."""
     keys, texts, total = [], [], 0
@@ -92,7 +112,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPAC
     tokenizer file, which every executor must have.  ``with_ids`` adds the ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = encoder_of(tokenizer)
         end = np.array([END_TOKEN], "<u4").tobytes()
         for batch in batches:
             for keys, texts in _slices(batch):
