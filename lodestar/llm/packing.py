@@ -40,7 +40,7 @@ LEARNING_RATE = 4.0
 # Pieces of one length are numbered in this many groups, so that a common length spans tasks.
 SALTS = 64
 # Words whose token ids a worker keeps.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_500_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
