@@ -31,7 +31,7 @@ def page_meta_pages(body: Column) -> Column:
 
 def record_count(body: Column) -> Column:
     """Number of records a page body carries; 0 for any other body."""
-    return F.coalesce(F.size(page_records(body)), F.lit(0)).cast("bigint")
+    return F.coalesce(F.array_size(page_records(body)), F.lit(0)).cast("bigint")
 
 
 def unnest_page_envelope(pages: DataFrame, keep: tuple[str, ...] = ("indicator_code", "page")) -> DataFrame:

@@ -26,3 +26,16 @@ def test_unnest_page_envelope(spark):
     assert "91356429.7488" in rows[0]["record"]
     counts = {r["indicator_code"]: (r["responses"], r["records"]) for r in page_counts(pages).collect()}
     assert counts["ok"] == (1, 2) and counts["truncated"] == (1, 0) and counts["empty_records"] == (1, 0)
+
+
+def test_error_body_counts_no_records_without_ansi_mode(spark):
+    from pyspark.sql import functions as F
+
+    from lodestar.operators.envelope import record_count
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        # Made-up error body.
+        body = spark.createDataFrame([('[{"message": ["bad"]}]',)], "body string")
+        assert body.select(record_count(F.col("body"))).first()[0] == 0
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
