@@ -14,7 +14,7 @@ from lodestar import storage
 from lodestar.functions.values import hdi_level as level_of, safe_ratio
 from lodestar.operators import envelope, indicators as ind, reports
 from lodestar.plans import indicators as flow
-from lodestar.schemas import REGIONAL_PRESET
+from lodestar.schemas import OBSERVATION, REGIONAL_PRESET
 from lodestar.sinks import files as sinks
 from lodestar.sinks.tables import sink_lake as write_lake
 from lodestar.sources.captured import replay_pages
@@ -377,14 +377,58 @@ def scan_paged_api(spark: SparkSession, folder: str, max_concurrency: int = 4) -
                           max_concurrency=max_concurrency)
 
 
-def ingest_indicator(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_indicator(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replay every indicator's captured pages and land their records as JSON Lines."""
     pages = replay_pages(read_table(spark, folder, "indicator_pages"), need_records_first=True)
-    out = storage.new_run_dir(spark, "ingest_indicator") + "/landed"
-    records, _written = flow.land_indicator(pages, out, mode="overwrite")
+    out = output or storage.new_run_dir(spark, "ingest_indicator")
+    records, _written = flow.land_indicator(pages, storage.new_version(out, "landed"))
     return records
 
 
+def indicators_end_to_end(spark: SparkSession, folder: str, output: str | None = None, url: str | None = None,
+                          max_concurrency: int = 4) -> DataFrame:
+    """Fetch the GDP and FDI indicators, land and clean them, and join them to the index download.
+
+    ``url`` is the address of the live API, with ``{indicator}``, ``{page}`` and
+    ``{per_page}`` in it; without one the captured pages are replayed.
+    """
+    wanted = list(ind.PIVOT_MEASURES.values())
+    if url is None:
+        captured = read_table(spark, folder, "indicator_pages").where(F.col("indicator_code").isin(wanted))
+        pages = replay_pages(captured, need_records_first=True)
+    else:
+        pages = read_paged_api(spark, url=url, indicators=",".join(wanted), max_concurrency=max_concurrency,
+                               skip_empty_first="true")
+    out = output or storage.new_run_dir(spark, "indicators_end_to_end")
+    return flow.indicators_end_to_end(spark, pages, read_table(spark, folder, "hdi_file"), out)
+
+
+def indicator_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Country-year values that a fresh download adds, removes or revises against the landed ones."""
+    records = envelope.unnest_page_envelope(read_table(spark, folder, "indicator_pages"))
+    fresh = records.select(F.from_json("record", OBSERVATION).alias("r")).select("r.*")
+    return ind.indicator_revisions(read_table(spark, folder, "indicator_obs"), fresh)
+
+
+INDICATOR_REVISIONS_SQL = f"""
+WITH page_records AS (
+  SELECT unnest(json_extract(body, '$[1][*]')) AS r FROM indicator_pages WHERE {_RECORDS_IN_BODY} > 0),
+fresh AS (
+  SELECT {_code("r->>'countryiso3code'")} AS c, {_year("(r->>'date')")} AS y, r->'indicator'->>'id' AS i,
+         max(TRY_CAST(r->>'value' AS DOUBLE)) AS v FROM page_records GROUP BY ALL),
+landed AS (
+  SELECT {_code('countryiso3code')} AS c, {_year('date')} AS y, indicator.id AS i,
+         max(value) FILTER (WHERE NOT isnan(value)) AS v FROM indicator_obs GROUP BY ALL),
+n AS (SELECT * FROM fresh WHERE c IS NOT NULL AND y IS NOT NULL AND i IS NOT NULL),
+o AS (SELECT * FROM landed WHERE c IS NOT NULL AND y IS NOT NULL AND i IN (SELECT i FROM n))
+SELECT coalesce(o.c, n.c) AS Country_Code, coalesce(o.y, n.y) AS Year, coalesce(o.i, n.i) AS Indicator_Code,
+       o.v AS old_value, n.v AS new_value,
+       CASE WHEN o.v IS NULL THEN 'added' WHEN n.v IS NULL THEN 'removed' ELSE 'revised' END AS change
+FROM o FULL JOIN n ON o.c = n.c AND o.y = n.y AND o.i = n.i
+WHERE o.v IS DISTINCT FROM n.v
+"""
+
+
 def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per country: years with HDI, years with FDI and years in the integrated table."""
     return ind.indicator_coverage(read_table(spark, folder, "hdi_file"), read_table(spark, folder, "indicator_obs"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lodestar import storage
 from lodestar.functions import lists
-from lodestar.operators import cleaning, normalize, quality, ranking
+from lodestar.operators import cleaning, movement, normalize, quality, ranking, reviews
 from lodestar.plans import places as flow
+from lodestar.plans.merge import PLACE_STORE_COLUMNS, MergedTable, upsert_place_store
 from lodestar.schemas import RAW_PLACE
 from lodestar.sinks import files as sinks
 from lodestar.sinks import tables
@@ -157,11 +158,12 @@ TYPES_TEXT_SQL_EXPR = r"""
 TYPES_TO_TEXT_SQL = f"SELECT place_id, {TYPES_TEXT_SQL_EXPR} AS types_text FROM raw_places"
 
 
-def clean_raw_places(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the raw zone into the eight clean-file columns and write the clean CSV."""
+def clean_raw_places(spark: SparkSession, folder: str, output: str | None = None, rating: float | None = None,
+                     reviews: int | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Clean the raw zone into the clean-file columns, eight unless chosen, and write the clean CSV."""
     raw = read_table(spark, folder, "raw_places")
-    out = storage.new_run_dir(spark, "clean_raw_places")
-    clean, _ = flow.clean_stage(raw, f"{out}/clean", mode="overwrite")
+    out = output or storage.new_run_dir(spark, "clean_raw_places")
+    clean, _ = flow.clean_stage(raw, storage.new_version(out, "clean"), rating, reviews, columns)
     return clean
 
 
@@ -227,7 +229,7 @@ SELECT * FROM ({_rank_sql("dense_rank")}) WHERE rating_rank <= 20
 
 def sort_ranked(spark: SparkSession, folder: str) -> DataFrame:
     """The dense-ranked report sorted by category, rank and place id."""
-    return ranking.sort_ranked(dense_rank_by_category(spark, folder))
+    return ranking.sort_ranked(storage.stored(dense_rank_by_category(spark, folder), "sort_ranked"))
 
 
 SORT_RANKED_SQL = DENSE_RANK_BY_CATEGORY_SQL
@@ -387,23 +389,55 @@ def table_ctas(spark: SparkSession, folder: str) -> DataFrame:
 TABLE_CTAS_SQL = DENSE_RANK_BY_CATEGORY_SQL
 
 
-def load_and_rank(spark: SparkSession, folder: str) -> DataFrame:
+def load_and_rank(spark: SparkSession, folder: str, output: str | None = None,
+                  database: str | None = None) -> DataFrame:
     """Clean file -> places table -> place_ranking table -> sorted report CSV."""
-    database = storage.run_database(spark, "load_and_rank")
-    out = storage.new_run_dir(spark, "load_and_rank")
+    out, database = storage.job_targets(spark, "load_and_rank", output, database)
     clean_text = read_table(spark, folder, "clean_places")
-    return flow.load_and_rank(spark, clean_text, database, f"{out}/report", mode="overwrite")
+    return flow.load_and_rank(spark, clean_text, database, storage.new_version(out, "report"))
 
 
 LOAD_AND_RANK_SQL = DENSE_RANK_BY_CATEGORY_SQL
 
 
-def places_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    """Crawl items through raw zone, clean file and tables to the ranked report."""
-    database = storage.run_database(spark, "places_end_to_end")
-    out = storage.new_run_dir(spark, "places_end_to_end")
-    items = read_table(spark, folder, "crawl_items")
-    return flow.places_end_to_end(spark, items, out, database, mode="overwrite")
+def places_end_to_end(spark: SparkSession, folder: str, output: str | None = None, database: str | None = None,
+                      skip: tuple[str, ...] = (), rating: float | None = None, reviews: int | None = None,
+                      columns: list[str] | None = None) -> DataFrame:
+    """Crawl items through raw zone, clean file and tables to the ranked report.
+
+    With the ``output`` and ``database`` of an earlier run, ``skip`` resumes from its stored stages.
+    """
+    out, database = storage.job_targets(spark, "places_end_to_end", output, database)
+    items = None if "raw" in skip else read_table(spark, folder, "crawl_items")
+    return flow.places_end_to_end(spark, items, out, database, skip=skip, rating=rating, reviews=reviews,
+                                  columns=columns)
+
+
+def resume_places_run(spark: SparkSession, folder: str, output: str | None = None, database: str | None = None,
+                      skip: tuple[str, ...] = (), rating: float = 4.0, reviews: int = 20,
+                      columns: tuple[str, ...] = ("place_id", "name", "rating", "user_ratings_total", "address",
+                                                  "types")) -> DataFrame:
+    """Rank places from a saved raw zone, with fill values and clean-file columns of one's own.
+
+    'clean' in ``skip`` also skips the cleaning, resuming from the clean file in ``output``.
+    """
+    out, database = storage.job_targets(spark, "resume_places_run", output, database)
+    if "clean" not in skip:
+        flow.clean_stage(read_table(spark, folder, "raw_places"), storage.new_version(out, "clean"), rating, reviews,
+                         list(columns))
+    return flow.places_end_to_end(spark, None, out, database, skip=("raw", "clean"))
+
+
+RESUME_PLACES_RUN_SQL = f"""
+WITH t AS (
+  SELECT place_id, name, CASE WHEN rating IS NULL OR isnan(rating) THEN 4.0 ELSE rating END AS rating,
+         coalesce(user_ratings_total, 20) AS user_ratings_total,
+         trim(translate({TYPES_TEXT_SQL_EXPR}, '[]"', '')) AS category
+  FROM raw_places)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY category ORDER BY rating DESC, user_ratings_total DESC)
+               AS BIGINT) AS rating_rank
+FROM t
+"""
 
 
 def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,7 +453,8 @@ SINK_CSV_SQL = "SELECT * FROM clean_places"
 def sink_csv_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the gapped text-order report as a CRLF CSV and read it back."""
     out = storage.new_run_dir(spark, "sink_csv_report") + "/report"
-    sinks.sink_csv_report(ranking.sort_ranked(_text_report(spark, folder)), out, mode="overwrite")
+    ranked = storage.stored(_text_report(spark, folder), "sink_csv_report")
+    sinks.sink_csv_report(ranking.sort_ranked(ranked), out)
     back = scan_csv_text(spark, out)
     return back.withColumn("rating_rank", F.col("rating_rank").cast("bigint"))
 
@@ -434,13 +469,14 @@ def sink_raw_json(spark: SparkSession, folder: str) -> DataFrame:
     return scan_jsonl(spark, out, RAW_PLACE)
 
 
-def merge_crawl_runs(spark: SparkSession, folder: str) -> DataFrame:
+def merge_crawl_runs(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Upsert every crawl run into a place store keeping each place's latest version.
 
+    With the ``database`` of an earlier run, the runs are merged into its store.
+
     The runs are merged twice; the second merge leaves the store unchanged.
     """
-    from lodestar.plans.merge import PLACE_STORE_COLUMNS, upsert_place_store
-    database = storage.run_database(spark, "merge_crawl_runs")
+    _, database = storage.job_targets(spark, "merge_crawl_runs", database=database)
     store = f"{database}.place_store"
     items = read_table(spark, folder, "crawl_items")
     upsert_place_store(spark, items, store)
@@ -459,6 +495,48 @@ FROM (SELECT *, row_number() OVER (
 """
 
 
+def rank_movement(spark: SparkSession, folder: str, before: str = "2025-09-01T00:00:00Z") -> DataFrame:
+    """Each place's category rank as of ``before`` beside today's, with the change."""
+    return movement.rank_movement(read_table(spark, folder, "crawl_items"), before)
+
+
+RANK_MOVEMENT_SQL = f"""
+WITH v AS (
+  SELECT placeId, scrapedAt, runId, max(trim(translate({TYPES_TEXT_SQL_EXPR.replace('types', 'categories')}, '[]"', '')))
+           AS category,
+         coalesce(max(totalScore) FILTER (WHERE NOT isnan(totalScore)), 0) AS score,
+         coalesce(max(reviewsCount), 0) AS reviews
+  FROM crawl_items GROUP BY ALL),
+n AS (SELECT *, dense_rank() OVER (PARTITION BY category ORDER BY score DESC, reviews DESC) AS r
+      FROM (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY placeId ORDER BY scrapedAt DESC, runId DESC) = 1)),
+o AS (SELECT *, dense_rank() OVER (PARTITION BY category ORDER BY score DESC, reviews DESC) AS r
+      FROM (SELECT * FROM v WHERE epoch_us(scrapedAt) < epoch_us(TIMESTAMP '2025-09-01')
+            QUALIFY row_number() OVER (PARTITION BY placeId ORDER BY scrapedAt DESC, runId DESC) = 1))
+SELECT n.placeId, o.category AS old_category, o.r AS old_rank, n.category AS new_category, n.r AS new_rank,
+       CASE WHEN o.category IS NOT DISTINCT FROM n.category THEN o.r - n.r END AS rank_change
+FROM n LEFT JOIN o ON n.placeId = o.placeId
+"""
+
+
+def review_history(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Merge the reviews of all crawl runs into a table that holds each review once.
+
+    With the ``database`` of an earlier run, they are merged into its table.
+    """
+    _, database = storage.job_targets(spark, "review_history", database=database)
+    history = MergedTable(f"{database}.reviews", reviews.REVIEW_COLUMNS, reviews.distinct_reviews)
+    history.upsert(reviews.carried_reviews(read_table(spark, folder, "crawl_items")))
+    return history.read(spark)
+
+
+REVIEW_HISTORY_SQL = """
+SELECT placeId, r.name AS author_name, r.stars AS rating, r.text AS text, r.publishedAtDate AS time,
+       min(scrapedAt) AS first_seen, max(scrapedAt) AS last_seen
+FROM (SELECT placeId, scrapedAt, unnest(reviews) AS r FROM crawl_items)
+WHERE r IS NOT NULL GROUP BY ALL
+"""
+
+
 PLACES_END_TO_END_SQL = f"""
 WITH t AS (
   SELECT placeId AS place_id, title AS name,

@@ -108,10 +108,11 @@ def clean_places(raw: DataFrame, rating: float | None = None, reviews: int | Non
     return select_existing(df, columns)
 
 
-def typed_clean_places(text: DataFrame) -> DataFrame:
+def typed_clean_places(text: DataFrame, empty_is_null: bool = True) -> DataFrame:
     """Type a clean place file read as text.
 
-    An empty text is NULL in every column; rating, latitude and longitude are
+    An empty text is NULL in every column, or in the numeric ones only when
+    ``empty_is_null`` is off; rating, latitude and longitude are
     decimals and user_ratings_total a whole number ('120.0' is 120).  Other
     text, such as 'NA' or outer spaces, is kept.
     """
@@ -125,7 +126,7 @@ def typed_clean_places(text: DataFrame) -> DataFrame:
         elif c == "user_ratings_total":
             out.append(whole_number(blank(c)).alias(c))
         else:
-            out.append(blank(c).alias(c))
+            out.append((blank(c) if empty_is_null else F.col(c)).alias(c))
     return text.select(*out)
 
 

@@ -5,7 +5,8 @@ Spark's VARIANT type, which keeps every number exactly as written (a decimal
 stays a decimal), so a record re-serialised with ``to_json`` has the same
 content as its source; only key order and spacing may change.  Parsing uses
 the ``try_`` forms, so a truncated or non-array body yields NULL instead of
-failing the job.
+failing the job.  Spark also gives NULL for a value too large for it to hold; a
+body so long that this may be the cause fails the job instead of losing records.
 """
 
 from __future__ import annotations
@@ -14,9 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Bytes from which a body may be too large for a VARIANT value.
+LARGE_BODY_BYTES = 16 * 1024 * 1024
+
+
 def parsed_body(body: Column) -> Column:
-    """The body as VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as VARIANT; NULL when it is not valid JSON.
+
+    Fails for an unreadable body of ``LARGE_BODY_BYTES`` or more; the error shows its
+    beginning, which holds the page number.
+    """
+    parsed = F.try_parse_json(body)
+    message = F.concat(F.lit("page body is malformed or too large to parse: "), F.left(body, F.lit(200)))
+    lost = parsed.isNull() & (F.octet_length(body) >= LARGE_BODY_BYTES)
+    return F.when(lost, F.raise_error(message).cast("variant")).otherwise(parsed)
 
 
 def page_records(body: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.keys import country_code, year_from_text
-from lodestar.functions.values import decimal_or_null, hdi_level, safe_ratio
+from lodestar.functions.values import decimal_or_null, hdi_level, nan_to_null, safe_ratio
 from lodestar.schemas import FDI_NET_INFLOWS, GDP_PER_CAPITA, HDI_MEASURES
 
 FLAT_COLUMNS = ["Country_Code", "Country_ISO2", "Country_Name", "Year", "Indicator_Code", "value"]
@@ -226,3 +226,28 @@ def indicator_coverage(hdi_text: DataFrame, obs: DataFrame) -> DataFrame:
         F.coalesce("integrated_years", F.lit(0)).cast("bigint").alias("integrated_years"),
         "first_year", "last_year",
     )
+
+
+OBSERVATION_KEY = ["Country_Code", "Year", "Indicator_Code"]
+
+
+def _largest_values(obs: DataFrame, name: str) -> DataFrame:
+    """The largest value of every country, year and indicator that an observation names."""
+    keyed = obs.select(country_code(F.col("countryiso3code")).alias("Country_Code"),
+                       year_from_text(F.col("date")).alias("Year"),
+                       F.col("indicator.id").alias("Indicator_Code"), nan_to_null(F.col("value")).alias("value"))
+    return keyed.dropna(subset=OBSERVATION_KEY).groupBy(*OBSERVATION_KEY).agg(F.max("value").alias(name))
+
+
+def indicator_revisions(landed: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Values that differ between landed and freshly downloaded observations.
+
+    ``change`` is 'added', 'removed' or 'revised'.  Indicators of which the download
+    holds nothing are not compared, since it did not ask for them.
+    """
+    old, new = _largest_values(landed, "old_value"), _largest_values(fresh, "new_value")
+    old = old.join(new.select("Indicator_Code").distinct(), "Indicator_Code", "left_semi")
+    change = (F.when(F.col("old_value").isNull(), "added").when(F.col("new_value").isNull(), "removed")
+              .otherwise("revised"))
+    return (old.join(new, OBSERVATION_KEY, "full").where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .select(*OBSERVATION_KEY, "old_value", "new_value", change.alias("change")))

@@ -14,21 +14,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar import storage
+
 
 def _range_partitioned(df: DataFrame, n: int, sort: list[Column]) -> DataFrame:
     """Rows range-partitioned on ``sort``, tagged with their partition number.
 
-    Both branches that read the result must see the same partitioning.  Spark
-    gives them one shared exchange when exchange reuse is on (the default);
-    otherwise the rows are checkpointed once, because range bounds come from
-    a sample that a second exchange could draw differently.
+    Both branches that read the result must see the same partitioning, and range
+    bounds come from a sample that a second exchange could draw differently, so
+    the rows are stored once.
     """
     ranged = df.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id())
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        from lodestar import storage
-        storage.shared_dir(df.sparkSession)
-        ranged = ranged.checkpoint(eager=True)
-    return ranged
+    return storage.stored(ranged, "ranges")
 
 
 def previous_in_key(df: DataFrame, key: str, order: list[Column], order_names: list[str],

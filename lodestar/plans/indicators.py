@@ -11,47 +11,49 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar import storage
 from lodestar.operators.envelope import page_records, unnest_page_envelope
 from lodestar.operators.indicators import (
+    INTEGRATED_COLUMNS,
     filter_countries,
     filter_year_range,
     flatten_observations,
     integrate,
 )
+from lodestar.schemas import OBSERVATION
 from lodestar.sinks.files import sink_csv, sink_jsonl_text
 from lodestar.sinks.tables import sink_lake
+from lodestar.sources.files import scan_jsonl
 
 log = logging.getLogger(__name__)
 
 
 def checked_pages(pages: DataFrame) -> DataFrame:
-    """Pages of indicators whose first page carries records; a bad later page fails.
+    """Pages as they are, failing the job at a later page that is no ``[meta, records]`` array.
 
-    ``pages`` holds (indicator_code, page, body) for pages 1..count of each
-    indicator, as the paged source returns them.  An indicator whose page 1 is
-    not a ``[meta, records]`` array with records gives no rows; a later page
-    that is not such an array raises when the job runs.
+    A first page of that kind is how the API says that an indicator is unknown; it
+    carries no records and the sources read nothing past it when told to
+    (``skip_empty_first``, ``need_records_first``).
     """
-    first_ok = (pages.where(F.col("page") == 1)
-                .where(F.coalesce(F.size(page_records(F.col("body"))), F.lit(0)) > 0)
-                .select("indicator_code"))
-    kept = pages.join(first_ok, on="indicator_code", how="left_semi")
     bad_later = (F.col("page") > 1) & page_records(F.col("body")).isNull()
     message = F.concat(F.lit("malformed page "), F.col("page").cast("string"),
                        F.lit(" of "), F.col("indicator_code"))
-    return kept.withColumn("body", F.when(bad_later, F.raise_error(message)).otherwise(F.col("body")))
+    return pages.withColumn("body", F.when(bad_later, F.raise_error(message)).otherwise(F.col("body")))
 
 
 def land_indicator(pages: DataFrame, path: str | None = None,
                    mode: str = "errorifexists") -> tuple[DataFrame, int | None]:
     """Records of every fetched page, in page then array order, landed as JSON Lines.
 
+    The pages are stored first, spread by indicator and page, so each is fetched
+    once whatever is done with the records, and one indicator is parsed by many tasks.
     Returns the records (indicator_code, page, position, record) and, when
     ``path`` is given, the number of records written, counted during the write.
     """
+    pages = storage.stored(pages.repartition("indicator_code", "page"), "pages")
     records = unnest_page_envelope(checked_pages(pages))
     if path is None:
         return records, None
@@ -80,3 +82,21 @@ def integrate_indicators(hdi_text: DataFrame, observations: DataFrame, lake_path
     if lake_path is not None:
         sink_lake(integrated, lake_path, mode=mode)
     return integrated
+
+
+def indicators_end_to_end(spark: SparkSession, pages: DataFrame, hdi_text: DataFrame, output: str,
+                          start: int | None = 1990, end: int | None = 2024,
+                          countries: list[str] | None = None) -> DataFrame:
+    """Fetched pages and the index download to the integrated dataset, every stage stored.
+
+    Below ``output`` go the landed records (``landed``), the flat observations
+    (``observations``) and the dataset by year (``integrated``).  Every run writes new
+    versions of them; ``storage.latest_version`` finds the newest, which is returned.
+    """
+    landed = storage.new_version(output, "landed")
+    land_indicator(pages, landed)
+    observations = scan_jsonl(spark, landed, OBSERVATION)
+    clean_indicator(observations, storage.new_version(output, "observations"), start, end, countries)
+    lake = storage.new_version(output, "integrated")
+    integrate_indicators(hdi_text, observations, lake, start, end)
+    return spark.read.parquet(lake).select(*INTEGRATED_COLUMNS)

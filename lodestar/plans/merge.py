@@ -8,6 +8,8 @@ late rows never replace newer versions, and a replayed batch changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.operators.merge import latest_versions
@@ -49,3 +51,26 @@ def upsert_place_store(spark: SparkSession, batch: DataFrame, table: str,
                        buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge ``batch`` into catalog table ``table`` keyed by ``key``."""
     PlaceStore(table, columns, key, buckets).upsert(batch)
+
+
+class MergedTable:
+    """A stored table whose rows are merged with every batch by ``merge``.
+
+    ``merge`` works on each ``key`` by itself and gives the same rows when its own
+    result or rows it has seen are merged again.
+    """
+
+    def __init__(self, table: str, columns: list[str], merge: Callable[[DataFrame], DataFrame],
+                 key: str = "placeId", buckets: int = DEFAULT_BUCKETS):
+        self.merge = merge
+        self.table = BucketTable(table, columns, key, buckets)
+
+    def upsert(self, batch: DataFrame) -> None:
+        rows = batch.select(*self.table.columns)
+        touched = buckets_of(self.table.with_bucket(rows))
+        if self.table.exists(batch.sparkSession):
+            rows = self.table.read(batch.sparkSession, touched).unionByName(rows)
+        self.table.replace(self.merge(rows), touched)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.table.read(spark)

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar import storage
 from lodestar.operators.cleaning import (
     REQUIRED_RAW,
     backfill_main_type,
@@ -106,17 +107,17 @@ def ranking_query(places: DataFrame, method: str = "dense") -> DataFrame:
 
 def load_and_rank(spark: SparkSession, clean_text: DataFrame, database: str,
                   report_path: str | None = None, method: str = "dense",
-                  mode: str = "errorifexists") -> DataFrame:
+                  mode: str = "errorifexists", empty_is_null: bool = True) -> DataFrame:
     """Load the clean file into ``places``, rank into ``place_ranking``, export the report.
 
     ``clean_text`` is the clean file read as text (``scan_csv_text``).  Reruns
     replace both tables, and with ``mode="overwrite"`` the report; nothing is
-    appended.  Returns the
-    sorted report read from ``place_ranking``.
+    appended.  An empty text counts as NULL unless ``empty_is_null`` is off.  Returns
+    the sorted report read from ``place_ranking``.
     """
     places_table, ranking_table = f"{database}.places", f"{database}.place_ranking"
     loaded = _observation("loaded")
-    load_places(typed_clean_places(clean_text).observe(loaded, F.count(F.lit(1)).alias("rows")), places_table)
+    load_places(typed_clean_places(clean_text, empty_is_null).observe(loaded, F.count(F.lit(1)).alias("rows")), places_table)
     log.info("places table %s: %s", places_table, loaded.get)
     table_ctas(spark, ranking_query(spark.table(places_table), method), ranking_table)
     report = sort_ranked(scan_table(spark, ranking_table, REPORT_COLUMNS))
@@ -127,7 +128,7 @@ def load_and_rank(spark: SparkSession, clean_text: DataFrame, database: str,
 
 def ranked_report(items: DataFrame, max_reviews: int | None = 5, cap: int | None = None,
                   method: str = "dense") -> DataFrame:
-    """Crawl items to the sorted ranked report in one lazy plan, storing nothing.
+    """Crawl items to the sorted ranked report without stored stages.
 
     The same operators as ``places_end_to_end``, chained without the stored
     stages; text fields are not round-tripped through the clean CSV.
@@ -139,24 +140,28 @@ def ranked_report(items: DataFrame, max_reviews: int | None = 5, cap: int | None
     return sort_ranked(rank_places(clean, key="category", method=method).select(*REPORT_COLUMNS))
 
 
-def places_end_to_end(spark: SparkSession, items: DataFrame, work_dir: str | None, database: str | None,
-                      max_reviews: int | None = 5, cap: int | None = None,
-                      skip: tuple[str, ...] = (), mode: str = "errorifexists") -> DataFrame:
+def places_end_to_end(spark: SparkSession, items: DataFrame | None, work_dir: str | None, database: str | None,
+                      max_reviews: int | None = 5, cap: int | None = None, skip: tuple[str, ...] = (),
+                      rating: float | None = None, reviews: int | None = None,
+                      columns: list[str] | None = None) -> DataFrame:
     """Crawl items to the ranked report, storing every stage under ``work_dir``.
 
-    ``skip`` may name 'raw' and 'clean' to resume from the stored raw zone or
-    clean file of an earlier run in the same folder; ``mode="overwrite"``
-    lets a rerun replace the stages it writes.  Without a ``work_dir`` nothing
-    is stored and the report comes from ``ranked_report``.
+    ``skip`` may name 'raw' and 'clean' to resume from the newest raw zone or
+    clean file stored there; without the 'raw' stage no ``items`` are needed.  A
+    rerun writes new versions of its files and replaces the tables.  ``rating``,
+    ``reviews`` and ``columns`` override the fill values and columns of the clean
+    file.  Without a ``work_dir`` nothing is stored and the report comes from
+    ``ranked_report``.
     """
     if work_dir is None:
         return ranked_report(items, max_reviews, cap)
-    raw_path, clean_path, report_path = (f"{work_dir}/raw", f"{work_dir}/clean", f"{work_dir}/report")
     if "raw" not in skip:
-        write_raw_zone(items, raw_path, max_reviews, cap, mode)
+        write_raw_zone(items, storage.new_version(work_dir, "raw"), max_reviews, cap)
     if "clean" not in skip:
-        clean_stage(scan_jsonl(spark, raw_path, RAW_PLACE), clean_path, mode=mode)
-    return load_and_rank(spark, scan_csv_text(spark, clean_path), database, report_path, mode=mode)
+        raw = scan_jsonl(spark, storage.latest_version(spark, work_dir, "raw"), RAW_PLACE)
+        clean_stage(raw, storage.new_version(work_dir, "clean"), rating, reviews, columns)
+    clean = scan_csv_text(spark, storage.latest_version(spark, work_dir, "clean"), bare_is_null=True)
+    return load_and_rank(spark, clean, database, storage.new_version(work_dir, "report"), empty_is_null=False)
 
 
 def ranking_report_script(spark: SparkSession, clean_text: DataFrame, database: str,
@@ -166,7 +171,8 @@ def ranking_report_script(spark: SparkSession, clean_text: DataFrame, database:
 
     Every column stays text, so ratings and counts compare bytewise ('916'
     above '3776').  Stores the nine-column wide ranking (dense by main_type)
-    as ``place_ranking``, and returns the gapped report by category, sorted,
+    as ``place_ranking`` and the gapped report by category as ``place_report``, so
+    sorting does not rank again; returns that report, sorted,
     and the first ``preview_rows`` rows of the wide ranking.
     """
     places_table, ranking_table = f"{database}.places", f"{database}.place_ranking"
@@ -177,8 +183,9 @@ def ranking_report_script(spark: SparkSession, clean_text: DataFrame, database:
     preview = preview_ranked(spark.table(ranking_table), preview_rows)
     for row in preview.collect():
         log.info("preview: %s", row.asDict())
-    report = sort_ranked(rank_places(derive_category(places), key="category", method="gapped")
-                         .select(*REPORT_COLUMNS))
+    gapped = rank_places(derive_category(places), key="category", method="gapped").select(*REPORT_COLUMNS)
+    table_ctas(spark, gapped, f"{database}.place_report")
+    report = sort_ranked(spark.table(f"{database}.place_report"))
     if report_path is not None:
         sink_csv_report(report, report_path, mode)
     return report, preview

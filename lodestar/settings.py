@@ -8,25 +8,10 @@ executor memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 # Bytes a shuffle partition should hold after adaptive coalescing.
 ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df``, or None when it has none.
-
-    For a file scan this is the size of the files read; for a plan above it,
-    an upper bound Catalyst derives from its inputs.
-    """
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-    return size if size < 2 ** 62 else None
-
-
 def scale_settings(input_bytes: int, executors: int, cores_per_executor: int = 4,
                    broadcast_bytes: int = 64 * 1024 * 1024) -> dict[str, str]:
     """Settings for a run reading about ``input_bytes`` on ``executors`` executors.

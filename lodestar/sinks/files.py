@@ -18,14 +18,17 @@ BOM = "\ufeff"
 
 
 def csv_write_options(line_sep: str = "\n") -> dict[str, str]:
-    """Options for the place CSV dialect: quotes doubled, outer spaces kept."""
+    """Options for the place CSV dialect: quotes doubled, outer spaces kept.
+
+    An empty text is a quoted empty field and NULL a bare one.
+    """
     return {
         "header": "true",
         "quote": '"',
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "emptyValue": "",
+        "emptyValue": '""',
         "nullValue": "",
         "encoding": "UTF-8",
         "lineSep": line_sep,

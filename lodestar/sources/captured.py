@@ -36,16 +36,14 @@ def replay_pages(captured: DataFrame, need_records_first: bool = False) -> DataF
     past a first page without records is read.
     """
     per_page = captured.groupBy("indicator_code", "page").agg(
-        F.min("body").alias("body"), F.count_distinct("body").alias("_bodies"))
-    codes = captured.select("indicator_code").distinct()
-    first = codes.join(per_page.where(F.col("page") == 1).select("indicator_code", F.col("body").alias("_first")),
-                       on="indicator_code", how="left")
+        F.min("body").alias("body"), (F.min("body") != F.max("body")).alias("_differ"), F.lit(True).alias("_found"))
+    first = per_page.groupBy("indicator_code").agg(F.max(F.when(F.col("page") == 1, F.col("body"))).alias("_first"))
     plan = first.select("indicator_code",
                         F.explode(F.sequence(F.lit(1), _page_count(F.col("_first"), need_records_first)))
                         .alias("page"))
     joined = plan.join(per_page, on=["indicator_code", "page"], how="left")
     where = F.concat(F.lit(" for "), F.col("indicator_code"), F.lit(" page "), F.col("page").cast("string"))
-    body = (F.when(F.col("_bodies").isNull(), F.raise_error(F.concat(F.lit("no response"), where)))
-            .when(F.col("_bodies") > 1, F.raise_error(F.concat(F.lit("differing responses"), where)))
+    body = (F.when(F.col("_found").isNull(), F.raise_error(F.concat(F.lit("no response"), where)))
+            .when(F.col("_differ"), F.raise_error(F.concat(F.lit("differing responses"), where)))
             .otherwise(F.col("body")))
     return joined.select("indicator_code", "page", body.alias("body"))

@@ -2,9 +2,9 @@
 
 Each indicator is fetched as pages ``1..pages``.  Page 1 is fetched while the
 read is planned, on the driver, because its ``meta.pages`` decides how many
-pages exist; the remaining pages are split into contiguous page ranges, one
-input partition each, and fetched by executors in parallel.  The number of
-partitions is capped, which caps how many requests run at once.  Every page
+pages exist; the pages of all indicators, one after the other, are then cut into
+``max_concurrency`` equal runs, one input partition each, and fetched by executors
+in parallel, so no more requests than that run at once.  Every page
 body is returned exactly once, as text; unnesting records is a separate
 DataFrame step (``lodestar.operators.envelope``).
 
@@ -25,7 +25,9 @@ captured indicator), ``fetcher``, ``url`` or ``path``, ``per_page`` (1000),
 
 from __future__ import annotations
 
+import hashlib
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -76,33 +78,40 @@ class ReplayFetcher:
     def __init__(self, path: str):
         self.path = path
 
-    def indicators(self) -> list[str]:
+    def _batches(self, columns: list[str], condition=None):
         import pyarrow.dataset as ds
-        table = ds.dataset(self.path, format="parquet").to_table(columns=["indicator_code"])
-        return sorted({v for v in table.column(0).to_pylist() if v is not None})
+        return ds.dataset(self.path, format="parquet").to_batches(columns=columns, filter=condition)
+
+    def indicators(self) -> list[str]:
+        codes = set()
+        for batch in self._batches(["indicator_code"]):
+            codes.update(batch.column(0).unique().to_pylist())
+        return sorted(codes - {None})
 
-    def pages(self, indicator: str, first: int, last: int) -> dict[int, str]:
-        """Bodies of pages first..last in one filtered scan; raises on a gap or a conflict."""
+    def pages(self, indicator: str, first: int, last: int) -> Iterator[tuple[int, str]]:
+        """Pages first..last in one filtered scan, each once; raises on a gap or a conflict.
+
+        Only a digest of each page given out is kept, to recognise repeats.
+        """
         import pyarrow.dataset as ds
-        data = ds.dataset(self.path, format="parquet")
-        flt = ((ds.field("indicator_code") == indicator) & (ds.field("page") >= first)
-               & (ds.field("page") <= last))
-        table = data.to_table(columns=["page", "body"], filter=flt)
-        found: dict[int, set] = {}
-        for page, body in zip(table.column(0).to_pylist(), table.column(1).to_pylist()):
-            found.setdefault(page, set()).add(body)
-        out = {}
-        for page in range(first, last + 1):
-            bodies = found.get(page)
-            if not bodies:
-                raise PageError(f"no response for {indicator} page {page}")
-            if len(bodies) > 1:
-                raise PageError(f"{len(bodies)} different responses for {indicator} page {page}")
-            out[page] = next(iter(bodies))
-        return out
+        page = ds.field("page")
+        wanted = (ds.field("indicator_code") == indicator) & (page >= first) & (page <= last)
+        seen: dict[int, bytes] = {}
+        for batch in self._batches(["page", "body"], wanted):
+            for number, body in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = body.as_py()
+                digest = hashlib.sha256((text or "").encode()).digest()
+                if number not in seen:
+                    seen[number] = digest
+                    yield number, text
+                elif seen[number] != digest:
+                    raise PageError(f"different responses for {indicator} page {number}")
+        for number in range(first, last + 1):
+            if number not in seen:
+                raise PageError(f"no response for {indicator} page {number}")
 
     def __call__(self, indicator: str, page: int) -> str:
-        return self.pages(indicator, page, page)[page]
+        return dict(self.pages(indicator, page, page))[page]
 
 
 def _fetcher(options: dict):
@@ -114,22 +123,34 @@ def _fetcher(options: dict):
 
 
 @dataclass
-class PageRange(InputPartition):
+class PageRange:
     indicator: str
     first: int
     last: int
     first_body: str | None = None  # page 1's body, already fetched while planning
 
 
-def split_ranges(indicator: str, pages: int, parts: int, page1: str | None) -> list[PageRange]:
-    """Split pages 1..pages into at most ``parts`` contiguous ranges."""
-    parts = max(1, min(parts, pages))
-    size, extra = divmod(pages, parts)
-    out, start = [], 1
-    for i in range(parts):
-        end = start + size - 1 + (1 if i < extra else 0)
-        out.append(PageRange(indicator, start, end, page1 if start == 1 else None))
-        start = end + 1
+@dataclass
+class PageRanges(InputPartition):
+    ranges: list[PageRange]
+
+
+def split_pages(counts: dict[str, int], parts: int, firsts: dict[str, str]) -> list[PageRanges]:
+    """Cut pages 1..count of every indicator, laid end to end, into at most ``parts`` equal runs."""
+    total = sum(counts.values())
+    parts = max(1, min(parts, total))
+    ends = [total * (i + 1) // parts for i in range(parts)]
+    out, held, start = [], [], 0
+    for indicator, count in counts.items():
+        page = 1
+        while page <= count:
+            last = min(count, page + ends[len(out)] - start - 1)
+            held.append(PageRange(indicator, page, last, firsts.get(indicator) if page == 1 else None))
+            start += last - page + 1
+            page = last + 1
+            if start == ends[len(out)]:
+                out.append(PageRanges(held))
+                held = []
     return out
 
 
@@ -154,28 +175,23 @@ class PagedApiReader(DataSourceReader):
             firsts = dict(zip(indicators, pool.map(lambda ind: fetch(ind, 1), indicators)))
         need = self.options.get("skip_empty_first", "false").lower() == "true"
         counts = {ind: meta_pages(body, need) for ind, body in firsts.items()}
-        total = sum(counts.values()) or 1
-        ranges = []
-        for ind in indicators:
-            share = max(1, round(cap * counts[ind] / total))
-            ranges.extend(split_ranges(ind, counts[ind], share, firsts[ind]))
-        return ranges
-
-    def read(self, partition: PageRange):
+        return split_pages(counts, cap, firsts)
+
+    def read(self, partition: PageRanges):
         fetch = _fetcher(self.options)
-        start = partition.first
-        if start == 1 and partition.first_body is not None:
-            yield (partition.indicator, 1, partition.first_body)
-            start = 2
-        if start > partition.last:
-            return
-        if isinstance(fetch, ReplayFetcher):
-            bodies = fetch.pages(partition.indicator, start, partition.last)
-            for page in range(start, partition.last + 1):
-                yield (partition.indicator, page, bodies[page])
-            return
-        for page in range(start, partition.last + 1):
-            yield (partition.indicator, page, fetch(partition.indicator, page))
+        for part in partition.ranges:
+            start = part.first
+            if part.first_body is not None:
+                yield (part.indicator, 1, part.first_body)
+                start = 2
+            if start > part.last:
+                continue
+            if isinstance(fetch, ReplayFetcher):
+                for page, body in fetch.pages(part.indicator, start, part.last):
+                    yield (part.indicator, page, body)
+            else:
+                for page in range(start, part.last + 1):
+                    yield (part.indicator, page, fetch(part.indicator, page))
 
 
 class PagedApiDataSource(DataSource):

@@ -10,11 +10,11 @@ folder is invisible to remote executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -59,6 +59,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/lodestar-runs/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and return it as read back, so later steps do not redo it."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_database(spark: SparkSession, job: str) -> str:
     """Create and return a catalog database whose tables live in a run folder."""
     name = f"lodestar_{job}_{uuid.uuid4().hex[:12]}"
@@ -67,17 +74,33 @@ def run_database(spark: SparkSession, job: str) -> str:
     return name
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python's own file functions can use a path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def job_targets(spark: SparkSession, job: str, output: str | None = None,
+                database: str | None = None) -> tuple[str, str]:
+    """The folder and the database a job writes to: the caller's, or fresh ones.
+
+    A caller who names the same places again replaces or resumes the earlier run.
+    """
+    if database is None:
+        database = run_database(spark, job)
+    else:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    return (output or new_run_dir(spark, job)).rstrip("/"), database
+
 
+def new_version(folder: str, stage: str) -> str:
+    """A new folder for the output of ``stage``; earlier versions stay as they are.
 
-def ensure_parent(path: str) -> None:
-    """Make the parent folder of a local path (no-op for remote schemes)."""
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(os.path.dirname(p) or ".", exist_ok=True)
+    Names begin with the time, so the newest complete version is the last by name.
+    """
+    return f"{folder}/{stage}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, folder: str, stage: str) -> str:
+    """The newest completely written version of ``stage`` on whichever file system holds it."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{stage}")
+    files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(root, "*/_SUCCESS"))
+    names = sorted(entry.getPath().getParent().getName() for entry in done or [])
+    if not names:
+        raise FileNotFoundError(f"no stored {stage} in {folder}")
+    return f"{folder}/{stage}/{names[-1]}"

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lodestar.plans.merge import PlaceStore
 from lodestar.operators.normalize import fallback_geometry, newest_first, renamed_reviews
+from lodestar.operators.reviews import review_versions
+from lodestar.plans.merge import MergedTable, PlaceStore
 
 # Timestamps keep their microseconds in JSON output.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -61,7 +62,7 @@ def read_raw_zone(spark: SparkSession, raw_path: str) -> DataFrame:
             .json(raw_path))
 
 
-def start_latest_places(items: DataFrame, store: PlaceStore, checkpoint: str,
+def start_latest_places(items: DataFrame, store: PlaceStore | MergedTable, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Upsert each micro-batch into ``store`` so every place keeps its latest version.
 
@@ -76,6 +77,12 @@ def start_latest_places(items: DataFrame, store: PlaceStore, checkpoint: str,
     return writer.start()
 
 
+def start_review_freshness(items: DataFrame, versions: MergedTable, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Merge each micro-batch into ``versions``, the last two versions of every place."""
+    return start_latest_places(review_versions(items), versions, checkpoint, available_now)
+
+
 def run_counts(items: DataFrame, run: str = "runId") -> DataFrame:
     """Running per-run counts as a streaming aggregation with no watermark.
 

@@ -39,3 +39,13 @@ def test_error_body_counts_no_records_without_ansi_mode(spark):
         assert body.select(record_count(F.col("body"))).first()[0] == 0
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_unreadable_large_body_fails_instead_of_losing_records(spark):
+    import pytest
+    from pyspark.sql import functions as F
+    # Made-up page, cut off after 17 MB.
+    body = F.concat(F.lit('[{"page": 7}, [{"value": "'), F.repeat(F.lit("x"), F.lit(17 * 1024 * 1024)))
+    pages = spark.range(1).select(F.lit("A").alias("indicator_code"), F.lit(7).alias("page"), body.alias("body"))
+    with pytest.raises(Exception, match='"page": 7'):
+        unnest_page_envelope(pages).collect()

@@ -19,7 +19,7 @@ def test_resume_from_any_stage_gives_the_same_report(spark, sf0001, scratch_dir)
     for skip in ((), ("raw",), ("raw", "clean")):
         db = f"e2e_{uuid.uuid4().hex[:8]}"
         spark.sql(f"CREATE DATABASE {db}")
-        report = flow.places_end_to_end(spark, items, scratch_dir, db, skip=skip, mode="overwrite")
+        report = flow.places_end_to_end(spark, items, scratch_dir, db, skip=skip)
         reports.append(sorted(report.collect()))
     assert reports[0] == reports[1] == reports[2]
     assert len(reports[0]) == items.count()

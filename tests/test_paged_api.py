@@ -6,7 +6,7 @@ import os
 import pytest
 
 from lodestar.plans.indicators import land_indicator
-from lodestar.sources.paged_api import read_paged_api, split_ranges
+from lodestar.sources.paged_api import read_paged_api, split_pages
 
 
 def _page(meta, records):
@@ -25,11 +25,14 @@ def _read(spark, root, indicators, **kw):
     return read_paged_api(spark, url=url, indicators=indicators, **kw)
 
 
-def test_split_ranges_cover_pages_once():
-    ranges = split_ranges("X", 10, 3, "first")
-    pages = [p for r in ranges for p in range(r.first, r.last + 1)]
-    assert pages == list(range(1, 11)) and ranges[0].first_body == "first"
-    assert len(split_ranges("X", 2, 8, None)) == 2
+@pytest.mark.parametrize("counts,parts", [([10], 3), ([2], 8), ([1] * 12, 4), ([5, 1, 9, 1], 2), ([3, 3], 1), ([], 4)])
+def test_split_pages_covers_pages_once_within_the_limit(counts, parts):
+    wanted = {f"I{i}": count for i, count in enumerate(counts)}
+    runs = split_pages(wanted, parts, {name: "first" for name in wanted})
+    pages = [(r.indicator, p) for run in runs for r in run.ranges for p in range(r.first, r.last + 1)]
+    assert pages == [(name, p) for name, count in wanted.items() for p in range(1, count + 1)]
+    assert all((r.first_body == "first") == (r.first == 1) for run in runs for r in run.ranges)
+    assert len(runs) == min(parts, sum(counts))
 
 
 def test_reads_every_page_once_with_capped_partitions(spark, scratch_dir):
@@ -38,7 +41,7 @@ def test_reads_every_page_once_with_capped_partitions(spark, scratch_dir):
     _write_pages(scratch_dir, "A", {p: _page({"page": p, "pages": 5}, [records[p - 1]]) for p in range(1, 6)})
     _write_pages(scratch_dir, "B", {1: _page({"page": 1}, records)})
     df = _read(spark, scratch_dir, "A,B", max_concurrency=2)
-    assert df.rdd.getNumPartitions() <= 3
+    assert df.rdd.getNumPartitions() == 2
     got = sorted((r["indicator_code"], r["page"]) for r in df.collect())
     assert got == [("A", 1), ("A", 2), ("A", 3), ("A", 4), ("A", 5), ("B", 1)]
     landed, _ = land_indicator(df)
