@@ -53,3 +53,53 @@ def test_report_without_stored_stages_equals_the_stored_flow(spark, sf001, scrat
     stored = flow.places_end_to_end(spark, items, scratch_dir, db).collect()
     lazy = flow.places_end_to_end(spark, items, None, None).collect()
     assert sorted(stored, key=str) == sorted(lazy, key=str)
+
+
+def test_rerun_in_the_same_places_replaces_and_empty_titles_stay(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    # Made-up raw zone rows: an empty name, a missing one, and missing figures.
+    rows = [("a", "", 0.0, None, ["Bar"]), ("b", None, None, 5, ["Bar"]), ("c", "C", float("nan"), 0, None)]
+    raw = spark.createDataFrame(rows, "place_id string, name string, rating double, user_ratings_total long, "
+                                      "types array<string>")
+    raw = raw.withColumn("address", F.lit("x")).withColumn("geometry", F.struct(F.lit(1.0).alias("lat"), F.lit(2.0).alias("lng")))
+    raw.write.parquet(f"{scratch_dir}/tables/raw_places.parquet")
+    db = f"resume_{uuid.uuid4().hex[:8]}"
+    for skip in ((), (), ("clean",)):
+        report = place_jobs.resume_places_run(spark, f"{scratch_dir}/tables", f"{scratch_dir}/run", db, skip)
+        got = [(r["place_id"], r["name"], r["rating"], r["user_ratings_total"], r["rating_rank"]) for r in report.collect()]
+        assert got == [("c", "C", 4.0, 0, 1), ("b", None, 4.0, 5, 1), ("a", "", 0.0, 20, 2)]
+        assert spark.table(f"{db}.places").count() == 3
+
+
+def test_one_indicator_is_parsed_by_many_tasks_and_fetched_once(spark, scratch_dir):
+    import json
+    import os
+
+    from lodestar.plans.indicators import land_indicator
+    from lodestar.sources.paged_api import read_paged_api
+    os.makedirs(f"{scratch_dir}/A")
+    for page in range(1, 41):  # made-up API pages
+        with open(f"{scratch_dir}/A/{page}.json", "w") as out:
+            out.write(json.dumps([{"pages": 40}, [{"value": page}]]))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pages = read_paged_api(spark, url="file://" + scratch_dir + "/{indicator}/{page}.json", indicators="A")
+        records, written = land_indicator(pages, f"{scratch_dir}/landed")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for page in range(1, 41):
+        with open(f"{scratch_dir}/A/{page}.json", "w") as out:
+            out.write("changed since")
+    assert written == 40 and records.count() == 40
+    assert sum(name.endswith(".txt") for name in os.listdir(f"{scratch_dir}/landed")) > 1
+
+
+def test_review_freshness_does_not_depend_on_the_order_of_batches(spark):
+    from lodestar.operators.reviews import VERSION_COLUMNS, last_two_versions, review_freshness
+    # Made-up versions of one place; the third arrives last but lies between the others.
+    rows = [("p", 1, "r", 10, 7), ("p", 3, "r", 15, None), ("p", 2, "r", 12, 5), ("p", 3, "r", None, None)]
+    ddl = "placeId string, scrapedAt int, runId string, reviewsCount long, newest_review int"
+    held = spark.createDataFrame([], ddl)
+    for row in rows:
+        held = last_two_versions(held.unionByName(spark.createDataFrame([row], ddl)).select(*VERSION_COLUMNS))
+    assert [tuple(r) for r in review_freshness(held).collect()] == [("p", 7, 3)]
