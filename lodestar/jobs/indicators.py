@@ -410,6 +410,20 @@ def indicator_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return ind.indicator_revisions(read_table(spark, folder, "indicator_obs"), fresh)
 
 
+# Records of the pages that page 1 of their indicator announces.
+_FETCHED_SQL = f"""
+SELECT r->>'countryiso3code' AS countryiso3code, r->>'date' AS date, {{'id': r->'indicator'->>'id'}} AS indicator,
+       TRY_CAST(r->>'value' AS DOUBLE) AS value
+FROM (SELECT unnest(json_extract(p.body, '$[1][*]')) AS r
+      FROM (SELECT DISTINCT indicator_code, page, body FROM indicator_pages WHERE {_RECORDS_IN_BODY} > 0) p
+      JOIN (SELECT indicator_code, max(coalesce(TRY_CAST(body->0->>'pages' AS INTEGER), 1)) AS pages
+            FROM indicator_pages WHERE page = 1 AND {_RECORDS_IN_BODY} > 0 GROUP BY indicator_code) f
+      ON p.indicator_code = f.indicator_code AND p.page <= f.pages)
+"""
+
+INDICATORS_END_TO_END_SQL = INTEGRATE_INDICATORS_SQL.replace("FROM indicator_obs", f"FROM ({_FETCHED_SQL})")
+
+
 INDICATOR_REVISIONS_SQL = f"""
 WITH page_records AS (
   SELECT unnest(json_extract(body, '$[1][*]')) AS r FROM indicator_pages WHERE {_RECORDS_IN_BODY} > 0),
