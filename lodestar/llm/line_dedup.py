@@ -1,17 +1,19 @@
 """Drop the lines that a site repeats on a large share of its pages.
 
 Navigation, notices and slogans are boilerplate of a site rather than of the
-web, so a line is judged within its host: the number of the host's pages that
-hold it, divided by all pages of the host.  Lines above the ratio go from
-every page of that host; the same line stays on hosts where it is rare.
+web, so a line is judged within its host: the number of the host's page texts
+that hold it, divided by all its page texts.  Lines above the ratio go from
+every page of that host; the same line stays on hosts where it is rare.  Equal
+texts count once, so copies of a page do not make its lines boilerplate.
 
 Lines are split at ``\\n`` and compared without outer white space; blank lines
-are kept.  Pages with a null host form one host of their own.  A line on fewer
-than ``min_holding`` pages of a host stays, since a share of two or three pages
-says nothing.  A page that would lose more than half of its text is a copy of
+are kept.  Pages with a null host form one host of their own.  On a small host
+chance alone can lift a line above the ratio.  A line therefore has to exceed it
+by one standard deviation, which shrinks as the host grows, and to stand in at
+least ``min_holding`` different texts.  A page that would lose more than half of its text is a copy of
 other pages rather than a page with boilerplate: it stays whole, for a
-near-duplicate join to judge.  Null text stays null, repeated rows count as
-pages of their own, and all other columns pass through unchanged.
+near-duplicate join to judge.  Null text stays null, and all other columns pass
+through unchanged.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from lodestar.sources.tables import read_table
 
 MAX_SHARE = 0.05
-MIN_HOLDING = 10
+MIN_HOLDING = 3
 # A page losing more than this part of its text is left to the near-duplicate join.
 MAX_LOSS = 0.5
 # Pages of one host are spread over this many join keys.
@@ -45,11 +47,15 @@ def boilerplate_lines(pages: DataFrame, host: str, text: str, max_share: float =
     many pages it has.
     """
     keys = F.array_distinct(F.transform(F.filter(F.split(F.col(text), "\n"), lambda x: F.trim(x) != ""), _line_key))
-    lines = pages.select(F.col(host).alias("host"), F.explode(keys).alias("line"))
+    texts = pages.select(F.col(host).alias("host"), F.xxhash64(text).alias("text_key"), keys.alias("keys"))
+    different = texts.groupBy("host", "text_key").agg(F.first("keys").alias("keys"))
+    lines = different.select("host", F.explode("keys").alias("line"))
     holding = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("holding")).filter(F.col("holding") >= min_holding)
-    totals = pages.groupBy(F.col(host).alias("total_host")).agg(F.count(F.lit(1)).alias("total"))
+    totals = texts.select(F.col("host").alias("total_host"), "text_key").distinct().groupBy("total_host").agg(
+        F.count(F.lit(1)).alias("total"))
+    by_chance = max_share * F.col("total") + F.sqrt(max_share * (1 - max_share) * F.col("total"))
     return (holding.join(totals, F.col("host").eqNullSafe(F.col("total_host")))
-            .filter(F.col("holding") > max_share * F.col("total"))
+            .filter(F.col("holding") > by_chance)
             .groupBy("host").agg(F.collect_list("line").alias("lines")))
 
 

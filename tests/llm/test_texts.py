@@ -198,6 +198,16 @@ def test_site_lines(spark):
     assert line_dedup.drop_boilerplate(pages.limit(0), "source", "text").count() == 0
 
 
+def test_site_lines_on_hosts_of_any_size(spark):
+    page = lambda i, *lines: "\n".join((f"page {i} says {i * i}", *lines, f"more of page {i}"))
+    rows = [(i, page(i, "menu", *["rare"] * (i < 2)), "nine") for i in range(9)]
+    rows += [(100 + i, page(i, *["menu"] * (i < 8), *["rare"] * (i > 47)), "fifty") for i in range(50)]
+    rows += [(200 + i, page(i), "copies") for i in range(30)] + [(300 + i, page(0), "copies") for i in range(30)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.page.doc_id: r.clean_text for r in line_dedup.drop_boilerplate(pages, "source", "text").collect()}
+    assert got == {i: text.replace("\nmenu", "") for i, text, _ in rows}
+
+
 def test_shards_are_even_and_grow_into_the_new_one(spark, sf001):
     got = sharding.shard_documents(spark, sf001).collect()
     load, slots = collections.Counter(), collections.defaultdict(list)
