@@ -10,10 +10,10 @@ Lines are split at ``\\n`` and compared without outer white space; blank lines
 are kept.  Pages with a null host form one host of their own.  On a small host
 chance alone can lift a line above the ratio.  A line therefore has to exceed it
 by one standard deviation, which shrinks as the host grows, and to stand in at
-least ``min_holding`` different texts.  A page that would lose more than half of its text is a copy of
-other pages rather than a page with boilerplate: it stays whole, for a
-near-duplicate join to judge.  Null text stays null, and all other columns pass
-through unchanged.
+least ``min_holding`` different texts.
+
+A page of nothing but boilerplate becomes empty.  Null text stays null, and all
+other columns pass through unchanged.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ from lodestar.sources.tables import read_table
 
 MAX_SHARE = 0.05
 MIN_HOLDING = 3
-# A page losing more than this part of its text is left to the near-duplicate join.
-MAX_LOSS = 0.5
 # Pages of one host are spread over this many join keys.
 SALTS = 32
 
@@ -36,7 +34,7 @@ def _line_key(line: Column) -> Column:
 
 
 def _line_count(text: Column) -> Column:
-    return F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))), F.lit(0)).cast("long")
+    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
 
 
 def boilerplate_lines(pages: DataFrame, host: str, text: str, max_share: float = MAX_SHARE,
@@ -71,12 +69,10 @@ def drop_boilerplate(pages: DataFrame, host: str, text: str, max_share: float =
     salted = pages.select(F.struct("*").alias("page"), F.col(host).alias("host"), F.col(text).alias("text"),
                           F.pmod(F.xxhash64(F.col(text)), F.lit(SALTS)).cast("int").alias("salt"))
     joined = salted.join(found, F.col("host").eqNullSafe(F.col("found_host")) & (F.col("salt") == F.col("found_salt")), "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x: (
-        F.trim(x) == "") | ~F.array_contains(F.col("lines"), _line_key(x))), "\n")
+    kept = F.filter(F.split("text", "\n"), lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("lines"), _line_key(x)))
     cut = joined.withColumn("kept", F.when(F.col("lines").isNotNull(), kept))
-    clean = F.when(F.length("kept") >= (1 - MAX_LOSS) * F.length("text"), F.col("kept")).otherwise(F.col("text"))
-    return cut.select("page", clean.alias("clean_text")).withColumn(
-        "dropped_lines", _line_count(F.col(f"page.`{text}`")) - _line_count(F.col("clean_text")))
+    return cut.select("page", F.coalesce(F.array_join("kept", "\n"), "text").alias("clean_text"),
+                      F.coalesce(_line_count(F.col("text")) - F.size("kept"), F.lit(0)).cast("long").alias("dropped_lines"))
 
 
 def dedup_site_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -194,7 +194,8 @@ def test_site_lines(spark):
     got = {r.page.doc_id: r for r in line_dedup.drop_boilerplate(pages, "source", "text").collect()}
     assert got[3].clean_text == "page 3 says\n\nmore of page 3" and got[3].dropped_lines == 1
     assert got[100].clean_text == f"other 0\n{notice}"
-    assert (got[200].clean_text, got[201].clean_text, got[202].clean_text) == (None, "", notice)
+    assert (got[200].clean_text, got[201].clean_text, got[202].clean_text) == (None, "", "")
+    assert (got[200].dropped_lines, got[201].dropped_lines, got[202].dropped_lines) == (0, 0, 1)
     assert line_dedup.drop_boilerplate(pages.limit(0), "source", "text").count() == 0
 
 
@@ -208,6 +209,14 @@ def test_site_lines_on_hosts_of_any_size(spark):
     assert got == {i: text.replace("\nmenu", "") for i, text, _ in rows}
 
 
+def test_short_pages_and_copies_lose_site_lines(spark):
+    notice = "a notice that is longer than the text of a short page"
+    rows = [(i, f"page {i}\n{notice}", "a") for i in range(30)] + [(100 + i, f"copied\n{notice}\nagain", "a") for i in range(30)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.page.doc_id: (r.clean_text, r.dropped_lines) for r in line_dedup.drop_boilerplate(pages, "source", "text").collect()}
+    assert got == {i: (text.replace("\n" + notice, ""), 1) for i, text, _ in rows}
+
+
 def test_shards_are_even_and_grow_into_the_new_one(spark, sf001):
     got = sharding.shard_documents(spark, sf001).collect()
     load, slots = collections.Counter(), collections.defaultdict(list)
