@@ -1,16 +1,14 @@
 """Find license notices in documents.
 
 Two ways work together.  Naming phrases such as "mit license" are located word
-by word.  License texts are found as set-similarity join: a text block (one
-line) matches a template when it holds at least ``MIN_CONTAINMENT`` of the
-template's distinct words.
+by word.  License texts are found as set-similarity join: a stretch of words
+matches a notice when it holds at least ``MIN_CONTAINMENT`` of the notice's
+distinct words, and what sets the license apart from its relatives.
 
-The join is exact and skips nearly all blocks.  Template words are ordered by
-how many documents hold them, rarest first.  A block whose first shared word
-stands too late in that order cannot reach the threshold with the words that
-are left, so a match must hold one of the first few words (prefix and positional
-filter).  It must also have enough words of its own (length filter).  Only then
-are the word sets compared.
+Stretches are twice as long as the notice and start every half of its length,
+wherever lines end, so a wrapped notice is found as well.  The join is exact and
+skips nearly all stretches: a document is only cut into them for a notice when
+it holds enough of the notice's words anywhere.
 
 Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z
 in lower case.  Null and empty texts have no words and no labels.
@@ -23,6 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.llm.license_texts import NOTICES, Notice
 from lodestar.llm.staging import lower_ascii, text_of
 from lodestar.sources.tables import read_table
 
@@ -31,33 +30,13 @@ NOT_WORD = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 #: Label of each naming phrase.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Sentences by which licenses are granted, with the label they give.
-TEMPLATES = {
-    "text:mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
-                " and associated documentation files",
-    "text:apache": "Licensed under the Apache License, Version 2.0",
-    "text:gpl": "This work is licensed under the GNU General Public License, version 3",
-    "text:cc-by-nc": "Licensed under CC BY-NC 4.0",
-    "text:released-mit": "Released under the MIT License",
-}
 MIN_CONTAINMENT = 0.8
 
 
-def template_words(templates: dict[str, str]) -> dict[str, list[str]]:
-    """Distinct lower-case words of each template."""
-    lowered = {k: "".join(c.lower() if c.isascii() else c for c in t) for k, t in templates.items()}
-    return {k: sorted(set("".join(c if c.isalnum() or not c.isascii() else " " for c in t).split()))
-            for k, t in lowered.items()}
-
-
-def word_frequencies(texts: DataFrame, vocabulary: list[str]) -> dict[str, int]:
-    """Documents that hold each template word; at most one row for each word.
-
-    ``texts`` has a column ``spaced``: all words in order, each between spaces.
-    """
-    counts = [F.sum(F.contains("spaced", F.lit(f" {w} ")).cast("long")).alias(f"w{i}") for i, w in enumerate(vocabulary)]
-    row = texts.agg(*counts).first() if vocabulary else []
-    return {w: row[i] or 0 for i, w in enumerate(vocabulary)}
+def notice_words(text: str) -> list[str]:
+    """Lower-case words of a notice, in order."""
+    lowered = "".join(c.lower() if c.isascii() else c for c in text)
+    return "".join(c if c.isalnum() or not c.isascii() else " " for c in lowered).split()
 
 
 def _places(phrase: str) -> tuple[Column, Column, Column]:
@@ -71,47 +50,55 @@ def _places(phrase: str) -> tuple[Column, Column, Column]:
     return count, F.when(found, words(F.element_at(parts, 1))), F.when(found, last)
 
 
-def _containment(words: list[str], order: dict[str, int], threshold: float) -> Column:
-    """Largest share of ``words`` that one block of ``blocks`` holds, or null below the threshold."""
-    needed = math.ceil(threshold * len(words) - 1e-9)
-    ranked = sorted(words, key=lambda w: (order[w], w))
-    prefix = ranked[:len(ranked) - needed + 1]
-    template = F.array(*map(F.lit, words))
+def _containments(notices: list[Notice], threshold: float) -> Column:
+    """For each notice, the largest share of its words in one stretch of ``spaced``, or null below the threshold."""
+    rows, vocabulary = [], set()
+    for notice in notices:
+        words = notice_words(notice.text)
+        distinct = sorted(set(words))
+        vocabulary.update(distinct)
+        step = math.ceil(len(words) / 2)
+        rows.append(F.struct(F.array(*map(F.lit, distinct)).alias("words"), F.lit(notice.name).alias("name"),
+                             F.lit(math.ceil(threshold * len(distinct) - 1e-9)).alias("needed"),
+                             F.lit(f"(?: [^ ]+ ){{1,{step}}}").alias("piece")))
+    held = F.array_intersect(F.array(*map(F.lit, sorted(vocabulary))), F.split("spaced", " "))
+
+    def share(notice: Column, pieces: Column, i: Column) -> Column:
+        stretch = F.replace(F.concat(*[F.coalesce(F.get(pieces, i + k), F.lit("")) for k in range(4)]), F.lit("  "), F.lit(" "))
+        # The name may be told by the words after it.
+        beyond = F.replace(F.coalesce(F.get(pieces, i + 4), F.lit("")), F.lit("  "), F.lit(" "))
+        found = F.size(F.array_intersect(notice["words"], F.split(stretch, " ")))
+        named = F.regexp_like(F.concat(stretch, F.substr(beyond, F.lit(2))), notice["name"])
+        return F.when((found >= notice["needed"]) & named, found / F.size(notice["words"]))
+
+    def best(notice: Column, pieces: Column) -> Column:
+        return F.array_max(F.transform(F.sequence(F.lit(0), F.size(pieces) - 1), lambda i: share(notice, pieces, i)))
 
-    def share(block: Column) -> Column:
-        held = F.size(F.array_intersect(template, block))
-        passes = (F.size(block) >= needed) & F.arrays_overlap(F.array(*map(F.lit, prefix)), block)
-        return F.when(passes & (held >= needed), held / float(len(words)))
+    def whole(notice: Column, held: Column) -> Column:
+        pieces = F.array(F.regexp_extract_all("spaced", notice["piece"], F.lit(0)))
+        return F.when(F.size(F.array_intersect(notice["words"], held)) >= notice["needed"],
+                      F.get(F.transform(pieces, lambda p: best(notice, p)), F.lit(0)))
 
-    rare_word = F.lit(False)
-    for word in prefix:
-        rare_word = rare_word | F.contains("spaced", F.lit(f" {word} "))
-    return F.when(rare_word, F.array_max(F.transform("blocks", share)))
+    return F.get(F.transform(F.array(held), lambda h: F.transform(F.array(*rows), lambda n: whole(n, h))), F.lit(0))
 
 
 def scan(documents: DataFrame, key: str, text: str = "text", phrases: dict[str, str] = PHRASES,
-         templates: dict[str, str] = TEMPLATES, threshold: float = MIN_CONTAINMENT) -> DataFrame:
+         notices: list[Notice] = NOTICES, threshold: float = MIN_CONTAINMENT) -> DataFrame:
     """One row per document with the places of phrases, all labels and the best containment."""
-    words = template_words(templates)
-    vocabulary = sorted({w for ws in words.values() for w in ws})
     lowered = documents.select(F.col(key), lower_ascii(text_of(text)).alias("lowered"))
     joined = F.trim(F.regexp_replace("lowered", NOT_WORD, "  "))
     spaced = lowered.withColumn("spaced", F.when(joined != "", F.concat(F.lit(" "), joined, F.lit(" "))).otherwise(""))
-    order = word_frequencies(spaced, vocabulary)
 
     halves = F.length("spaced") - F.length(F.replace("spaced", F.lit("  "), F.lit(" ")))
     counted = spaced.withColumn("n_words", F.when(F.col("spaced") == "", 0).otherwise(halves + 1).cast("long"))
-    blocks = F.transform(F.split("lowered", "\n"), lambda line: F.array_distinct(F.split(line, NOT_WORD)))
-    counted = counted.withColumn("blocks", F.when(F.col("spaced") != "", blocks))
     places = {p: _places(p) for p in phrases}
-    shares = {label: _containment(ws, order, threshold) for label, ws in words.items()}
     found = counted.select(
         key, "n_words", F.array(*[n for n, _, _ in places.values()]).alias("counts"),
         F.array(*[a for _, a, _ in places.values()]).alias("first"),
         F.array(*[b for _, _, b in places.values()]).alias("last"),
-        F.array(*shares.values()).alias("shares"))
+        _containments(notices, threshold).alias("shares"))
     named = F.array_compact(F.array(*[F.when(F.get("counts", F.lit(i)) > 0, label) for i, label in enumerate(phrases.values())]))
-    matched = F.array_compact(F.array(*[F.when(F.get("shares", F.lit(i)).isNotNull(), label) for i, label in enumerate(shares)]))
+    matched = F.array_compact(F.array(*[F.when(F.get("shares", F.lit(i)).isNotNull(), notice.label) for i, notice in enumerate(notices)]))
     text_list = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return found.select(
         key, "n_words", F.aggregate("counts", F.lit(0), lambda a, x: a + x).cast("long").alias("n_base"),

@@ -153,6 +153,21 @@ def test_license_scan(docs, rows, empty):
     assert license_scan.scan(empty, "doc_id").count() == 0
 
 
+def test_license_notices_keep_their_own_label(spark):
+    cases = {
+        "Licensed under CC BY 4.0": "text:cc-by", "Licensed under CC BY-SA 4.0.": "text:cc-by-sa",
+        "Version 4.0, licensed under CC BY-NC-SA 4.0": "text:cc-by-nc-sa", "Licensed under CC BY-NC 4.0": "text:cc-by-nc",
+        "Released under the Apache License": "text:released-apache",
+        "Released under the BSD License": "text:released-bsd", "Released under the Other License": "",
+        "This work is licensed under the GNU Lesser General Public License, version 3": "text:lgpl",
+    }
+    cases |= {n.text: n.label for n in license_scan.NOTICES if len(n.text) > 120}
+    rows = [(i, "word " * 50 + text + " word" * 50) for i, text in enumerate(cases)]
+    got = {r.doc_id: r.labels for r in license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id").collect()}
+    texts_only = lambda labels: [x for x in labels.split(",") if x.startswith("text:")]
+    assert {text: texts_only(got[i]) for i, text in enumerate(cases)} == {text: texts_only(label) for text, label in cases.items()}
+
+
 def test_packing_round_trip(docs, rows, empty):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
