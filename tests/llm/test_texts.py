@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -168,6 +169,16 @@ def test_license_notices_keep_their_own_label(spark):
     assert {text: texts_only(got[i]) for i, text in enumerate(cases)} == {text: texts_only(label) for text, label in cases.items()}
 
 
+def test_wrapped_license_notices(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+           " documentation files (the \"Software\"), to deal in the Software without restriction")
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."
+    rows = [(i, "\n".join(f"{mark}{line}" for line in textwrap.wrap(text, width)))
+            for i, (text, width, mark) in enumerate([(mit, 76, ""), (mit, 76, " * "), (grant, 76, "# "), (grant, 20, "")])]
+    got = license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id").collect()
+    assert [r.labels for r in got] == ["text:mit"] * 4
+
+
 def test_packing_round_trip(docs, rows, empty):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
