@@ -13,8 +13,9 @@ backslash is put between their ``<`` and ``|`` and taken out again on reading.
 A turn longer than the room gets a window of its own.  Null text and null roles
 are empty.  Turns are ordered by number, then role, then text, so repeated rows
 stay separate turns.  Very long conversations are worked on in blocks of
-``BLOCK_TURNS`` turn numbers; a new block starts a new window without a tail.
-An empty table gives no windows.
+``BLOCK_TURNS`` turns, counted by position, so gaps between turn numbers do not
+matter.  A new block starts a new window, which repeats the last turns of the
+block before it like any other.  An empty table gives no windows.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.operators.sequence import ranks_in_key
+
 BUDGET = 4096
 HISTORY_TOKENS = 512
 HISTORY_TURNS = 4
@@ -59,16 +62,16 @@ def _running_totals(tokens: Column) -> Column:
     return F.aggregate(tokens, start, step, lambda a: a["all"])
 
 
-def _window_starts(totals: Column, room: Column) -> Column:
-    """Numbers of the turns at which windows start."""
-    start = F.struct(F.array(F.lit(0)).alias("starts"), F.lit(0).cast("long").alias("before"))
+def _window_starts(totals: Column, room: Column, first: Column) -> Column:
+    """Numbers of the turns at which windows start, from turn ``first`` on."""
+    start = F.struct(F.array(first).alias("starts"), F.coalesce(F.get(totals, first - 1), F.lit(0)).cast("long").alias("before"))
 
     def step(a: Column, i: Column) -> Column:
         full = (F.get(totals, i) - a["before"] > room) & (i > F.element_at(a["starts"], -1))
         return F.when(full, F.struct(F.array_append(a["starts"], i).alias("starts"), F.get(totals, i - 1).alias("before"))
                       ).otherwise(a)
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(totals) - 1), start, step, lambda a: a["starts"])
+    return F.aggregate(F.sequence(first, F.size(totals) - 1), start, step, lambda a: a["starts"])
 
 
 def _loss_spans(segments: Column) -> Column:
@@ -85,21 +88,32 @@ def _loss_spans(segments: Column) -> Column:
     return F.aggregate(segments, start, step, lambda a: a["spans"])
 
 
+def _in_blocks(turns: DataFrame) -> DataFrame:
+    """Sorted turns of each block, led by ``carried`` turns from the end of the block before."""
+    block = F.floor(F.col("item.position") / BLOCK_TURNS).cast("long")
+    at_end = F.col("item.position") % BLOCK_TURNS >= BLOCK_TURNS - HISTORY_TURNS
+    dealt = turns.select("conv_id", "item", F.explode(F.when(at_end, F.array(block, block + 1)).otherwise(F.array(block))).alias("block"))
+    blocks = dealt.groupBy("conv_id", "block").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    carried = F.size(F.filter("items", lambda x: x["position"] < F.col("block") * BLOCK_TURNS))
+    return blocks.withColumn("carried", carried).filter(F.col("carried") < F.size("items"))
+
+
 def format_windows(conversations: DataFrame, budget: int = BUDGET, history_tokens: int = HISTORY_TOKENS) -> DataFrame:
     """One row per window: ``text``, ``loss_spans`` and how many leading turns are ``repeated``."""
     role = F.coalesce("role", F.lit(""))
     text = escape(F.coalesce("text", F.lit("")))
-    turns = conversations.select(
-        "conv_id", F.floor(F.coalesce("turn", F.lit(0)) / BLOCK_TURNS).cast("long").alias("block"),
+    said = conversations.select(
+        "conv_id", F.lit(1).alias("one"),
         F.struct(F.col("turn"), _escape_role(role).alias("role"), text.alias("text"), (role == "assistant").alias("target"),
                  F.ceil((F.octet_length(text) + F.octet_length(role)) / TOKEN_BYTES + 4).alias("tokens")).alias("item"))
+    turns = ranks_in_key(said, "conv_id", [F.col("item").asc()], "one").select(
+        "conv_id", F.struct((F.col("_dense") - 1).alias("position"), "item.*").alias("item"))
     systems = turns.filter(F.col("item.role") == "system").groupBy(F.col("conv_id").alias("system_conv")).agg(
         F.min("item").alias("system"))
-    blocks = turns.groupBy("conv_id", "block").agg(F.array_sort(F.collect_list("item")).alias("items"))
-    joined = blocks.join(systems, F.col("conv_id").eqNullSafe(F.col("system_conv")), "left")
+    joined = _in_blocks(turns).join(systems, F.col("conv_id").eqNullSafe(F.col("system_conv")), "left")
     room = budget - history_tokens - F.coalesce(F.col("system.tokens"), F.lit(0))
     totals = joined.withColumn("totals", _running_totals(F.transform("items", lambda x: x["tokens"])))
-    starts = totals.withColumn("starts", _window_starts(F.col("totals"), room))
+    starts = totals.withColumn("starts", _window_starts(F.col("totals"), room, F.col("carried")))
     windows = starts.select("*", F.posexplode("starts").alias("window", "first"))
 
     stop = F.coalesce(F.get("starts", F.col("window") + 1), F.size("items"))
@@ -111,7 +125,7 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history_token
             (upto - F.get("totals", tail_from + i) + x["tokens"]).alias("cost"), x.alias("item"))),
         lambda x: (x["cost"] <= history_tokens) & ~x["item"].eqNullSafe(F.col("system")))
     masked = lambda x: x.withField("target", F.lit(False))
-    lead = F.when(F.col("system.turn") < F.get("items", F.col("first"))["turn"], F.array("system")).otherwise(F.slice("items", 1, 0))
+    lead = F.when(F.col("system.position") < F.get("items", F.col("first"))["position"], F.array("system")).otherwise(F.slice("items", 1, 0))
     repeated = F.transform(F.concat(lead, F.transform(tail, lambda x: x["item"])), masked)
     shaped = windows.select("conv_id", "block", "window", repeated.alias("context"), own.alias("own")).withColumn(
         "segments", F.concat("context", "own"))
