@@ -381,7 +381,8 @@ def ingest_indicator(spark: SparkSession, folder: str, output: str | None = None
     """Replay every indicator's captured pages and land their records as JSON Lines."""
     pages = replay_pages(read_table(spark, folder, "indicator_pages"), need_records_first=True)
     out = output or storage.new_run_dir(spark, "ingest_indicator")
-    records, _written = flow.land_indicator(pages, storage.new_version(out, "landed"))
+    with storage.replacing(spark, f"{out}/landed") as path:
+        records, _written = flow.land_indicator(pages, path)
     return records
 
 

@@ -6,6 +6,8 @@ views, what the job of the same name returns; the tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,7 +165,8 @@ def clean_raw_places(spark: SparkSession, folder: str, output: str | None = None
     """Clean the raw zone into the clean-file columns, eight unless chosen, and write the clean CSV."""
     raw = read_table(spark, folder, "raw_places")
     out = output or storage.new_run_dir(spark, "clean_raw_places")
-    clean, _ = flow.clean_stage(raw, storage.new_version(out, "clean"), rating, reviews, columns)
+    with storage.replacing(spark, f"{out}/clean") as path:
+        clean, _ = flow.clean_stage(raw, path, rating, reviews, columns)
     return clean
 
 
@@ -394,38 +397,43 @@ def load_and_rank(spark: SparkSession, folder: str, output: str | None = None,
     """Clean file -> places table -> place_ranking table -> sorted report CSV."""
     out, database = storage.job_targets(spark, "load_and_rank", output, database)
     clean_text = read_table(spark, folder, "clean_places")
-    return flow.load_and_rank(spark, clean_text, database, storage.new_version(out, "report"))
+    with storage.replacing(spark, f"{out}/report") as path:
+        return flow.load_and_rank(spark, clean_text, database, path)
 
 
 LOAD_AND_RANK_SQL = DENSE_RANK_BY_CATEGORY_SQL
 
 
 def places_end_to_end(spark: SparkSession, folder: str, output: str | None = None, database: str | None = None,
-                      skip: tuple[str, ...] = (), rating: float | None = None, reviews: int | None = None,
-                      columns: list[str] | None = None) -> DataFrame:
+                      skip: Sequence[str] = (), max_places: int | None = None, max_reviews: int | None = 5,
+                      rating: float | None = None, reviews: int | None = None, columns: list[str] | None = None,
+                      files: dict[str, str] | None = None) -> DataFrame:
     """Crawl items through raw zone, clean file and tables to the ranked report.
 
-    With the ``output`` and ``database`` of an earlier run, ``skip`` resumes from its stored stages.
+    ``max_places`` limits each search string's places and ``max_reviews`` each place's
+    reviews.  With the ``output`` and ``database`` of an earlier run, ``skip`` ('raw',
+    'clean', 'load') resumes from what that run stored; ``files`` names places of
+    their own for the 'raw', 'clean' and 'report' files.
     """
     out, database = storage.job_targets(spark, "places_end_to_end", output, database)
     items = None if "raw" in skip else read_table(spark, folder, "crawl_items")
-    return flow.places_end_to_end(spark, items, out, database, skip=skip, rating=rating, reviews=reviews,
-                                  columns=columns)
+    return flow.places_end_to_end(spark, items, out, database, max_reviews, max_places, skip, rating, reviews,
+                                  columns, files)
 
 
 def resume_places_run(spark: SparkSession, folder: str, output: str | None = None, database: str | None = None,
-                      skip: tuple[str, ...] = (), rating: float = 4.0, reviews: int = 20,
-                      columns: tuple[str, ...] = ("place_id", "name", "rating", "user_ratings_total", "address",
-                                                  "types")) -> DataFrame:
+                      skip: Sequence[str] = (), rating: float = 4.0, reviews: int = 20,
+                      columns: Sequence[str] = ("place_id", "name", "rating", "user_ratings_total", "address",
+                                                "types"), files: dict[str, str] | None = None) -> DataFrame:
     """Rank places from a saved raw zone, with fill values and clean-file columns of one's own.
 
-    'clean' in ``skip`` also skips the cleaning, resuming from the clean file in ``output``.
+    'clean' in ``skip`` resumes from the stored clean file, and 'load' refreshes that
+    file alone.  ``files`` may name the places of the 'clean' and 'report' files.
     """
     out, database = storage.job_targets(spark, "resume_places_run", output, database)
-    if "clean" not in skip:
-        flow.clean_stage(read_table(spark, folder, "raw_places"), storage.new_version(out, "clean"), rating, reviews,
-                         list(columns))
-    return flow.places_end_to_end(spark, None, out, database, skip=("raw", "clean"))
+    return flow.places_end_to_end(
+        spark, None, out, database, skip=("raw", *skip), rating=rating, reviews=reviews, columns=list(columns),
+        files=files, raw=read_table(spark, folder, "raw_places"))
 
 
 RESUME_PLACES_RUN_SQL = f"""

@@ -90,13 +90,13 @@ def indicators_end_to_end(spark: SparkSession, pages: DataFrame, hdi_text: DataF
     """Fetched pages and the index download to the integrated dataset, every stage stored.
 
     Below ``output`` go the landed records (``landed``), the flat observations
-    (``observations``) and the dataset by year (``integrated``).  Every run writes new
-    versions of them; ``storage.latest_version`` finds the newest, which is returned.
+    (``observations``) and the dataset by year (``integrated``).  A rerun replaces them.
     """
-    landed = storage.new_version(output, "landed")
-    land_indicator(pages, landed)
-    observations = scan_jsonl(spark, landed, OBSERVATION)
-    clean_indicator(observations, storage.new_version(output, "observations"), start, end, countries)
-    lake = storage.new_version(output, "integrated")
-    integrate_indicators(hdi_text, observations, lake, start, end)
-    return spark.read.parquet(lake).select(*INTEGRATED_COLUMNS)
+    with storage.replacing(spark, f"{output}/landed") as path:
+        land_indicator(pages, path)
+    observations = scan_jsonl(spark, f"{output}/landed", OBSERVATION)
+    with storage.replacing(spark, f"{output}/observations") as path:
+        clean_indicator(observations, path, start, end, countries)
+    with storage.replacing(spark, f"{output}/integrated") as path:
+        integrate_indicators(hdi_text, observations, path, start, end)
+    return spark.read.parquet(f"{output}/integrated").select(*INTEGRATED_COLUMNS)

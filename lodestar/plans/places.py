@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ log = logging.getLogger(__name__)
 
 REPORT_COLUMNS = ["place_id", "name", "rating", "user_ratings_total", "category", "rating_rank"]
 
+REPORT_SCHEMA = ("place_id string, name string, rating double, user_ratings_total bigint, category string, "
+                 "rating_rank bigint")
+
+# Stages of ``places_end_to_end`` that can be skipped, and the files it writes.
+STAGES = ("raw", "clean", "load")
+FILES = ("raw", "clean", "report")
+
 WIDE_COLUMNS = ["place_id", "name", "main_type", "rating", "user_ratings_total",
                 "latitude", "longitude", "address", "rating_rank"]
 
@@ -140,28 +148,51 @@ def ranked_report(items: DataFrame, max_reviews: int | None = 5, cap: int | None
     return sort_ranked(rank_places(clean, key="category", method=method).select(*REPORT_COLUMNS))
 
 
+def stored_report(spark: SparkSession, database: str) -> DataFrame:
+    """The sorted report as last stored in ``place_ranking``; no rows before the first ranking."""
+    if not spark.catalog.tableExists(f"{database}.place_ranking"):
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return sort_ranked(scan_table(spark, f"{database}.place_ranking", REPORT_COLUMNS))
+
+
 def places_end_to_end(spark: SparkSession, items: DataFrame | None, work_dir: str | None, database: str | None,
-                      max_reviews: int | None = 5, cap: int | None = None, skip: tuple[str, ...] = (),
+                      max_reviews: int | None = 5, cap: int | None = None, skip: Sequence[str] = (),
                       rating: float | None = None, reviews: int | None = None,
-                      columns: list[str] | None = None) -> DataFrame:
+                      columns: list[str] | None = None, files: dict[str, str] | None = None,
+                      raw: DataFrame | None = None) -> DataFrame:
     """Crawl items to the ranked report, storing every stage under ``work_dir``.
 
-    ``skip`` may name 'raw' and 'clean' to resume from the newest raw zone or
-    clean file stored there; without the 'raw' stage no ``items`` are needed.  A
-    rerun writes new versions of its files and replaces the tables.  ``rating``,
-    ``reviews`` and ``columns`` override the fill values and columns of the clean
-    file.  Without a ``work_dir`` nothing is stored and the report comes from
-    ``ranked_report``.
+    The raw zone, the clean file and the report are ``raw``, ``clean`` and ``report``
+    in ``work_dir``, unless ``files`` names another place for one of them.  A rerun
+    replaces them and the tables; a stop leaves the earlier output of the stage.
+
+    ``skip`` names stages of ``STAGES`` to leave out.  A later stage then takes what
+    is stored: without 'raw' no ``items`` are needed, and ``raw`` may give the raw
+    zone's rows instead of its folder.  Without 'load' tables and report stay as they
+    are, and the stored report is returned.  ``cap`` limits the places of each search
+    string and ``max_reviews`` the reviews of each place.  ``rating``, ``reviews`` and
+    ``columns`` override the fill values and columns of the clean file.  Without a
+    ``work_dir`` nothing is stored and the report comes from ``ranked_report``.
     """
+    if unknown := set(skip) - set(STAGES):
+        raise ValueError(f"no stage {', '.join(sorted(unknown))}; there are {', '.join(STAGES)}")
+    if unknown := set(files or ()) - set(FILES):
+        raise ValueError(f"no file {', '.join(sorted(unknown))}; there are {', '.join(FILES)}")
     if work_dir is None:
         return ranked_report(items, max_reviews, cap)
+    at = {name: f"{work_dir}/{name}" for name in FILES} | (files or {})
     if "raw" not in skip:
-        write_raw_zone(items, storage.new_version(work_dir, "raw"), max_reviews, cap)
+        with storage.replacing(spark, at["raw"]) as path:
+            write_raw_zone(items, path, max_reviews, cap)
     if "clean" not in skip:
-        raw = scan_jsonl(spark, storage.latest_version(spark, work_dir, "raw"), RAW_PLACE)
-        clean_stage(raw, storage.new_version(work_dir, "clean"), rating, reviews, columns)
-    clean = scan_csv_text(spark, storage.latest_version(spark, work_dir, "clean"), bare_is_null=True)
-    return load_and_rank(spark, clean, database, storage.new_version(work_dir, "report"), empty_is_null=False)
+        stored_raw = scan_jsonl(spark, at["raw"], RAW_PLACE) if raw is None else raw
+        with storage.replacing(spark, at["clean"]) as path:
+            clean_stage(stored_raw, path, rating, reviews, columns)
+    if "load" in skip:
+        return stored_report(spark, database)
+    clean = scan_csv_text(spark, at["clean"], bare_is_null=True)
+    with storage.replacing(spark, at["report"]) as path:
+        return load_and_rank(spark, clean, database, path, empty_is_null=False)
 
 
 def ranking_report_script(spark: SparkSession, clean_text: DataFrame, database: str,

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,20 +89,34 @@ def job_targets(spark: SparkSession, job: str, output: str | None = None,
     return (output or new_run_dir(spark, job)).rstrip("/"), database
 
 
-def new_version(folder: str, stage: str) -> str:
-    """A new folder for the output of ``stage``; earlier versions stay as they are.
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and ``path`` as one of its own."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), place
 
-    Names begin with the time, so the newest complete version is the last by name.
+
+@contextmanager
+def replacing(spark: SparkSession, target: str) -> Iterator[str]:
+    """A new folder to write to, which takes the place of ``target`` when the block ends.
+
+    Until then ``target`` holds its earlier contents, and a block that fails leaves
+    them there.  They are moved to ``_earlier`` beside the target, not deleted; Spark's
+    readers pass over folders of that name.
     """
-    return f"{folder}/{stage}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-
-def latest_version(spark: SparkSession, folder: str, stage: str) -> str:
-    """The newest completely written version of ``stage`` on whichever file system holds it."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{stage}")
-    files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(root, "*/_SUCCESS"))
-    names = sorted(entry.getPath().getParent().getName() for entry in done or [])
-    if not names:
-        raise FileNotFoundError(f"no stored {stage} in {folder}")
-    return f"{folder}/{stage}/{names[-1]}"
+    parent, _, name = target.rstrip("/").rpartition("/")
+    mark = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    files, fresh = file_system(spark, f"{parent}/_unfinished/{mark}")
+    place, aside = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (target, f"{parent}/_earlier/{mark}"))
+    try:
+        yield fresh.toString()
+    except BaseException:
+        files.delete(fresh, True)
+        raise
+    files.mkdirs(aside.getParent())
+    held = files.exists(place)
+    if held and not files.rename(place, aside):
+        raise OSError(f"cannot move {target} aside; the new output is at {fresh}")
+    if not files.rename(fresh, place):
+        if held:
+            files.rename(aside, place)
+        raise OSError(f"cannot move the new output from {fresh} to {target}")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodestar.storage import file_system
+
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
     """Ask the file system that holds ``path``, which may be a remote one."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(place).isDirectory()
+    files, place = file_system(spark, path)
+    return files.getFileStatus(place).isDirectory()
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:

@@ -1,11 +1,16 @@
 """End-to-end flows: resuming from a stored stage, and the shape of key plans."""
 
+import os
 import uuid
 
+import pytest
 
+from lodestar import storage
 from lodestar.jobs import indicators as ind_jobs
 from lodestar.jobs import places as place_jobs
 from lodestar.plans import places as flow
+from lodestar.schemas import RAW_PLACE
+from lodestar.sources.files import scan_csv_text, scan_jsonl
 from lodestar.sources.tables import read_table
 
 
@@ -71,9 +76,49 @@ def test_rerun_in_the_same_places_replaces_and_empty_titles_stay(spark, scratch_
         assert spark.table(f"{db}.places").count() == 3
 
 
+def test_any_stage_can_be_skipped_and_files_named(spark, sf0001, scratch_dir):
+    db, run = f"skip_{uuid.uuid4().hex[:8]}", f"{scratch_dir}/run"
+    named = {"clean": f"{scratch_dir}/mine/clean.csv", "report": f"{scratch_dir}/mine/report.csv"}
+    job = place_jobs.places_end_to_end
+    assert job(spark, sf0001, run, db, skip=("load",), files=named).count() == 0
+    assert not spark.catalog.tableExists(f"{db}.places")
+    first = job(spark, sf0001, run, db, skip=("raw", "clean"), files=named).collect()
+    for _ in range(2):
+        again = job(spark, sf0001, run, db, files=named).collect()
+        assert again == first
+        assert scan_csv_text(spark, named["report"]).count() == len(first)
+        assert scan_csv_text(spark, named["clean"]).count() == len(first)
+    # A new fill value reaches the clean file alone while loading is skipped.
+    assert job(spark, sf0001, run, db, skip=("raw", "load"), rating=3.25, files=named).collect() == first
+    assert scan_csv_text(spark, named["clean"]).where("rating = '3.25'").count() > 0
+    for wrong in ({"skip": ("rank",)}, {"files": {"table": "x"}}):
+        with pytest.raises(ValueError, match="there are"):
+            job(spark, sf0001, run, db, **wrong)
+
+
+def test_limits_on_places_and_reviews(spark, sf0001, scratch_dir):
+    db = f"caps_{uuid.uuid4().hex[:8]}"
+    report = place_jobs.places_end_to_end(spark, sf0001, scratch_dir, db, max_places=2, max_reviews=1)
+    searches = read_table(spark, sf0001, "crawl_items").groupBy("searchString").count().collect()
+    assert report.count() == sum(min(2, r["count"]) for r in searches)
+    raw = scan_jsonl(spark, f"{scratch_dir}/raw", RAW_PLACE)
+    assert max(len(r["reviews"]) for r in raw.collect()) == 1
+
+
+def test_a_failed_run_leaves_the_earlier_output(spark, scratch_dir):
+    target = f"{scratch_dir}/out"
+    with storage.replacing(spark, target) as path:
+        spark.range(3).write.parquet(path)
+    with pytest.raises(RuntimeError):
+        with storage.replacing(spark, target) as path:
+            spark.range(5).write.parquet(path)
+            raise RuntimeError("stopped")
+    assert spark.read.parquet(target).count() == 3
+    assert os.listdir(f"{scratch_dir}/_unfinished") == []
+
+
 def test_one_indicator_is_parsed_by_many_tasks_and_fetched_once(spark, scratch_dir):
     import json
-    import os
 
     from lodestar.plans.indicators import land_indicator
     from lodestar.sources.paged_api import read_paged_api
