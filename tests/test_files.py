@@ -125,6 +125,42 @@ def test_json_array_discovers_keys_for_cleaning(spark, scratch_dir):
         clean_places(scan_json_array(spark, flat, fields=None))
 
 
+# Made-up elements whose strings hold what else marks the structure of JSON.
+TRICKY = [{"place_id": '}{"][', "name": "back\\slash\\"}, {"place_id": "\\\"}", "name": "☕ } ,{"}, {},
+          {"place_id": "n", "geometry": {"lat": 1.5, "lng": 2.5}, "types": ["a}", "[b"], "reviews": [{"text": "x" * 300}]}]
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+@pytest.mark.parametrize("block", [7, 64, 1000])
+def test_one_json_array_is_read_by_several_tasks(spark, scratch_dir, indent, block):
+    import json
+    from lodestar.sources.json_arrays import array_elements
+    path = os.path.join(scratch_dir, "array.json")
+    wanted = TRICKY * 3
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump(wanted, fh, indent=indent, ensure_ascii=False)
+    size = os.path.getsize(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        if block > 7:
+            assert spark.read.text(path, lineSep="}").rdd.getNumPartitions() >= min(8, size // block)
+        got = [json.loads(r["value"]) for r in array_elements(spark, path).collect()]
+        assert sorted(map(json.dumps, got)) == sorted(map(json.dumps, wanted))
+        whole = open(path, encoding="utf-8").read()
+        for broken in (whole[:-1], whole[:len(whole) // 2], whole[1:], whole.rstrip("]").rstrip() + ",]", "", "[1, {}]", "{}"):
+            with open(path, "w", encoding="utf-8") as fh:
+                fh.write(broken)
+            with pytest.raises(Exception):
+                array_elements(spark, path).collect()
+        with open(path, "w") as fh:
+            fh.write(" [ ]\n")
+        assert array_elements(spark, path).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_item_timestamps_with_any_fraction_and_offset(spark, scratch_dir):
     from datetime import datetime
     from lodestar.sources.files import scan_crawler_items
