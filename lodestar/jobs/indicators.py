@@ -372,9 +372,19 @@ SINK_JSONL_SQL = f"SELECT CAST(sum({_RECORDS_IN_BODY}) AS BIGINT) AS records_wri
 
 
 def scan_paged_api(spark: SparkSession, folder: str, max_concurrency: int = 4) -> DataFrame:
-    """Pages 1..count of every indicator, read through the paged source replaying captures."""
-    return read_paged_api(spark, fetcher="replay", path=table_path(folder, "indicator_pages"),
-                          max_concurrency=max_concurrency)
+    """Pages 1..count of every indicator in the captured responses, in at most ``max_concurrency`` runs of pages."""
+    return replay_pages(read_table(spark, folder, "indicator_pages"), max_concurrency=max_concurrency)
+
+
+# Pages that page 1 of their indicator announces: one when it gives no count or is no [meta, records] array.
+SCAN_PAGED_API_SQL = """
+SELECT DISTINCT p.indicator_code, p.page, p.body
+FROM indicator_pages p JOIN (
+  SELECT indicator_code, max(greatest(1, coalesce(CASE WHEN json_valid(body) AND json_array_length(body) >= 2
+                                                  THEN TRY_CAST(body->0->>'pages' AS INTEGER) END, 1))) AS pages
+  FROM indicator_pages WHERE page = 1 GROUP BY indicator_code) f
+ON p.indicator_code = f.indicator_code AND p.page BETWEEN 1 AND f.pages
+"""
 
 
 def ingest_indicator(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -28,12 +28,13 @@ def _page_count(body, need_records: bool):
     return count
 
 
-def replay_pages(captured: DataFrame, need_records_first: bool = False) -> DataFrame:
+def replay_pages(captured: DataFrame, need_records_first: bool = False, max_concurrency: int | None = None) -> DataFrame:
     """Pages 1..count of every captured indicator: (indicator_code, page, body).
 
     Exact repeats are one response.  A page in range with no response, or
     with differing bodies, fails the job.  With ``need_records_first`` nothing
-    past a first page without records is read.
+    past a first page without records is read.  With ``max_concurrency`` the pages
+    come as at most that many runs of indicator and page, one partition each.
     """
     per_page = captured.groupBy("indicator_code", "page").agg(
         F.min("body").alias("body"), (F.min("body") != F.max("body")).alias("_differ"), F.lit(True).alias("_found"))
@@ -46,4 +47,5 @@ def replay_pages(captured: DataFrame, need_records_first: bool = False) -> DataF
     body = (F.when(F.col("_found").isNull(), F.raise_error(F.concat(F.lit("no response"), where)))
             .when(F.col("_differ"), F.raise_error(F.concat(F.lit("differing responses"), where)))
             .otherwise(F.col("body")))
-    return joined.select("indicator_code", "page", body.alias("body"))
+    pages = joined.select("indicator_code", "page", body.alias("body"))
+    return pages if max_concurrency is None else pages.repartitionByRange(max_concurrency, "indicator_code", "page")

@@ -8,26 +8,19 @@ in parallel, so no more requests than that run at once.  Every page
 body is returned exactly once, as text; unnesting records is a separate
 DataFrame step (``lodestar.operators.envelope``).
 
-Two fetchers are built in:
-
-* ``http``  -- GET ``url`` (a template with ``{indicator}``, ``{page}`` and
-  ``{per_page}``); ``file:`` URLs work too.  HTTP errors raise; there is no
-  retry, so a failed task is retried by Spark.
-* ``replay`` -- answer from a Parquet dataset of captured responses
-  (indicator_code, page, body).  Exact repeats are one response; two
-  different bodies for one page fail the read.
-
-Options: ``indicators`` (comma-separated; for replay, defaults to every
-captured indicator), ``fetcher``, ``url`` or ``path``, ``per_page`` (1000),
-``timeout`` seconds (30), ``max_concurrency`` (4) and ``skip_empty_first``
-(fetch nothing past a first page without records).
+Pages are fetched with GET from ``url``, a template with ``{indicator}``, ``{page}``
+and ``{per_page}``; ``file:`` URLs work too.  HTTP errors raise; there is no retry, so
+a failed task is retried by Spark.  Pages that were captured earlier are read by
+``lodestar.sources.captured`` instead.
+
+Options: ``indicators`` (comma-separated), ``url``, ``per_page`` (1000), ``timeout``
+seconds (30), ``max_concurrency`` (4) and ``skip_empty_first`` (fetch nothing past a
+first page without records).
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -35,10 +28,6 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 PAGE_SCHEMA = "indicator_code string, page int, body string"
 
 
-class PageError(RuntimeError):
-    """A page in range could not be fetched or was ambiguous."""
-
-
 def meta_pages(body: str | None, need_records: bool = False) -> int:
     """``meta.pages`` of a ``[meta, records]`` body; 1 when absent or not such an array.
 
@@ -61,65 +50,11 @@ def meta_pages(body: str | None, need_records: bool = False) -> int:
     return 1
 
 
-class HttpFetcher:
-    def __init__(self, url: str, per_page: int, timeout: float):
-        self.url, self.per_page, self.timeout = url, per_page, timeout
-
-    def __call__(self, indicator: str, page: int) -> str:
-        from urllib.request import urlopen
-        target = self.url.format(indicator=indicator, page=page, per_page=self.per_page)
-        with urlopen(target, timeout=self.timeout) as resp:
-            return resp.read().decode("utf-8")
-
-
-class ReplayFetcher:
-    """Answers from captured responses stored as Parquet."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def _batches(self, columns: list[str], condition=None):
-        import pyarrow.dataset as ds
-        return ds.dataset(self.path, format="parquet").to_batches(columns=columns, filter=condition)
-
-    def indicators(self) -> list[str]:
-        codes = set()
-        for batch in self._batches(["indicator_code"]):
-            codes.update(batch.column(0).unique().to_pylist())
-        return sorted(codes - {None})
-
-    def pages(self, indicator: str, first: int, last: int) -> Iterator[tuple[int, str]]:
-        """Pages first..last in one filtered scan, each once; raises on a gap or a conflict.
-
-        Only a digest of each page given out is kept, to recognise repeats.
-        """
-        import pyarrow.dataset as ds
-        page = ds.field("page")
-        wanted = (ds.field("indicator_code") == indicator) & (page >= first) & (page <= last)
-        seen: dict[int, bytes] = {}
-        for batch in self._batches(["page", "body"], wanted):
-            for number, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = body.as_py()
-                digest = hashlib.sha256((text or "").encode()).digest()
-                if number not in seen:
-                    seen[number] = digest
-                    yield number, text
-                elif seen[number] != digest:
-                    raise PageError(f"different responses for {indicator} page {number}")
-        for number in range(first, last + 1):
-            if number not in seen:
-                raise PageError(f"no response for {indicator} page {number}")
-
-    def __call__(self, indicator: str, page: int) -> str:
-        return dict(self.pages(indicator, page, page))[page]
-
-
-def _fetcher(options: dict):
-    kind = options.get("fetcher", "http")
-    if kind == "replay":
-        return ReplayFetcher(options["path"])
-    return HttpFetcher(options["url"], int(options.get("per_page", 1000)),
-                       float(options.get("timeout", 30)))
+def fetch_page(options: dict, indicator: str, page: int) -> str:
+    from urllib.request import urlopen
+    target = options["url"].format(indicator=indicator, page=page, per_page=int(options.get("per_page", 1000)))
+    with urlopen(target, timeout=float(options.get("timeout", 30))) as response:
+        return response.read().decode("utf-8")
 
 
 @dataclass
@@ -159,39 +94,24 @@ class PagedApiReader(DataSourceReader):
         self.options = dict(options)
 
     def partitions(self):
-        fetch = _fetcher(self.options)
-        listed = self.options.get("indicators")
-        if listed:
-            indicators = [s.strip() for s in listed.split(",") if s.strip()]
-        elif isinstance(fetch, ReplayFetcher):
-            indicators = fetch.indicators()
-        else:
+        indicators = [s.strip() for s in self.options.get("indicators", "").split(",") if s.strip()]
+        if not indicators:
             raise ValueError("option 'indicators' is required")
         cap = int(self.options.get("max_concurrency", 4))
         # Page 1 of every indicator decides its page count; fetch them with at
         # most ``cap`` requests in flight.
         from concurrent.futures import ThreadPoolExecutor
         with ThreadPoolExecutor(max_workers=max(1, cap)) as pool:
-            firsts = dict(zip(indicators, pool.map(lambda ind: fetch(ind, 1), indicators)))
+            firsts = dict(zip(indicators, pool.map(lambda ind: fetch_page(self.options, ind, 1), indicators)))
         need = self.options.get("skip_empty_first", "false").lower() == "true"
         counts = {ind: meta_pages(body, need) for ind, body in firsts.items()}
         return split_pages(counts, cap, firsts)
 
     def read(self, partition: PageRanges):
-        fetch = _fetcher(self.options)
         for part in partition.ranges:
-            start = part.first
-            if part.first_body is not None:
-                yield (part.indicator, 1, part.first_body)
-                start = 2
-            if start > part.last:
-                continue
-            if isinstance(fetch, ReplayFetcher):
-                for page, body in fetch.pages(part.indicator, start, part.last):
-                    yield (part.indicator, page, body)
-            else:
-                for page in range(start, part.last + 1):
-                    yield (part.indicator, page, fetch(part.indicator, page))
+            for page in range(part.first, part.last + 1):
+                known = page == 1 and part.first_body is not None
+                yield part.indicator, page, part.first_body if known else fetch_page(self.options, part.indicator, page)
 
 
 class PagedApiDataSource(DataSource):

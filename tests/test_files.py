@@ -131,7 +131,7 @@ TRICKY = [{"place_id": '}{"][', "name": "back\\slash\\"}, {"place_id": "\\\"}",
 
 
 @pytest.mark.parametrize("indent", [None, 2])
-@pytest.mark.parametrize("block", [7, 64, 1000])
+@pytest.mark.parametrize("block", [25, 1000])
 def test_one_json_array_is_read_by_several_tasks(spark, scratch_dir, indent, block):
     import json
     from lodestar.sources.json_arrays import array_elements
@@ -143,8 +143,7 @@ def test_one_json_array_is_read_by_several_tasks(spark, scratch_dir, indent, blo
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
     spark.conf.set("spark.sql.files.openCostInBytes", "1")
     try:
-        if block > 7:
-            assert spark.read.text(path, lineSep="}").rdd.getNumPartitions() >= min(8, size // block)
+        assert spark.read.text(path, lineSep="}").rdd.getNumPartitions() >= min(8, size // block)
         got = [json.loads(r["value"]) for r in array_elements(spark, path).collect()]
         assert sorted(map(json.dumps, got)) == sorted(map(json.dumps, wanted))
         whole = open(path, encoding="utf-8").read()

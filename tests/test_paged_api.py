@@ -64,26 +64,16 @@ def test_bad_first_page_gives_no_rows_and_bad_later_page_fails(spark, scratch_di
         land_indicator(_read(spark, scratch_dir, "M"))[0].collect()
 
 
-def test_replay_rejects_conflicting_captures(spark, scratch_dir):
-    rows = [("A", 1, _page({"pages": 2}, [{"v": 1}])), ("A", 2, _page({}, [{"v": 2}])),
-            ("A", 2, _page({}, [{"v": 3}]))]
-    path = os.path.join(scratch_dir, "captured")
-    spark.createDataFrame(rows, "indicator_code string, page int, body string").write.parquet(path)
-    with pytest.raises(Exception):
-        read_paged_api(spark, fetcher="replay", path=path).collect()
-    same = os.path.join(scratch_dir, "captured_same")
-    spark.createDataFrame(rows[:2] + rows[1:2], "indicator_code string, page int, body string").write.parquet(same)
-    assert read_paged_api(spark, fetcher="replay", path=same).count() == 2
-
-
-def test_captured_replay_matches_the_source(spark):
+def test_captured_pages_come_as_runs_within_the_limit(spark):
     from lodestar.sources.captured import replay_pages
-    from lodestar.sources.tables import read_table, table_path
-    for scale in ("sf0.01", "odd"):
-        folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-        via_source = read_paged_api(spark, fetcher="replay", path=table_path(folder, "indicator_pages"))
-        via_plan = replay_pages(read_table(spark, folder, "indicator_pages"))
-        assert sorted(via_source.collect()) == sorted(via_plan.collect())
+    # Made-up captures: two indicators of 30 and 3 pages, some responses captured twice.
+    rows = [(c, p, _page({"pages": n}, [p])) for c, n in (("A", 30), ("B", 3)) for p in range(1, n + 1)]
+    captured = spark.createDataFrame(rows + rows[:5], "indicator_code string, page int, body string")
+    pages = replay_pages(captured, max_concurrency=3)
+    runs = [[(r["indicator_code"], r["page"]) for r in part] for part in pages.rdd.glom().collect()]
+    assert len(runs) <= 3 and sorted(sum(runs, [])) == [(c, p) for c, p, _ in rows]
+    ends = sorted((min(run), max(run)) for run in runs if run)
+    assert all(a[1] < b[0] for a, b in zip(ends, ends[1:]))
 
 
 def test_captured_replay_failures(spark):
