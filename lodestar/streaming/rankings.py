@@ -1,10 +1,9 @@
 """Keep the category ranking of every place's latest version current on a stream.
 
-Each micro-batch upserts the place store, then re-ranks only the categories
-the batch touched: the new categories of the places it changed and the
-categories those places left, which may now be empty.  The ranking table is
-split into hash buckets of the category, and only the buckets of these
-categories are read and replaced.  Ranks are recomputed with the skew-safe
+Each micro-batch re-ranks only the categories it touched: the new categories of
+the places it changed and the categories those places left, which may now be empty.
+The place store is split into hash buckets of the place and the ranking table into
+hash buckets of the category, and only the buckets concerned are read and replaced.  Ranks are recomputed with the skew-safe
 ``rank_places``, so a hot category costs an aggregation of its rows, not a
 sort of them in one task.  Replaying a batch gives the same tables.
 """
@@ -45,22 +44,18 @@ class RankingTable:
         self.table = BucketTable(table, RANKING_COLUMNS, "category", buckets)
 
     def update(self, batch: DataFrame) -> None:
+        # The store is updated last: until then it shows where the batch's places were,
+        # so a replay after a stop finds the categories that they left.
         spark = batch.sparkSession
-        # Ranks and store are separate tables, so after a stop between their updates the
-        # ranks still show where the batch's places were, and a replay finds them there.
-        moved = batch.select("placeId").distinct()
-        self.store.upsert(batch)
-        fresh = ranking_rows(self.store.read(spark).join(moved, "placeId", "left_semi"))
-        categories = fresh.select("category")
-        if self.table.exists(spark):
-            left = self.table.read(spark).join(moved, "placeId", "left_semi").select("category")
-            categories = categories.unionByName(left)
-        places = categories.select(*[F.lit(None).alias(c) for c in RANKING_COLUMNS if c != "category"], "category")
+        rows = batch.select(*self.store.table.columns)
+        moved = rows.select("placeId").distinct()
+        held = self.store.table.read(spark, self.store.touched(rows)).join(moved, "placeId", "left_semi")
+        fresh = storage.stored(ranking_rows(self.store.merge(held.unionByName(rows))), "moved-places")
+        places = fresh.unionByName(ranking_rows(held)).withColumn("rating_rank", F.lit(0).cast("bigint"))
         touched = buckets_of(self.table.with_bucket(places))
-        if self.table.exists(spark):
-            kept = self.table.read(spark, touched).join(moved, "placeId", "left_anti").drop("rating_rank")
-            fresh = kept.unionByName(fresh)
-        self.table.replace(rank_places(fresh), touched)
+        self.table.update(spark, touched, lambda kept: rank_places(
+            kept.join(moved, "placeId", "left_anti").drop("rating_rank").unionByName(fresh)))
+        self.store.upsert(batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark)

@@ -89,7 +89,7 @@ def test_stop_before_the_switch_keeps_the_old_rows(spark, sf0001, monkeypatch):
     sql = type(spark).sql
 
     def stop(self, text, *args, **kwargs):
-        if text.startswith("CREATE OR REPLACE VIEW"):
+        if text.startswith("ALTER TABLE") and " ADD " in text:
             raise RuntimeError("stopped")
         return sql(self, text, *args, **kwargs)
 
@@ -100,3 +100,59 @@ def test_stop_before_the_switch_keeps_the_old_rows(spark, sf0001, monkeypatch):
     assert sorted(store.read(spark).collect(), key=str) == before
     store.upsert(items)
     assert store.read(spark).count() == items.select("placeId").distinct().count()
+
+
+def test_stop_after_the_switch_leaves_no_row_twice(spark, sf0001, monkeypatch):
+    items = read_table(spark, sf0001, "crawl_items")
+    store = PlaceStore(f"{_db(spark)}.store", buckets=4)
+    store.upsert(items.where(F.col("runId") < "m"))
+    sql = type(spark).sql
+
+    def stop(self, text, *args, **kwargs):
+        if " DROP " in text:
+            raise RuntimeError("stopped")
+        return sql(self, text, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "sql", stop)
+        with pytest.raises(RuntimeError):
+            store.upsert(items)
+    places = items.select("placeId").distinct().count()
+    assert store.read(spark).count() == places
+    store.upsert(items.limit(1))
+    store.upsert(items)
+    assert spark.table(store.table.name).count() == places
+
+
+def _store_rows(spark, names):
+    # Made-up places, all in one bucket.
+    return spark.createDataFrame([(n, 1, "r") for n in names], "placeId string, scrapedAt int, runId string")
+
+
+def test_two_writers_keep_each_others_rows(spark):
+    columns = ["placeId", "scrapedAt", "runId"]
+    store = PlaceStore(f"{_db(spark)}.store", columns, buckets=1)
+    store.upsert(_store_rows(spark, ["a"]))
+    # While one writer merges its row, others replace the same bucket once, then twice.
+    waiting = [["b"], ["c", "d"]]
+    merge = store.merge
+
+    def interrupted(rows):
+        if waiting:
+            for name in waiting.pop(0):
+                PlaceStore(store.table.name, columns).upsert(_store_rows(spark, [name]))
+        return merge(rows)
+
+    store.merge = interrupted
+    store.upsert(_store_rows(spark, ["e"]))
+    assert sorted(r["placeId"] for r in spark.table(store.table.name).collect()) == ["a", "b", "c", "d", "e"]
+
+
+def test_reading_does_not_slow_down_with_updates(spark):
+    store = PlaceStore(f"{_db(spark)}.store", ["placeId", "scrapedAt", "runId"], buckets=2)
+    for n in range(12):
+        store.upsert(_store_rows(spark, ["a", "b", "c"]))
+        if n in (0, 11):
+            files = store.read(spark).inputFiles()
+            assert len(files) <= 2, files
+    assert spark.sql(f"SHOW PARTITIONS {store.table.name}").count() == 2
