@@ -17,8 +17,9 @@ out pairs that agree by a passage only.
    A pair is compared only if it shares the smaller ``m`` of the two.
 4. Each class is first compared with the most typical class among those that
    share its shingles.  In a large group of near copies this joins nearly all.  Then
-   only pairs that are still apart are compared, so a group costs about its size
-   and not its square.
+   only pairs that are still apart are compared, and two texts near the same typical
+   class only if they share what it lacks or fit it well enough.  So a group costs about
+   its size and not its square.
 
 Shingles and sets are compared by 64-bit hash.  A document with fewer than five
 words has its whole sequence as its one shingle; null text and text without words
@@ -34,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.llm.staging import stored, text_of
+from lodestar.llm.staging import maybe_listed, stored, text_of
 from lodestar.llm.word_hash import WHITE_SPACE, mixed, window_hashes, word_hashes
 from lodestar.sources.tables import read_table
 
@@ -45,6 +46,10 @@ FIRST_MATCHES_PERCENT = 10
 MAX_MATCHES = 16
 # Cost of comparing two sets, in shingles read.
 COMPARE_COST = 50
+# A set this similar to its head is described by what it holds beyond the head.
+NEAR_PERCENT = 60
+
+SIMILAR = f"100 * common >= {PERCENT} * union"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -53,7 +58,8 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     runs = window_hashes(words, SHINGLE_WORDS)
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if b - a >= SHINGLE_WORDS:
-            yield np.unique(runs[a:b - SHINGLE_WORDS + 1])
+            found = np.sort(runs[a:b - SHINGLE_WORDS + 1])
+            yield found[np.append(True, found[1:] != found[:-1])]
         else:
             yield window_hashes(words[a:b], b - a) if b > a else words[:0]
 
@@ -126,7 +132,8 @@ def full_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
                     [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
                     ["id", "n", "shingles"])
 
-    chosen = documents.select(F.col("doc_id").alias("id"), text_of().alias("text")).join(ids, "id", "left_semi")
+    texts = documents.select(F.col("doc_id").alias("id"), text_of().alias("text"))
+    chosen = maybe_listed(texts, ids, "id").filter("listed").drop("listed").join(ids, "id", "left_semi")
     return chosen.mapInArrow(run, "id long, n long, shingles array<long>").dropDuplicates(["id"])
 
 
@@ -164,13 +171,17 @@ def adaptive_prefixes(sets: DataFrame) -> DataFrame:
                          (F.col("at") < F.col("as_smaller")).alias("short"))
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (columns a, b) whose whole sets are similar enough."""
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (columns a, b) with both whole sets, their shingles in ``common`` and in the ``union``."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("left", "right")))
-    union = F.size("left") + F.size("right") - F.col("common")
-    return both.filter(100 * F.col("common") >= PERCENT * union).select("a", "b")
+    return both.withColumn("union", F.size("left") + F.size("right") - F.col("common"))
+
+
+def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose whole sets are similar enough."""
+    return compared(pairs, sets).filter(SIMILAR).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -209,24 +220,41 @@ def head_pairs(prefixes: DataFrame) -> DataFrame:
     return counted.groupBy(F.col("id").alias("a")).agg(F.max_by("head", "votes").alias("b"))
 
 
-def apart_pairs(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+def beyond_heads(heads: DataFrame) -> DataFrame:
+    """Postings of the shingles that a set holds beyond its head, where others with that head hold them too."""
+    own = heads.select("id", "n", "head", "with_head", F.explode("beyond").alias("shingle")).withColumn(
+        "shingle", F.xxhash64("head", "shingle"))
+    shared = own.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1").select("shingle")
+    return own.join(shared, "shingle").select(
+        "*", F.lit(1).alias("matches"), F.lit(0).alias("at"), F.col("n").alias("after"), F.lit(True).alias("short"), F.lit(True).alias("outer"))
+
+
+def apart_pairs(prefixes: DataFrame, groups: DataFrame, heads: DataFrame) -> DataFrame:
     """Pairs in different groups that share enough prefix shingles.
 
     In each shingle's list the largest group is set against the others; members of
     that group are never paired with each other.  The smaller set of a pair must
     hold the shingle in its short prefix.
+
+    Two sets near the same head share at most as much of it as either has.  Where that is
+    too little for a link, they must share a shingle beyond the head, and only such
+    shingles pair them.
     """
-    placed = stored(prefixes.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "link-prefixes")
+    inner = prefixes.drop("own").join(heads.select("id", "head", "with_head"), "id", "left").withColumn("outer", F.lit(False))
+    placed = stored(inner.unionByName(beyond_heads(heads)).join(groups, "id", "left").withColumn(
+        "component", F.coalesce("component", "id")), "link-prefixes")
     sizes = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = sizes.groupBy("shingle").agg(F.max(F.struct("size", "component"))["component"].alias("largest"),
                                            F.count(F.lit(1)).alias("groups")).filter("groups > 1").drop("groups")
     lists = placed.join(largest, "shingle").withColumn("outside", F.col("component") != F.col("largest"))
-    smaller = lists.filter("short").select("shingle", "outside", *[F.col(c).alias(f"small_{c}") for c in ("id", "n", "matches", "component", "at", "after")])
+    smaller = lists.filter("short").select("shingle", "outside", *[
+        F.col(c).alias(f"small_{c}") for c in ("id", "n", "matches", "component", "at", "after", "head", "with_head")])
     # What stands before and after a common shingle bounds what the two sets can share.
     reach = F.least("at", "small_at") + 1 + F.least("after", "small_after")
+    enough = lambda common: (100 + PERCENT) * common >= PERCENT * (F.col("n") + F.col("small_n"))
+    need_more = F.coalesce((F.col("head") == F.col("small_head")) & ~enough(F.least("with_head", "small_with_head")), F.lit(False))
     fits = ((F.struct("small_n", "small_id") < F.struct("n", "id")) & _similar_size(F.col("n"), F.col("small_n"))
-            & (F.col("component") != F.col("small_component"))
-            & ((100 + PERCENT) * reach >= PERCENT * (F.col("n") + F.col("small_n"))))
+            & (F.col("component") != F.col("small_component")) & enough(reach) & (need_more == F.col("outer")))
     pair = smaller.filter("outside").drop("outside").join(lists, "shingle").filter(fits).drop("outside").unionByName(
         smaller.filter("not outside").drop("outside").join(lists.filter("outside"), "shingle").filter(fits).drop("outside"))
     counted = pair.groupBy(F.col("id").alias("a"), F.col("small_id").alias("b")).agg(
@@ -241,8 +269,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     ids = classes.join(possible_links(documents), "name").select("id")
     sets = stored(full_sets(documents, ids), "link-sets")
     prefixes = stored(adaptive_prefixes(sets), "link-prefixes")
-    first = stored(linked(head_pairs(prefixes), sets), "links")
-    rest = stored(linked(apart_pairs(prefixes, components(first)), sets), "links")
+    near = compared(head_pairs(prefixes), sets).filter(100 * F.col("common") >= NEAR_PERCENT * F.col("union"))
+    heads = stored(near.select(F.col("a").alias("id"), F.col("b").alias("head"), F.size("left").cast("long").alias("n"), "common", "union",
+                               F.col("common").alias("with_head"), F.array_except("left", "right").alias("beyond")), "link-heads")
+    first = heads.filter(SIMILAR).select(F.col("id").alias("a"), F.col("head").alias("b"))
+    rest = stored(linked(apart_pairs(prefixes, components(first), heads), sets), "links")
     groups = classes.join(components(first.union(rest)), "id").select("name", "component")
     return named.join(classes, "name", "left").join(groups, "name", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "id", "doc_id").alias("component_id"))
@@ -255,5 +286,7 @@ def link_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents without those that have a near copy with a smaller id."""
-    copies = near_duplicates(documents.select("doc_id", "text")).filter("component_id < doc_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    copies = stored(near_duplicates(documents.select("doc_id", "text")).filter("component_id < doc_id").select("doc_id"), "link-copies")
+    rows = maybe_listed(documents.select(F.col("doc_id").alias("row_id"), F.struct("*").alias("row")), copies.toDF("row_id"), "row_id")
+    unsure = rows.filter("listed").join(copies, F.col("row_id") == F.col("doc_id"), "left_anti")
+    return rows.filter("not listed").unionByName(unsure).select("row.*")
