@@ -39,8 +39,8 @@ PRICING_ROUNDS = 100
 LEARNING_RATE = 4.0
 # Pieces of one length are numbered in this many groups, so that a common length spans tasks.
 SALTS = 64
-# Words whose token ids a worker keeps.
-CACHED_WORDS = 1_500_000
+# Words after which a worker forgets those it has not met since it last did so.
+CACHED_WORDS = 400_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -56,7 +56,10 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     def _parts(self, word: str) -> tuple[str, str]:
         """The word without a first capital and without the stop or comma after it, and these.
@@ -68,18 +71,37 @@ class WordEncoder:
         return (core[0].lower() if core[:1].isascii() else core[:1]) + core[1:], word[len(core):]
 
     def _learn(self, words: set[str]) -> None:
-        parts = {w: self._parts(w) for w in words}
-        new = list({p for pair in parts.values() for p in pair if p not in self.known})
-        for i in range(0, len(new), 20_000):
-            some = new[i:i + 20_000]
-            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, "<u4").tobytes()
+        held = words & self.older.keys()
+        self.known.update({w: self.older[w] for w in held})
+        parts = {w: self._parts(w) for w in words - held}
+        new = {p for pair in parts.values() for p in pair if p not in self.known}
+        letters = [p for p in new if p.isalpha()]
+        for i in range(0, len(letters), 5_000):
+            self._learn_together(letters[i:i + 5_000])
+        self._learn_singly([p for p in new if not p.isalpha()])
         self.known.update({w: self.known[core] + self.known[tail] for w, (core, tail) in parts.items()})
 
+    def _learn_together(self, words: list[str]) -> None:
+        """Encode words of letters as one text; each ends with the one token that ends a word."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) != len(words):
+            return self._learn_singly(words)
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist()):
+            self.known[word] = data[start:end]
+            start = end
+
+    def _learn_singly(self, words: list[str]) -> None:
+        for i in range(0, len(words), 20_000):
+            some = words[i:i + 20_000]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, "<u4").tobytes()
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
+            self.known, self.older = {"": b""}, self.known
         self._learn({w for words in split for w in words if w and w not in self.known})
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
