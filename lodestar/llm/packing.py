@@ -58,6 +58,10 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all known words, so that an idle worker holds no memory for them."""
         self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
 
@@ -109,7 +113,7 @@ class WordEncoder:
 
 @functools.cache
 def encoder_of(path: str) -> WordEncoder:
-    """One encoder for each worker process, so that tasks share its known words."""
+    """One encoder for each worker process; its tasks share the vocabulary."""
     return WordEncoder(path)
 
 
@@ -148,6 +152,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPAC
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays(columns, names[:len(columns)])
+        encoder.forget()
 
     schema = PIECES + (", ids array<int>" if with_ids else "")
     names = [x.split()[0] for x in schema.split(", ")]
