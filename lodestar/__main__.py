@@ -3,7 +3,7 @@
     python -m lodestar JOB FOLDER [--set NAME=VALUE ...] [--output PATH] [--format parquet|csv|json] [--show N]
 
 JOB is the name of a function in ``lodestar.jobs.places``,
-``lodestar.jobs.indicators`` or ``lodestar.jobs.streams``; FOLDER holds the
+``lodestar.jobs.indicators``, ``lodestar.jobs.markets`` or ``lodestar.jobs.streams``; FOLDER holds the
 stored tables.  --set gives a parameter of the job, such as the folder or database it
 stores its tables in, the stages to skip or its fill values; lists and numbers are
 written as JSON.  The result is written to --output (an existing output is replaced only with
@@ -19,11 +19,11 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from lodestar.jobs import indicators, places, streams
+from lodestar.jobs import indicators, markets, places, streams
 
 
 def find_job(name: str):
-    for module in (places, indicators, streams):
+    for module in (places, indicators, markets, streams):
         fn = getattr(module, name, None)
         if callable(fn) and inspect.isfunction(fn) and not name.startswith("_") \
                 and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]:

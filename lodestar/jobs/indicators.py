@@ -20,7 +20,7 @@ from lodestar.sinks.tables import sink_lake as write_lake
 from lodestar.sources.captured import replay_pages
 from lodestar.sources.files import scan_csv_text
 from lodestar.sources.paged_api import read_paged_api
-from lodestar.sources.tables import read_table, table_path
+from lodestar.sources.tables import read_table
 
 # ----------------------------------------------------------- SQL building blocks
 
@@ -473,3 +473,29 @@ SELECT coalesce(hy.Country_Code, fy.Country_Code) AS Country_Code,
 FROM hy FULL JOIN fy ON hy.Country_Code = fy.Country_Code
 LEFT JOIN b ON b.Country_Code = coalesce(hy.Country_Code, fy.Country_Code)
 """
+
+
+def indicator_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely every indicator that the API offers follows the development index."""
+    records = envelope.unnest_page_envelope(read_table(spark, folder, "indicator_pages"))
+    fetched = records.select(F.from_json("record", OBSERVATION).alias("r")).select("r.*")
+    return ind.screen_indicators(fetched, read_table(spark, folder, "hdi_file"))
+
+
+INDICATOR_SCREENING_SQL = f"""
+WITH page_records AS (
+  SELECT unnest(json_extract(body, '$[1][*]')) AS r FROM indicator_pages WHERE {_RECORDS_IN_BODY} > 0),
+v AS (
+  SELECT {_code("r->>'countryiso3code'")} AS c, {_year("(r->>'date')")} AS y, r->'indicator'->>'id' AS i,
+         max(TRY_CAST(r->>'value' AS DOUBLE)) AS x FROM page_records GROUP BY ALL),
+p AS (
+  SELECT i, c, x, h.HDI_Value AS y, x - avg(x) OVER w AS x_within, h.HDI_Value - avg(h.HDI_Value) OVER w AS y_within
+  FROM v JOIN ({_HDI_SQL}) h ON c = h.Country_Code AND y = h.Year
+  WHERE i IS NOT NULL AND x IS NOT NULL AND h.HDI_Value IS NOT NULL
+  WINDOW w AS (PARTITION BY i, c))
+SELECT i AS Indicator_Code, count(DISTINCT c) AS countries, count(*) AS pairs,
+       CASE WHEN least(var_pop(x) / avg(x * x), var_pop(y) / avg(y * y)) > 1e-24 THEN corr(x, y) END AS pearson_r,
+       CASE WHEN least(var_pop(x_within) / avg(x * x), var_pop(y_within) / avg(y * y)) > 1e-24
+            THEN corr(x_within, y_within) END AS within_r
+FROM p GROUP BY i
+"""

@@ -7,7 +7,7 @@ normalised three-letter country code and an integer year before the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.keys import country_code, year_from_text
@@ -251,3 +251,30 @@ def indicator_revisions(landed: DataFrame, fresh: DataFrame) -> DataFrame:
               .otherwise("revised"))
     return (old.join(new, OBSERVATION_KEY, "full").where(~F.col("old_value").eqNullSafe(F.col("new_value")))
             .select(*OBSERVATION_KEY, "old_value", "new_value", change.alias("change")))
+
+
+def _correlation(x: str, y: str) -> Column:
+    """Pearson correlation; NULL where a side only varies by rounding."""
+    def varies(c: str) -> Column:
+        whole = F.col(c.removesuffix("_within"))
+        return F.var_pop(c) > 1e-24 * F.avg(whole * whole)
+
+    return F.when(varies(x) & varies(y), F.try_divide(
+        F.covar_pop(x, y), F.sqrt(F.var_pop(x)) * F.sqrt(F.var_pop(y))))
+
+
+def screen_indicators(records: DataFrame, hdi_text: DataFrame) -> DataFrame:
+    """How closely each indicator follows the development index.
+
+    ``pearson_r`` compares all country-years; ``within_r`` compares their distances from
+    the country's mean, so that lasting differences between countries don't count.
+    """
+    values = _largest_values(records, "x").dropna(subset=["x"])
+    index = normalize_hdi(hdi_text).select("Country_Code", "Year", F.col("HDI_Value").alias("y")).dropna()
+    pairs = values.join(index, ["Country_Code", "Year"])
+    means = pairs.groupBy("Indicator_Code", "Country_Code").agg(F.avg("x").alias("x_mean"), F.avg("y").alias("y_mean"))
+    centred = pairs.join(means, ["Indicator_Code", "Country_Code"]).withColumns(
+        {"x_within": F.col("x") - F.col("x_mean"), "y_within": F.col("y") - F.col("y_mean")})
+    return centred.groupBy("Indicator_Code").agg(
+        F.count_distinct("Country_Code").alias("countries"), F.count(F.lit(1)).alias("pairs"),
+        _correlation("x", "y").alias("pearson_r"), _correlation("x_within", "y_within").alias("within_r"))

@@ -21,15 +21,16 @@ from lodestar.operators.cleaning import (
     backfill_main_type,
     clean_places,
     derive_category,
+    fill_defaults,
     require_columns,
     typed_clean_places,
 )
-from lodestar.operators.normalize import cap_places_per_query, newest_first, normalize_places
+from lodestar.operators.normalize import cap_places_per_query, flat_places, newest_first, normalize_places
 from lodestar.operators.ranking import preview_ranked, rank_places, sort_ranked
-from lodestar.schemas import RAW_PLACE
+from lodestar.schemas import FLAT_EXPORT_FIELDS, RAW_PLACE
 from lodestar.sinks.files import sink_csv, sink_csv_report, sink_raw_json
 from lodestar.sinks.tables import table_ctas, table_replace
-from lodestar.sources.files import scan_csv_text, scan_jsonl
+from lodestar.sources.files import scan_csv_text, scan_json_array, scan_jsonl
 from lodestar.sources.tables import scan_table
 
 log = logging.getLogger(__name__)
@@ -195,6 +196,20 @@ def places_end_to_end(spark: SparkSession, items: DataFrame | None, work_dir: st
         return load_and_rank(spark, clean, database, path, empty_is_null=False)
 
 
+def rank_flat_export(spark: SparkSession, path: str, work_dir: str, database: str, rating: float | None = None,
+                     reviews: int | None = None) -> DataFrame:
+    """Clean, load and rank the crawler's flat export, a JSON array file, as ``places_end_to_end`` does its items.
+
+    The clean file and the report are ``clean`` and ``report`` in ``work_dir``; a rerun replaces them.
+    """
+    clean = fill_defaults(flat_places(scan_json_array(spark, path, FLAT_EXPORT_FIELDS)), rating, reviews)
+    with storage.replacing(spark, f"{work_dir}/clean") as folder:
+        sink_csv(clean, folder, bom=True)
+    text = scan_csv_text(spark, f"{work_dir}/clean", bare_is_null=True)
+    with storage.replacing(spark, f"{work_dir}/report") as folder:
+        return load_and_rank(spark, text, database, folder, empty_is_null=False)
+
+
 def ranking_report_script(spark: SparkSession, clean_text: DataFrame, database: str,
                           report_path: str | None = None, preview_rows: int = 20,
                           mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:

@@ -39,6 +39,13 @@ RAW_PLACE_FIELDS = [
 ]
 RAW_PLACE = columns_ddl(RAW_PLACE_FIELDS)
 
+# One record of the crawler's flat dataset export.
+FLAT_EXPORT_FIELDS = [
+    ("title", "string"), ("totalScore", "double"), ("reviewsCount", "bigint"), ("street", "string"), ("city", "string"),
+    ("state", "string"), ("countryCode", "string"), ("website", "string"), ("phone", "string"),
+    ("categoryName", "string"), ("url", "string"),
+]
+
 # The eight columns of the clean place file, in file order.
 CLEAN_COLUMNS = [
     "place_id", "name", "rating", "user_ratings_total",

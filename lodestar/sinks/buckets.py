@@ -34,14 +34,19 @@ class BucketTable:
     def __init__(self, name: str, columns: list[str], key: str, buckets: int):
         self.name, self.columns, self.key, self.buckets = name, list(columns), key, buckets
 
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        """``df`` with the table's columns and the ``bucket`` of each row; makes the table if there is none."""
+    def make(self, df: DataFrame) -> None:
+        """Make the table, without rows, if there is none; its columns have the types they have in ``df``."""
         spark, rows = df.sparkSession, df.select(*self.columns)
         if not spark.catalog.tableExists(self.name):
             columns = rows.schema.toDDL().replace(" NOT NULL", "")
             spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, bucket INT, version BIGINT) USING parquet "
                       f"PARTITIONED BY (bucket, version) LOCATION '{storage.new_run_dir(spark, 'buckets')}' "
                       f"TBLPROPERTIES ('{_BUCKETS}' = '{self.buckets}')")
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        """``df`` with the table's columns and the ``bucket`` of each row; makes the table if there is none."""
+        self.make(df)
+        spark, rows = df.sparkSession, df.select(*self.columns)
         buckets = int(spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_BUCKETS}')").first()["value"])
         return rows.withColumn("bucket", F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int"))
 

@@ -36,8 +36,8 @@ def csv_write_options(line_sep: str = "\n") -> dict[str, str]:
 
 
 def sink_csv(df: DataFrame, path: str, bom: bool = True, line_sep: str = "\n",
-             mode: str = "errorifexists") -> None:
-    """Write a headed UTF-8 CSV folder.
+             mode: str = "errorifexists", partition_by: str | None = None) -> None:
+    """Write a headed UTF-8 CSV folder, or one for each value of ``partition_by``.
 
     Arrays are rendered before this call (see ``types_as_text``).  With ``bom``
     each part starts with U+FEFF, which readers drop from the first column name.
@@ -46,7 +46,7 @@ def sink_csv(df: DataFrame, path: str, bom: bool = True, line_sep: str = "\n",
     if bom:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
-    out.write.mode(mode).options(**csv_write_options(line_sep)).csv(path)
+    out.write.mode(mode).options(**csv_write_options(line_sep)).partitionBy(*[partition_by] if partition_by else []).csv(path)
 
 
 def sink_csv_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -54,13 +54,13 @@ def sink_csv_report(df: DataFrame, path: str, mode: str = "errorifexists") -> No
     sink_csv(df, path, bom=False, line_sep="\r\n", mode=mode)
 
 
-def sink_raw_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def sink_raw_json(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
     """Write nested records as JSON Lines.
 
     Every line holds every key, NULLs written as null; text is not escaped to
     ASCII.
     """
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    df.write.mode(mode).option("ignoreNullFields", "false").partitionBy(*[partition_by] if partition_by else []).json(path)
 
 
 def sink_jsonl_text(records: DataFrame, path: str, column: str = "record",

@@ -95,6 +95,22 @@ def file_system(spark: SparkSession, path: str):
     return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), place
 
 
+def take_place(spark: SparkSession, fresh: str, target: str) -> None:
+    """Move the folder ``fresh`` to ``target``; what stood there moves to ``_earlier`` beside it."""
+    parent, _, name = target.rstrip("/").rpartition("/")
+    mark = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    files, place = file_system(spark, target)
+    new, aside = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (fresh, f"{parent}/_earlier/{mark}"))
+    files.mkdirs(aside.getParent())
+    held = files.exists(place)
+    if held and not files.rename(place, aside):
+        raise OSError(f"cannot move {target} aside; the new output is at {fresh}")
+    if not files.rename(new, place):
+        if held:
+            files.rename(aside, place)
+        raise OSError(f"cannot move the new output from {fresh} to {target}")
+
+
 @contextmanager
 def replacing(spark: SparkSession, target: str) -> Iterator[str]:
     """A new folder to write to, which takes the place of ``target`` when the block ends.
@@ -104,19 +120,10 @@ def replacing(spark: SparkSession, target: str) -> Iterator[str]:
     readers pass over folders of that name.
     """
     parent, _, name = target.rstrip("/").rpartition("/")
-    mark = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    files, fresh = file_system(spark, f"{parent}/_unfinished/{mark}")
-    place, aside = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (target, f"{parent}/_earlier/{mark}"))
+    files, fresh = file_system(spark, f"{parent}/_unfinished/{name}-{uuid.uuid4().hex[:12]}")
     try:
         yield fresh.toString()
     except BaseException:
         files.delete(fresh, True)
         raise
-    files.mkdirs(aside.getParent())
-    held = files.exists(place)
-    if held and not files.rename(place, aside):
-        raise OSError(f"cannot move {target} aside; the new output is at {fresh}")
-    if not files.rename(fresh, place):
-        if held:
-            files.rename(aside, place)
-        raise OSError(f"cannot move the new output from {fresh} to {target}")
+    take_place(spark, fresh.toString(), target)

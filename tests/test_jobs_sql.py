@@ -4,13 +4,13 @@ import os
 
 import pytest
 
-from lodestar.jobs import indicators, places, streams
+from lodestar.jobs import indicators, markets, places, streams
 from tests.compare import assert_same, duck
 
 
 def _pairs():
     out = []
-    for module in (places, indicators, streams):
+    for module in (places, indicators, markets, streams):
         for const in dir(module):
             if const.endswith("_SQL") and not const.startswith("_") and getattr(module, const):
                 job = getattr(module, const[:-4].lower(), None)
