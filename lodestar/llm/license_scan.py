@@ -3,7 +3,8 @@
 Two ways work together.  Naming phrases such as "mit license" are located word
 by word.  License texts are found as set-similarity join: a stretch of words
 matches a notice when it holds at least ``MIN_CONTAINMENT`` of the notice's
-distinct words, and what sets the license apart from its relatives.
+distinct words, and what sets the license apart from its relatives.  Notices of fewer
+than ``LOOSE_WORDS`` words must stand there word for word, but for "the".
 
 Stretches are twice as long as the notice and start every half of its length,
 wherever lines end, so a wrapped notice is found as well.  The join is exact and
@@ -31,6 +32,8 @@ NOT_WORD = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 MIN_CONTAINMENT = 0.8
+# Notices of fewer words say too little to be told by their words alone: they must stand word for word.
+LOOSE_WORDS = 12
 
 
 def notice_words(text: str) -> list[str]:
@@ -58,7 +61,8 @@ def _containments(notices: list[Notice], threshold: float) -> Column:
         distinct = sorted(set(words))
         vocabulary.update(distinct)
         step = math.ceil(len(words) / 2)
-        rows.append(F.struct(F.array(*map(F.lit, distinct)).alias("words"), F.lit(notice.name).alias("name"),
+        name = notice.name if len(words) >= LOOSE_WORDS else f" {' '.join(words)} ".replace(" the ", " (the )?")
+        rows.append(F.struct(F.array(*map(F.lit, distinct)).alias("words"), F.lit(name).alias("name"),
                              F.lit(math.ceil(threshold * len(distinct) - 1e-9)).alias("needed"),
                              F.lit(f"(?: [^ ]+ ){{1,{step}}}").alias("piece")))
     held = F.array_intersect(F.array(*map(F.lit, sorted(vocabulary))), F.split("spaced", " "))

@@ -169,6 +169,15 @@ def test_license_notices_keep_their_own_label(spark):
     assert {text: texts_only(got[i]) for i, text in enumerate(cases)} == {text: texts_only(label) for text, label in cases.items()}
 
 
+def test_words_of_a_short_notice_in_other_order_are_no_notice(spark):
+    # Made-up sentences that hold the words of short notices.
+    texts = ["Spark 4 was released by the Apache foundation under new management",
+             "The permit was released by the city; under bsd the license plate", "Released under Apache License."]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_scan.scan(df, "doc_id").collect()}
+    assert got[0] == got[1] == "" and "text:released-apache" in got[2]
+
+
 def test_wrapped_license_notices(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
            " documentation files (the \"Software\"), to deal in the Software without restriction")
