@@ -53,15 +53,16 @@ SIMILAR = f"100 * common >= {PERCENT} * union"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    words, bounds = word_hashes(texts, WHITE_SPACE)
-    runs = window_hashes(words, SHINGLE_WORDS)
-    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        if b - a >= SHINGLE_WORDS:
-            found = np.sort(runs[a:b - SHINGLE_WORDS + 1])
-            yield found[np.append(True, found[1:] != found[:-1])]
-        else:
-            yield window_hashes(words[a:b], b - a) if b > a else words[:0]
+    """The sorted distinct shingle hashes of each text, worked out for some hundred texts at a time."""
+    for at in range(0, len(texts), 500):
+        words, bounds = word_hashes(texts.slice(at, 500), WHITE_SPACE)
+        runs = window_hashes(words, SHINGLE_WORDS)
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            if b - a >= SHINGLE_WORDS:
+                found = np.sort(runs[a:b - SHINGLE_WORDS + 1])
+                yield found[np.append(True, found[1:] != found[:-1])]
+            else:
+                yield window_hashes(words[a:b], b - a) if b > a else words[:0]
 
 
 def set_name(shingles: np.ndarray) -> int:
