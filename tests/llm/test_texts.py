@@ -98,7 +98,7 @@ def test_suffix_array_matches_sorting():
         assert array.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_contamination_matches_every_window(spark, docs, rows, empty):
+def test_contamination_matches_every_window(spark, docs, rows, empty, monkeypatch):
     long = " ".join(WHITE.findall(rows[0][1])[20:45])
     bench = spark.createDataFrame([(1, long), (2, long.upper()), (3, "ONE, two three"), (4, None), (5, "--")], "item_id long, text string")
     windows = {}
@@ -117,11 +117,31 @@ def test_contamination_matches_every_window(spark, docs, rows, empty):
                     items |= windows[tuple(words[k:k + size])]
         assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == (len(words), len(hit), sorted(items))
     assert got[0].longest_match == 25
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 20)
+    in_blocks = decontamination.with_matches(docs, bench, ["doc_id"])
+    assert {r.kept.doc_id: r for r in in_blocks.collect()} == got
     clean = decontamination.remove_contaminated(docs, bench)
     assert clean.schema == docs.schema and {r.doc_id for r in clean.collect()} == {i for i in got if not got[i].n_hit}
     assert decontamination.remove_contaminated(empty, bench).count() == 0
 
 
+def test_word_suffixes_match_sorting():
+    rng = random.Random(3)
+    for n in range(100):
+        texts = [[rng.randint(1, 1 + n % 4) for _ in range(rng.randint(0, 30))] for _ in range(rng.randint(0, 5))]
+        texts += texts[:n % 3]
+        words = np.array([w for t in texts for w in t], dtype=np.uint64)
+        bounds = np.cumsum([0] + [len(t) for t in texts])
+        suffixes = [t[k:] for t in texts for k in range(len(t))]
+        array = decontamination.SuffixArray(words, bounds)
+        assert [suffixes[i] for i in array.places] == sorted(suffixes)
+        asked = np.array([rng.randint(1, 4) for _ in range(12)], dtype=np.uint64)
+        run, first, last = array.find(asked, np.arange(10), np.full(10, 3))
+        got = {r: sorted(array.places[a:b].tolist()) for r, a, b in zip(run.tolist(), first, last)}
+        want = {r: [i for i, x in enumerate(suffixes) if x[:3] == asked[r:r + 3].tolist()] for r in range(10)}
+        assert got == {r: places for r, places in want.items() if places}
+
+
 def test_quality_measures(docs, rows, empty):
     measured = quality.measure(docs)
     got = {r.row.doc_id: r for r in measured.collect()}
