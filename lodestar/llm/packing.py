@@ -7,10 +7,11 @@ that histogram and Spark then deals the pieces out by the plan.
 The plan comes from the configuration linear program: a configuration is a set
 of lengths that fit one sequence, and the program uses as few configurations as
 cover the histogram.  Multiplicative weights solve it: each round a knapsack
-dynamic program finds the configuration worth most at the present prices, and
-lengths it covers lose price.  The fractional solution is rounded down to whole
-sequences, and the lengths left over are packed longest first, each time with
-the longest length that still fits.
+dynamic program values every room at the present prices, which gives for each
+length the configuration worth most that holds it, and lengths lose price as they
+are covered.  The fractional solution is rounded down to whole sequences, and the
+few pieces left over are packed longest first, each time with the longest length
+that still fits.
 
 A document is its tokens and an end token.  One longer than the capacity is
 cut into full pieces and a shorter last one.  Null text is empty and gives
@@ -22,6 +23,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +39,8 @@ END_TOKEN = 1
 PRICING_ROUNDS = 100
 # How fast a length loses price once it is covered.
 LEARNING_RATE = 4.0
+# The program ends when a round covers no more than this share of the pieces still open.
+LEAST_GAIN = 0.01
 # Pieces of one length are numbered in this many groups, so that a common length spans tasks.
 SALTS = 64
 # Words after which a worker forgets those it has not met since it last did so.
@@ -159,35 +163,55 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPAC
     return documents.select("doc_id", text_of().alias("text")).mapInArrow(run, schema)
 
 
-def best_configuration(prices: np.ndarray) -> np.ndarray:
-    """Lengths of the most valuable set that fits; ``prices[n]`` is the value of length n."""
-    capacity = len(prices) - 1
-    best, chosen = np.zeros(capacity + 1), np.zeros(capacity + 1, dtype=int)
-    for room in range(1, capacity + 1):
+def knapsack_values(prices: np.ndarray) -> np.ndarray:
+    """Worth of the most valuable set of lengths for each room; ``prices[n]`` is the value of length n."""
+    present = np.flatnonzero(prices > 0)
+    value, best = prices[present], np.zeros(len(prices))
+    for room in range(1, len(prices)):
+        fits = np.searchsorted(present, room, "right")
+        best[room] = max(best[room - 1], (value[:fits] + best[room - present[:fits]]).max(initial=0.0))
+    return best
+
+
+def configuration_with(length: int, prices: np.ndarray, best: np.ndarray, left: np.ndarray) -> Counter[int] | None:
+    """The most valuable set that holds ``length``, fills a sequence and takes no more than is left, if one is found.
+
+    ``prices`` is minus infinity for lengths of which none is left.
+    """
+    prices, items, room = prices.copy(), Counter(), len(prices) - 1
+    while True:
+        items[length] += 1
+        room -= length
+        if left[length] < items[length] + 1:
+            prices[length] = -np.inf
+        if room == 0:
+            return items
         # Longest first, so equal values give few long pieces.
         values = prices[room:0:-1] + best[:room]
         k = int(values.argmax())
-        best[room], chosen[room] = values[k], room - k
-    found, room = [], capacity
-    while room > 0 and prices[chosen[room]] > 0:
-        found.append(chosen[room])
-        room -= chosen[room]
-    return np.array(found, dtype=int)
+        if values[k] == -np.inf:
+            return None
+        length = room - k
 
 
 def solve_configurations(counts: np.ndarray, rounds: int = PRICING_ROUNDS) -> list[tuple[np.ndarray, float]]:
     """Configurations with fractional numbers of uses that cover no length more than once over."""
-    lengths = np.arange(len(counts))
-    need = np.maximum(counts, 1).astype(float)
-    covered, used = np.zeros(len(counts)), []
-    for _ in range(rounds if counts.any() else 0):
-        prices = np.where(counts > 0, lengths * np.exp(-LEARNING_RATE * covered), 0.0)
-        items, times = np.unique(best_configuration(prices), return_counts=True)
-        step = float((need[items] / times).min())
-        covered[items] += step * times / need[items]
-        used.append((np.repeat(items, times), step))
-    scale = max(1.0, covered.max(initial=0.0))
-    return [(items, step / scale) for items, step in used]
+    lengths, left, used = np.arange(len(counts)), counts.astype(float), []
+    for _ in range(rounds):
+        covered = 1 - left / np.maximum(counts, 1)
+        prices = np.where(left >= 1, lengths * np.exp(-LEARNING_RATE * covered), -np.inf)
+        best, before = knapsack_values(prices), left.sum()
+        for length in np.flatnonzero(left >= 1)[::-1].tolist():
+            found = configuration_with(length, prices, best, left) if left[length] >= 1 else None
+            if found:
+                items, times = np.array(list(found)), np.array(list(found.values()))
+                uses = float((left[items] / times).min())
+                left[items] -= uses * times
+                prices[items[left[items] < 1]] = -np.inf
+                used.append((np.repeat(items, times), uses))
+        if before - left.sum() <= LEAST_GAIN * before:
+            break
+    return used
 
 
 def plan_sequences(counts: np.ndarray, rounds: int = PRICING_ROUNDS) -> list[tuple[np.ndarray, int]]:
@@ -202,10 +226,8 @@ def plan_sequences(counts: np.ndarray, rounds: int = PRICING_ROUNDS) -> list[tup
             left[kinds] -= uses * times
             plan.append((items, uses))
 
-    solution = solve_configurations(counts, rounds)
-    for items, amount in sorted(solution, key=lambda x: -x[1]):
-        if items.sum() == capacity:
-            use(items, int(amount))
+    for items, amount in solve_configurations(counts, rounds):
+        use(items, int(amount + 1e-6))
     while left.any():
         room, items = capacity, []
         present = np.flatnonzero(left)

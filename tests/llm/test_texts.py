@@ -230,6 +230,20 @@ def test_packing_round_trip(docs, rows, empty):
     assert packing.pack_table(empty, path).count() == 0
 
 
+@pytest.mark.parametrize("shortest, longest", [(1, 300), (1, 40), (90, 190), (160, 300), (300, 300)])
+def test_packing_plan_holds_every_piece(shortest, longest):
+    lengths = np.random.default_rng(4).integers(shortest, longest + 1, 5000)
+    counts = np.bincount(lengths, minlength=301)
+    plan = packing.plan_sequences(counts)
+    held = sum(uses * np.bincount(items, minlength=301) for items, uses in plan)
+    assert held.tolist() == counts.tolist() and all(items.sum() <= 300 for items, _ in plan)
+    # Pieces of more than half a sequence need one each.
+    bound = max(-(-lengths.sum() // 300), (lengths > 150).sum())
+    assert sum(uses for _, uses in plan) <= 1.02 * bound + 1
+    if shortest == 1:
+        assert sum(uses * len(items) for items, uses in packing.solve_configurations(counts)) > 0.8 * len(lengths)
+
+
 def test_token_counts(docs, rows, empty):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
