@@ -174,6 +174,30 @@ def test_license_scan(docs, rows, empty):
     assert license_scan.scan(empty, "doc_id").count() == 0
 
 
+def test_notices_match_every_stretch(spark):
+    rng = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(40)]
+    some = lambda n: [vocabulary[int(40 * rng.random() ** 2)] for _ in range(n)]
+    # Made-up notices, and texts that hold most, some or none of their words.
+    notices = [license_scan.Notice(f"n{i}", " ".join(some(rng.randint(12, 20)))) for i in range(5)]
+    texts = [some(rng.randint(0, 60)) for _ in range(60)]
+    for notice in notices * 8:
+        kept = [w for w in notice.text.split() if rng.random() < 0.85]
+        texts.append(some(rng.randint(0, 40)) + rng.sample(kept, len(kept)) + some(rng.randint(0, 40)))
+    want = {}
+    for i, words in enumerate(texts):
+        shares = {}
+        for notice in notices:
+            wanted, step = set(notice.text.split()), -(-len(notice.text.split()) // 2)
+            most = max((len(wanted & set(words[k:k + 4 * step])) for k in range(0, len(words), step)), default=0)
+            if 10 * most >= 8 * len(wanted):
+                shares[notice.label] = most / len(wanted)
+        want[i] = (",".join(sorted(shares)), max(shares.values(), default=0))
+    df = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in license_scan.scan(df, "doc_id", notices=notices).collect()}
+    assert got == want and 10 < sum(bool(labels) for labels, _ in want.values()) < 90
+
+
 def test_license_notices_keep_their_own_label(spark):
     cases = {
         "Licensed under CC BY 4.0": "text:cc-by", "Licensed under CC BY-SA 4.0.": "text:cc-by-sa",
