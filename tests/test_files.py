@@ -173,3 +173,28 @@ def test_item_timestamps_with_any_fraction_and_offset(spark, scratch_dir):
     got = {r["placeId"]: r["scrapedAt"] for r in scan_crawler_items(spark, path).collect()}
     assert got == {"a": datetime(2024, 3, 5, 12, 34, 56), "b": datetime(2024, 3, 5, 12, 34, 56),
                    "c": datetime(2024, 3, 5, 5, 34, 56, 123456), "d": datetime(2024, 3, 5, 12, 34, 56, 500000)}
+
+
+@pytest.mark.parametrize("block", [90, 900])
+@pytest.mark.parametrize("line_sep", ["\n", "\r\n"])
+def test_one_csv_file_is_read_by_several_tasks(spark, scratch_dir, block, line_sep):
+    # Made-up fields with what else marks the structure of a CSV, and a record longer than several blocks.
+    tricky = ['a,"b', '"', '""', ',"', "x\ny", '\n"\n', "", None, " z ", "\r\n", "☕,\n", '5" pipe', "tail\\", "w\n" * 60]
+    rows = [(f"p{i}", *[tricky[(i * k + k) % len(tricky)] for k in range(1, len(CLEAN_COLUMNS))]) for i in range(30)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in CLEAN_COLUMNS))
+    path = os.path.join(scratch_dir, "one")
+    sink_csv(df.coalesce(1), path, line_sep=line_sep)
+    with open(os.path.join(path, "loose.csv"), "w", encoding="utf-8", newline="") as fh:  # quotes inside bare fields
+        fh.write(line_sep.join([",".join(CLEAN_COLUMNS), *[f'q{i},5" pipe,"x"" ,{line_sep}y",,1" or 2",,,end"' for i in range(9)], "", ""]))
+    whole = {null: sorted(map(str, scan_csv_text(spark, path, bare_is_null=null).collect())) for null in (False, True)}
+    assert len(whole[True]) == 39
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        for null, wanted in whole.items():
+            back = scan_csv_text(spark, path, bare_is_null=null)
+            assert back.columns == CLEAN_COLUMNS and back.rdd.getNumPartitions() > 2
+            assert sorted(map(str, back.collect())) == wanted
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
