@@ -198,3 +198,18 @@ def test_one_csv_file_is_read_by_several_tasks(spark, scratch_dir, block, line_s
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_one_typed_csv_file_is_read_by_several_tasks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "typed")
+    sink_csv(_clean(spark).coalesce(1), path, bom=True)
+    whole = scan_csv_typed(spark, path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "70")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        back = scan_csv_typed(spark, path)
+        assert back.schema == whole.schema and back.rdd.getNumPartitions() > 1
+        assert sorted(map(str, back.collect())) == sorted(map(str, whole.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
