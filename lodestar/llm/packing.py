@@ -25,9 +25,11 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,14 +45,14 @@ LEARNING_RATE = 4.0
 LEAST_GAIN = 0.01
 # Pieces of one length are numbered in this many groups, so that a common length spans tasks.
 SALTS = 64
-# Words after which a worker forgets those it has not met since it last did so.
-CACHED_WORDS = 400_000
+# Characters whose distinct words a worker encodes, and holds, at a time.
+ENCODED_CHARACTERS = 32_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordEncoder:
-    """Token ids of texts, as little-endian 32-bit numbers, encoding each distinct word once.
+    """Token ids of texts, as little-endian 32-bit numbers, encoding each distinct word of a call once.
 
     The tokenizer must drop white space and never join characters across it, so
     the ids of a text are those of its space-separated words in turn.
@@ -62,12 +64,6 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop all known words, so that an idle worker holds no memory for them."""
-        self.known: dict[str, bytes] = {"": b""}
-        self.older: dict[str, bytes] = {}
 
     def _parts(self, word: str) -> tuple[str, str]:
         """The word without a first capital and without the stop or comma after it, and these.
@@ -76,53 +72,60 @@ class WordEncoder:
         """
         core = word.rstrip(".,")
         core = core if core[-1:].isalnum() else word
-        return (core[0].lower() if core[:1].isascii() else core[:1]) + core[1:], word[len(core):]
-
-    def _learn(self, words: set[str]) -> None:
-        held = words & self.older.keys()
-        self.known.update({w: self.older[w] for w in held})
-        parts = {w: self._parts(w) for w in words - held}
-        new = {p for pair in parts.values() for p in pair if p not in self.known}
-        letters = [p for p in new if p.isalpha()]
-        for i in range(0, len(letters), 5_000):
-            self._learn_together(letters[i:i + 5_000])
-        self._learn_singly([p for p in new if not p.isalpha()])
-        self.known.update({w: self.known[core] + self.known[tail] for w, (core, tail) in parts.items()})
-
-    def _learn_together(self, words: list[str]) -> None:
+        return (core[:1].lower() if core[:1].isascii() else core[:1]) + core[1:], word[len(core):]
+
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode words of letters as one text; each ends with the one token that ends a word."""
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
-        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
-        if len(ends) != len(words):
-            return self._learn_singly(words)
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, ends.tolist()):
-            self.known[word] = data[start:end]
-            start = end
-
-    def _learn_singly(self, words: list[str]) -> None:
-        for i in range(0, len(words), 20_000):
-            some = words[i:i + 20_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._singly(words)
+
+    def _singly(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array(list(chain.from_iterable(found)), "<u4"), np.array([len(ids) for ids in found])
+
+    def _runs(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all parts in one array, and where those of each part start and how many they are."""
+        runs, starts, counts, total = [np.zeros(0, "<u4")], np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64), 0
+        letters = np.array([p.isalpha() for p in parts], dtype=bool)
+        for encode, places in ((self._together, np.flatnonzero(letters)), (self._singly, np.flatnonzero(~letters))):
+            for at in range(0, len(places), 5_000):
+                some = places[at:at + 5_000]
+                ids, count = encode([parts[i] for i in some.tolist()])
+                starts[some], counts[some] = total + np.cumsum(count) - count, count
+                runs.append(ids)
+                total += len(ids)
+        return np.concatenate(runs), starts, counts
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known, self.older = {"": b""}, self.known
-        self._learn({w for words in split for w in words if w and w not in self.known})
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        words, edges = split.values.dictionary_encode(), split.offsets.to_pylist()
+        index: dict[str, int] = {}
+        parts = np.array([index.setdefault(part, len(index)) for word in words.dictionary.to_pylist() for part in self._parts(word)],
+                         dtype=np.int64)
+        ids, starts, counts = self._runs(list(index))
+        ids = _joined(ids, starts, counts, parts)
+        counts = counts[parts].reshape(-1, 2).sum(axis=1)
+        starts, places = np.cumsum(counts) - counts, words.indices.to_numpy()
+        for begin, end in zip(edges, edges[1:]):
+            yield _joined(ids, starts, counts, places[begin:end]).tobytes()
+
+
+def _joined(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The runs of ``ids`` that ``order`` names, one after another."""
+    count = counts[order]
+    ends = np.cumsum(count)
+    return ids[np.repeat(starts[order] - ends + count, count) + np.arange(count.sum())]
 
 
 @functools.cache
 def encoder_of(path: str) -> WordEncoder:
-    """One encoder for each worker process; its tasks share the vocabulary."""
+    """One encoder for each worker process; its tasks share the tokenizer."""
     return WordEncoder(path)
 
 
-def _slices(batch: pa.RecordBatch, size: int = 2_000_000) -> Iterator[tuple[list, list]]:
-    """Keys and texts of a batch, a few million characters at a time."""
+def _slices(batch: pa.RecordBatch, size: int = ENCODED_CHARACTERS) -> Iterator[tuple[list, list]]:
+    """Keys and texts of a batch, some million characters at a time."""
     keys, texts, total = [], [], 0
     for key, text in zip(batch.column(0), batch.column(1)):
         keys.append(key.as_py())
@@ -156,7 +159,6 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPAC
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays(columns, names[:len(columns)])
-        encoder.forget()
 
     schema = PIECES + (", ids array<int>" if with_ids else "")
     names = [x.split()[0] for x in schema.split(", ")]

@@ -254,6 +254,17 @@ def test_packing_round_trip(docs, rows, empty):
     assert packing.pack_table(empty, path).count() == 0
 
 
+def test_packing_encodes_words_as_their_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = packing.WordEncoder(path)
+    # Made-up words with capitals, stops, marks, white space other than blanks, and letters of several scripts.
+    words = ["", "Word", "word,", "word.,", "WORD", "...", "A", "É.", "a\tb", "x\u00a0y", "\r", "naïve", "don't", "3.14", "語", "☕.", "²,", "</w>"]
+    texts = ["", " ", *[" ".join(words[i:] + words[:i]) for i in range(len(words))], "\n".join(words), *words]
+    wanted = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(encoder.encode(texts)) == wanted
+    assert list(encoder.encode([])) == []
+
+
 @pytest.mark.parametrize("shortest, longest", [(1, 300), (1, 40), (90, 190), (160, 300), (300, 300)])
 def test_packing_plan_holds_every_piece(shortest, longest):
     lengths = np.random.default_rng(4).integers(shortest, longest + 1, 5000)
