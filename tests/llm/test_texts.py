@@ -98,6 +98,27 @@ def test_suffix_array_matches_sorting():
         assert array.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_numbers_are_ordered_with_or_without_their_places():
+    keys = np.array([5, 0, 3, 5, 1, 0])
+    for most in (5, 1 << 62):
+        order, found = suffix_array._ordered(keys, most)
+        assert found.tolist() == sorted(keys.tolist()) == keys[order].tolist()
+        assert sorted(order.tolist()) == list(range(len(keys)))
+
+
+def test_texts_marked_together_have_the_stretches_of_each_alone():
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(97, 123, size, dtype=np.uint8) for size in (40, 41, 300, 90)]
+    texts += [texts[2], np.tile(texts[0], 3), np.full(100, 97, dtype=np.uint8)]
+    together = list(zip(*(column.tolist() for column in passage_dedup.stretches(texts, 40))))
+    alone = [(n, *row[1:]) for n, text in enumerate(texts)
+             for row in zip(*(column.tolist() for column in passage_dedup.stretches([text], 40)))]
+    assert together == alone
+    for n, text in enumerate(texts):
+        assert sum(row[4] for row in together if row[0] == n) == len(text) - 39
+    assert [any(row[5] for row in together if row[0] == n) for n in range(len(texts))] == [False] * 5 + [True] * 2
+
+
 def test_contamination_matches_every_window(spark, docs, rows, empty, monkeypatch):
     long = " ".join(WHITE.findall(rows[0][1])[20:45])
     bench = spark.createDataFrame([(1, long), (2, long.upper()), (3, "ONE, two three"), (4, None), (5, "--")], "item_id long, text string")
