@@ -36,6 +36,23 @@ def test_report_is_sorted(spark, sf0001):
     assert keys == sorted(keys)
 
 
+def test_an_exported_report_is_sorted_once_and_follows_its_table(spark, scratch_dir):
+    # Made-up clean places: a repeated one, missing and empty texts; later other places, and none.
+    ddl = "place_id string, name string, rating string, user_ratings_total string, address string, types string"
+    first = [("b", "B", "4.5", "7", "x", "['Bar']"), ("a", None, "4.5", "7", None, "['Bar']"), ("b", "B", "4.5", "7", "x", "['Bar']"),
+             ("c", "", "", None, "", None), (None, "D", "5", "1", "", "[]"), ("e", "E", "4.0", "9", "", "['Bar']")]
+    want = [("c", 1), (None, 1), ("a", 1), ("b", 1), ("b", 1), ("e", 2)]
+    db = f"once_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db}")
+    for n, (rows, ranks) in enumerate([(first, want), ([("z", "Z", "1", "1", "", "['Bar']")], [("z", 1)]), ([], [])]):
+        report = flow.load_and_rank(spark, spark.createDataFrame(rows, ddl), db, f"{scratch_dir}/{n}")
+        assert "InMemoryTableScan" in _plan(report)
+        assert [(r["place_id"], r["rating_rank"]) for r in report.collect()] == ranks
+        assert [(r["place_id"], r["rating_rank"]) for r in flow.stored_report(spark, db).collect()] == ranks
+        if rows:
+            assert scan_csv_text(spark, f"{scratch_dir}/{n}").count() == len(rows)
+
+
 def test_counts_read_only_their_columns(spark, sf0001):
     plan = _plan(place_jobs.count_missing(spark, sf0001))
     assert "ReadSchema: struct<rating:double,user_ratings_total:bigint>" in plan
