JSON arrays: look at quotes and brackets only, and return each element once

Symptom: rank_flat_export spent 166 of its 468 seconds a GB in the Python code that finds the elements of the export. Every element was cut out and returned twice, the second time only to be dropped.
Evidence: A profile of that code showed running sums over every byte of the text, and the names of file and block converted for every row.
Fix: The sums run over quotes and brackets alone, file and block are read once for a run of rows, and the search for elements that cross blocks returns only their parts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 606 -> 576 s, shuffle 0.44 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.10 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 77 -> 77 MB; at 6 GB of input CPU 2039 -> 1428 s, shuffle 2.47 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 18.39 -> 18.52 GB, longest task 75 -> 81 s, peak JVM execution memory of a task 235 -> 203 MB; with hot keys, at 1 GB of input CPU 576 -> 522 s, shuffle 0.44 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.10 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -10,6 +10,8 @@ and the elements are found in two passes:
 2. Every block then cuts its text where an element ends.  What stands before its
    first cut and after its last one belongs to elements that cross into other
    blocks; those parts, at most two for each block, are put together by position.
+   They are found apart from the whole elements, and neither search returns the
+   other's text.
 
 A file that is cut short, or whose top level is not an array of objects, fails the read.
 """
@@ -23,6 +25,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,57 +36,74 @@ _ESCAPE = re.compile(rb"\\.", re.DOTALL)
 _STEP = np.zeros(256, dtype=np.int64)
 _STEP[[ord("{"), ord("[")]] = 1
 _STEP[[ord("}"), ord("]")]] = -1
+_IS_MARK = _STEP != 0
+_IS_MARK[ord('"')] = True
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, Iterator[bytes]]]:
     """The text of each block, named by its ``keys``, in reading order and a batch at a time."""
     def texts():
         for batch in batches:
-            rows = zip(zip(*[batch.column(k).to_pylist() for k in keys]), batch.column("value").to_pylist())
-            for place, pieces in groupby(rows, key=itemgetter(0)):
-                yield place, "".join(text + "}" for _, text in pieces).encode()
+            if batch.num_rows == 0:
+                continue
+            file, block, value = (batch.column(k) for k in ("file", "block", "value"))
+            other = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(block[1:], block[:-1]))
+            starts = [0, *(np.flatnonzero(other) + 1).tolist()]
+            for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+                place = tuple(batch.column(k)[start].as_py() for k in keys)
+                yield place, ("}".join(value[start:end].to_pylist()) + "}").encode()
 
     for place, parts in groupby(texts(), key=itemgetter(0)):
         yield place, (text for _, text in parts)
 
 
-def _nesting(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte: whether an odd number of quotes stands up to it, and how its bracket changes the depth."""
+def _nesting(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of quotes and brackets, whether an odd number of quotes stands up to each, and how it changes the depth."""
     letters = np.frombuffer(_ESCAPE.sub(b"__", text), dtype=np.uint8)
-    return np.cumsum(letters == ord('"')) % 2 == 1, _STEP[letters]
+    places = np.flatnonzero(_IS_MARK[letters])
+    marks = letters[places]
+    return places, np.cumsum(marks == ord('"')) % 2 == 1, _STEP[marks]
 
 
 def _block_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (file, block), texts in _blocks(batches, "file", "block"):
         odd, rises = False, [0, 0]  # where an even and where an odd number of the block's quotes came before
         for text in texts:
-            quoted, step = _nesting(text)
+            _, quoted, step = _nesting(text)
             rises[odd] += int(step[~quoted].sum())
             rises[not odd] += int(step[quoted].sum())
-            odd ^= bool(quoted[-1])
+            odd ^= bool(quoted[-1:].any())
         yield pa.RecordBatch.from_pylist([{"file": file, "block": block, "odd": int(odd), "even_rise": rises[0], "odd_rise": rises[1]}])
 
 
-def _cut_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _element_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list[tuple[int, bytes]]]]:
     """A block's text up to its first cut (part 0), the elements between cuts (1) and the text after the last cut (2)."""
     for (file, block, inside, depth), texts in _blocks(batches, "file", "block", "inside", "depth"):
-        def rows(parts: list[tuple[int, str]]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([{"file": file, "block": block, "part": p, "value": v} for p, v in parts])
-
         held, part = [], 0
         for text in texts:
-            quoted, step = _nesting(text)
+            places, quoted, step = _nesting(text)
             step = np.where(quoted ^ bool(inside), 0, step)
             level = depth + np.cumsum(step)
-            out, at = [], 0
-            for end in (np.flatnonzero((step < 0) & (level == 1)) + 1).tolist():
-                out.append((part, b"".join([*held, text[at:end]]).decode()))
+            found, at = [], 0
+            for end in (places[(step < 0) & (level == 1)] + 1).tolist():
+                found.append((part, b"".join([*held, text[at:end]])))
                 held, part, at = [], 1, end
             held.append(text[at:])
-            inside, depth = bool(inside) ^ bool(quoted[-1]), int(level[-1])
-            if out:
-                yield rows(out)
-        yield rows([(2, b"".join(held).decode())])
+            inside, depth = bool(inside) ^ bool(quoted[-1:].any()), depth + int(step.sum())
+            yield file, block, found
+        yield file, block, [(2, b"".join(held))]
+
+
+def _whole_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, _, found in _element_parts(batches):
+        yield pa.RecordBatch.from_arrays([pa.array([text for part, text in found if part == 1], pa.string())], ["value"])
+
+
+def _crossing_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file, block, found in _element_parts(batches):
+        rows = [{"file": file, "block": block, "part": part, "value": text.decode()} for part, text in found if part != 1]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
 
 
 def _checked(element: Column, before: Column) -> Column:
@@ -113,12 +133,11 @@ def array_elements(spark: SparkSession, path: str) -> DataFrame:
     begins = (pieces.mapInArrow(_block_changes, "file string, block long, odd long, even_rise long, odd_rise long")
               .withColumn("inside", before("odd") % 2).withColumn("depth", before(rise)).select("file", "block", "inside", "depth"))
     # One short row for each block of many megabytes, so the broadcast stays small.
-    cut = pieces.join(F.broadcast(begins), ["file", "block"]).select("file", "block", "inside", "depth", "value").mapInArrow(
-        _cut_elements, "file string, block long, part long, value string")
-    inner = cut.filter("part = 1").select(_checked(F.col("value"), F.lit(",")).alias("value"))
+    begun = pieces.join(F.broadcast(begins), ["file", "block"]).select("file", "block", "inside", "depth", "value")
+    inner = begun.mapInArrow(_whole_elements, "value string").select(_checked(F.col("value"), F.lit(",")).alias("value"))
 
     order = Window.partitionBy("file").orderBy("block", "part").rowsBetween(Window.unboundedPreceding, -1)
-    crossing = (cut.filter("part != 1")
+    crossing = (begun.mapInArrow(_crossing_parts, "file string, block long, part long, value string")
                 .withColumn("number", F.coalesce(F.count_if(F.col("part") == 0).over(order), F.lit(0)))
                 .groupBy("file", "number").agg(
                     F.array_join(F.array_sort(F.collect_list(F.struct("block", "part", "value")))["value"], "").alias("value"),

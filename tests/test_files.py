@@ -160,6 +160,24 @@ def test_one_json_array_is_read_by_several_tasks(spark, scratch_dir, indent, blo
         spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
+def test_parts_of_crossing_elements_are_found_without_the_whole_ones():
+    import pyarrow as pa
+    from lodestar.sources.json_arrays import _crossing_parts, _whole_elements
+    # Made-up blocks of two files in one task, cut at braces: repeated and empty elements, a null, and a block within one element.
+    blocks = [("a", 0, 0, 0, '[{"k": "}"}, {}, {"k": null}, {"k": null}, {"x": {"y": 1}'), ("a", 70, 0, 2, ', "z": {}'),
+              ("a", 90, 0, 2, ', "k": "\\""}, {"☕": [{}]}, {}\n]}'), ("b", 0, 0, 0, "[]}")]
+    rows = [(*block[:4], piece) for block in blocks for piece in block[4].split("}")[:-1]]
+    names = ["file", "block", "inside", "depth", "value"]
+    for size in (1, 3, len(rows)):
+        some = [pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows[i:i + size]]) for i in range(0, len(rows), size)]
+        some.insert(1, some[0][:0])
+        whole = [r["value"] for batch in _whole_elements(iter(some)) for r in batch.to_pylist()]
+        assert whole == [", {}", ', {"k": null}', ', {"k": null}', ', {"☕": [{}]}', ", {}"]
+        parts = [tuple(r.values()) for batch in _crossing_parts(iter(some)) for r in batch.to_pylist()]
+        assert parts == [("a", 0, 0, '[{"k": "}"}'), ("a", 0, 2, ', {"x": {"y": 1}'), ("a", 70, 2, ', "z": {}'),
+                         ("a", 90, 0, ', "k": "\\""}'), ("a", 90, 2, "\n]}"), ("b", 0, 2, "[]}")]
+
+
 def test_item_timestamps_with_any_fraction_and_offset(spark, scratch_dir):
     from datetime import datetime
     from lodestar.sources.files import scan_crawler_items
