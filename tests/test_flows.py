@@ -51,6 +51,7 @@ def test_an_exported_report_is_sorted_once_and_follows_its_table(spark, scratch_
         assert [(r["place_id"], r["rating_rank"]) for r in flow.stored_report(spark, db).collect()] == ranks
         if rows:
             assert scan_csv_text(spark, f"{scratch_dir}/{n}").count() == len(rows)
+            assert sum(name.startswith("part-") for name in os.listdir(f"{scratch_dir}/{n}")) == 1
 
 
 def test_counts_read_only_their_columns(spark, sf0001):
